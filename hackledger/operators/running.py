@@ -87,29 +87,31 @@ def prefix_aggregates(
 def previous_row(
     df: DataFrame,
     keys: Sequence[str],
-    order: str,
+    order: Sequence[str],
     carry: Sequence[str],
     bucket_width: int,
     prefix: str = "prev_",
 ) -> DataFrame:
     """Attach the values of ``carry`` from the previous row of the same key.
 
-    Rows are ordered by ``order``, a whole-number column unique within a key;
-    ``keys`` must not be NULL. The first row of a key gets NULLs. Works like ``lag`` over
-    ``partitionBy(keys).orderBy(order)`` without gathering a hot key in one task.
+    Rows are ordered by the columns ``order``, which must be unique within a
+    key; the first of them is a whole number that also defines the buckets.
+    ``keys`` must not be NULL. The first row of a key gets NULLs. Works like
+    ``lag`` over ``partitionBy(keys).orderBy(order)`` without gathering a hot
+    key in one task.
     """
-    keys = list(keys)
+    keys, order = list(keys), list(order)
     b = "_bucket"
-    work = df.withColumn(b, F.floor(F.col(order) / F.lit(bucket_width)))
-    w_in = Window.partitionBy(*keys, b).orderBy(order)
+    work = df.withColumn(b, F.floor(F.col(order[0]) / F.lit(bucket_width)))
+    w_in = Window.partitionBy(*keys, b).orderBy(*order)
     lagged = work
     for c in carry:
         lagged = lagged.withColumn(f"_lag_{c}", F.lag(c).over(w_in))
-    lagged = lagged.withColumn("_first", F.lag(order).over(w_in).isNull())
+    lagged = lagged.withColumn("_first", F.row_number().over(w_in) == 1)
 
     # The last row of every bucket, then the last row of the bucket before.
     last = work.groupBy(*keys, b).agg(
-        F.max_by(F.struct(*[F.col(c).alias(c) for c in carry]), F.col(order)).alias("_last"))
+        F.max_by(F.struct(*[F.col(c).alias(c) for c in carry]), F.struct(*order)).alias("_last"))
     w_b = Window.partitionBy(*keys).orderBy(b)
     prev_bucket = last.select(*keys, b, F.lag("_last").over(w_b).alias("_carry"))
 

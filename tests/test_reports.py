@@ -26,3 +26,38 @@ CASES = [
 def test_report_matches_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same_rows(job(spark, folder), duck(folder, sql))
+
+
+from hackledger.plans import analytics as A  # noqa: E402
+
+ANALYTICS = [
+    (A.run_history_as_of, A.HISTORY_AS_OF_SQL),
+    (A.run_stalled_projects, A.STALLED_PROJECTS_SQL),
+    (A.run_rebuild_project_snapshot, A.REBUILD_PROJECT_SNAPSHOT_SQL),
+    (A.run_reconcile_current_status, A.RECONCILE_CURRENT_STATUS_SQL),
+    (A.run_dedupe_status_history, A.DEDUPE_STATUS_HISTORY_SQL),
+    (A.run_status_regressions, A.STATUS_REGRESSIONS_SQL),
+    (A.run_stage_entry_cohorts, A.STAGE_ENTRY_COHORTS_SQL),
+    (A.run_evaluation_anomalies, A.EVALUATION_ANOMALIES_SQL),
+    (A.run_score_distribution, A.SCORE_DISTRIBUTION_SQL),
+    (A.run_judge_activity, A.JUDGE_ACTIVITY_SQL),
+    (A.run_judge_normalized_scores, A.JUDGE_NORMALIZED_SCORES_SQL),
+    (A.run_project_leaderboard_by_hackathon, A.PROJECT_LEADERBOARD_BY_HACKATHON_SQL),
+    (A.run_mentor_effect, A.MENTOR_EFFECT_SQL),
+    (A.run_project_scorecard, A.PROJECT_SCORECARD_SQL),
+    (A.run_hackathon_summary, A.HACKATHON_SUMMARY_SQL),
+    (A.run_registration_timeline, A.REGISTRATION_TIMELINE_SQL),
+    (A.run_country_distribution, A.COUNTRY_DISTRIBUTION_SQL),
+    (A.run_repeat_participants, A.REPEAT_PARTICIPANTS_SQL),
+    (A.run_participant_multi_team, A.PARTICIPANT_MULTI_TEAM_SQL),
+    (A.run_team_size_audit, A.TEAM_SIZE_AUDIT_SQL),
+    (A.run_mentor_load, A.MENTOR_LOAD_SQL),
+    (A.run_team_roster, A.TEAM_ROSTER_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ANALYTICS, ids=[c[0].__name__ for c in ANALYTICS])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_analytics_matches_sql(spark, request, which, job, sql):
+    folder = request.getfixturevalue(which)
+    assert_same_rows(job(spark, folder), duck(folder, sql))
