@@ -120,3 +120,21 @@ def previous_row(
         *df.columns,
         *[F.when(F.col("_first"), F.col("_carry")[c]).otherwise(F.col(f"_lag_{c}"))
           .alias(f"{prefix}{c}") for c in carry])
+
+
+def global_row_number(df: DataFrame, order: str, bucket_width: int, name: str = "row_number") -> DataFrame:
+    """1-based position of each row in ascending ``order`` (whole numbers, unique), gap-free.
+
+    Equivalent to ``row_number()`` over an unpartitioned window, which would
+    move every row into one task. Rows are numbered within buckets of
+    ``order``; each bucket's offset is the count of rows in earlier buckets,
+    taken from a table with one row per non-empty bucket.
+    """
+    b = "_bucket"
+    work = df.withColumn(b, F.floor(F.col(order) / F.lit(bucket_width)))
+    within = work.withColumn("_rn", F.row_number().over(Window.partitionBy(b).orderBy(order)))
+    counts = work.groupBy(b).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(b, F.coalesce(F.sum("_n").over(
+        Window.orderBy(b).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    return (within.join(offsets, b).withColumn(name, (F.col("_off") + F.col("_rn")).cast("long"))
+            .drop(b, "_rn", "_off"))
