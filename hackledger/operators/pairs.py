@@ -74,3 +74,97 @@ def pair_gap_totals(per_end: DataFrame, group_by: Sequence[str] = ()) -> DataFra
     if group_by:
         return per_end.groupBy(*group_by).agg(*aggs)
     return per_end.agg(*aggs)
+
+
+def _rank_counts(starts: DataFrame, ends: DataFrame, keys: Sequence[str], thresholds: Sequence[int],
+                 bucket_width: int) -> dict[int, tuple[int, int]]:
+    """For each threshold x: (pairs with gap < x, pairs with gap <= x), counted exactly.
+
+    For an end at time e, the starts strictly before it with gap < x are
+    those in [e - x + 1, e), so the count is N(< e) - N(< e - x + 1), where
+    N(< t) is the number of starts of the key before t; likewise gap <= x
+    uses e - x. Every probe time is a row carrying a zero weight; one running
+    count over starts and probes gives every N(< t).
+    """
+    keys = list(keys)
+    xs = F.array(*[F.lit(int(x)).cast("long") for x in thresholds])
+    probes = ends.select(*keys, F.col("_t").alias("_e"), F.posexplode(xs).alias("_i", "_x"))
+    probe_rows = probes.select(
+        *keys, F.explode(F.array(
+            F.struct(F.col("_e").alias("_t"), F.lit(-1).alias("_i"), F.lit(0).alias("_kind")),
+            F.struct((F.col("_e") - F.col("_x") + 1).alias("_t"), F.col("_i"), F.lit(1).alias("_kind")),
+            F.struct((F.col("_e") - F.col("_x")).alias("_t"), F.col("_i"), F.lit(2).alias("_kind")),
+        )).alias("_p"), F.col("_e"))
+    # One row per probe; the end itself is probed once per threshold (kind 0) to pair with kinds 1, 2.
+    probe_rows = probe_rows.select(*keys, "_e", F.col("_p._t").alias("_t"), F.col("_p._i").alias("_i"),
+                                   F.col("_p._kind").alias("_kind"))
+    base = ends.select(*keys, F.col("_t").alias("_e")).withColumn("_i", F.lit(-1))
+    rows = (starts.select(*keys, "_t", F.lit(1).alias("_w"), F.lit(None).cast("long").alias("_e"),
+                          F.lit(None).cast("int").alias("_i"), F.lit(None).cast("int").alias("_kind"))
+            .unionByName(probe_rows.where(F.col("_kind") > 0).withColumn("_w", F.lit(0)))
+            .unionByName(base.select(*keys, F.col("_e").alias("_t"), F.lit(0).alias("_w"), "_e",
+                                     F.lit(-1).alias("_i"), F.lit(0).alias("_kind"))))
+    counted = prefix_aggregates(rows, keys, "_t", {"_n": ("sum", F.col("_w").cast("long"))},
+                                bucket_width)
+    probes_n = counted.where(F.col("_w") == 0)
+    before_end = (probes_n.where(F.col("_kind") == 0)
+                  .groupBy().agg(F.sum("_n").alias("_all")))
+    by_threshold = (probes_n.where(F.col("_kind") > 0).groupBy("_i", "_kind")
+                    .agg(F.sum("_n").alias("_m")))
+    total = before_end.first()["_all"] or 0
+    out = {int(x): [0, 0] for x in thresholds}
+    for r in by_threshold.collect():
+        x = int(thresholds[r["_i"]])
+        out[x][r["_kind"] - 1] = total - r["_m"]
+    return {x: (v[0], v[1]) for x, v in out.items()}
+
+
+def pair_gap_quantiles(events: DataFrame, keys: Sequence[str], micros: str, is_start: Column,
+                       is_end: Column, quantiles: Sequence[float], rank_error: float = 0.01,
+                       probes: int = 32, bucket_width: int = MICROS_PER_HOUR,
+                       max_rounds: int = 12) -> dict[float, int]:
+    """Gap quantiles over all start-end pairs, each within ``rank_error`` of its rank.
+
+    The value returned for q is a whole number of microseconds x with at most
+    (q + rank_error) * pairs gaps below x and at most (1 - q + rank_error) *
+    pairs above it. It is found by narrowing a bracket: each round counts, at
+    ``probes`` thresholds per unresolved quantile, the exact number of pairs
+    with a smaller and a not-larger gap (``_rank_counts``), then keeps the
+    interval where the rank crosses q. Pairs are never listed; each round is
+    one pass over the events. Returns {} when there are no pairs.
+    """
+    keys = list(keys)
+    ev = events.select(*keys, F.col(micros).alias("_t"), is_start.alias("_s"), is_end.alias("_en"))
+    starts = ev.where("_s").select(*keys, "_t")
+    ends = ev.where("_en").select(*keys, "_t")
+    totals = pair_gap_totals(pair_gaps_per_end(events, keys, micros, is_start, is_end)).first()
+    pairs = totals["pairs"] or 0
+    if pairs == 0:
+        return {}
+    lo_all, hi_all = int(totals["gap_min"]), int(totals["gap_max"])
+    bracket = {q: (lo_all, hi_all) for q in quantiles}
+    found: dict[float, int] = {}
+    for _ in range(max_rounds):
+        todo = [q for q in quantiles if q not in found]
+        if not todo:
+            break
+        xs = set()
+        for q in todo:
+            lo, hi = bracket[q]
+            step = max(1, (hi - lo) // probes)
+            xs.update(range(lo, hi + 1, step))
+            xs.add(hi)
+        counts = _rank_counts(starts, ends, keys, sorted(xs), bucket_width)
+        for q in todo:
+            lo, hi = bracket[q]
+            cand = sorted(x for x in counts if lo <= x <= hi)
+            ok = [x for x in cand if counts[x][0] <= (q + rank_error) * pairs
+                  and counts[x][1] >= (q - rank_error) * pairs]
+            if ok:
+                found[q] = ok[0]
+                continue
+            # The first candidate whose not-larger count reaches q bounds the bracket above.
+            above = next((x for x in cand if counts[x][1] >= q * pairs), hi)
+            below = max((x for x in cand if x < above), default=lo)
+            bracket[q] = (below, above)
+    return found

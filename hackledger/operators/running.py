@@ -122,19 +122,25 @@ def previous_row(
           .alias(f"{prefix}{c}") for c in carry])
 
 
-def global_row_number(df: DataFrame, order: str, bucket_width: int, name: str = "row_number") -> DataFrame:
-    """1-based position of each row in ascending ``order`` (whole numbers, unique), gap-free.
-
-    Equivalent to ``row_number()`` over an unpartitioned window, which would
-    move every row into one task. Rows are numbered within buckets of
-    ``order``; each bucket's offset is the count of rows in earlier buckets,
-    taken from a table with one row per non-empty bucket.
+def global_row_number(df: DataFrame, order: str | Sequence[str], bucket_width: int,
+                      name: str = "row_number", keys: Sequence[str] = ()) -> DataFrame:
+    """1-based position of each row in ascending ``order`` (within ``keys``), gap-free.
+
+    Equivalent to ``row_number()`` over a window ordered by ``order`` (and
+    partitioned by ``keys``), which would move every row of a key -- or, with
+    no keys, every row -- into one task. Rows are numbered within buckets of
+    the first ``order`` column (a whole number); each bucket's offset is the
+    count of rows in earlier buckets of its key, taken from a table with one
+    row per non-empty bucket. The ``order`` columns must be unique within a key.
     """
+    order = [order] if isinstance(order, str) else list(order)
+    keys = list(keys)
     b = "_bucket"
-    work = df.withColumn(b, F.floor(F.col(order) / F.lit(bucket_width)))
-    within = work.withColumn("_rn", F.row_number().over(Window.partitionBy(b).orderBy(order)))
-    counts = work.groupBy(b).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(b, F.coalesce(F.sum("_n").over(
-        Window.orderBy(b).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
-    return (within.join(offsets, b).withColumn(name, (F.col("_off") + F.col("_rn")).cast("long"))
+    work = df.withColumn(b, F.floor(F.col(order[0]) / F.lit(bucket_width)))
+    within = work.withColumn("_rn", F.row_number().over(Window.partitionBy(*keys, b).orderBy(*order)))
+    counts = work.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(*keys, b, F.coalesce(F.sum("_n").over(
+        Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("_off"))
+    return (within.join(offsets, keys + [b]).withColumn(name, (F.col("_off") + F.col("_rn")).cast("long"))
             .drop(b, "_rn", "_off"))

@@ -27,6 +27,8 @@ from hackledger.functions.core import (
     utc_date,
     utc_month,
 )
+from hackledger.operators.graph import connected_components
+from hackledger.operators.ridge import fit_additive
 from hackledger.operators.running import previous_row
 from hackledger.plans import sqlfrag as q
 from hackledger.schema import FINISHED_STAGES, STAGES
@@ -726,3 +728,51 @@ def skill_demand_by_track(participant: DataFrame, team_participant: DataFrame, t
 def run_skill_demand_by_track(spark: SparkSession, folder: str) -> DataFrame:
     return skill_demand_by_track(*_tables(spark, folder, "participant", "team_participant", "team",
                                           "track"))
+
+
+# ---------------------------------------------------------------------------
+# Models over scores and memberships
+# ---------------------------------------------------------------------------
+
+
+def judge_leniency_fit(evaluation: DataFrame, lam: float = 1.0) -> DataFrame:
+    """Judge effects of the model score = mu + project effect + judge effect, ridge penalty ``lam``.
+
+    Trained on one row per evaluation id with a score between 0 and 100.
+    ``leniency`` is the judge's effect; ``mean_score`` is mu plus it,
+    rounded to two places.
+    """
+    rows = (distinct_evaluations(evaluation)
+            .where(F.col("score").isNotNull() & F.col("score").between(0, 100))
+            .select("project_id", "judge_id", "score"))
+    mu, _, judges, _ = fit_additive(rows, "project_id", "judge_id", "score", lam)
+    counts = rows.groupBy("judge_id").agg(F.count(F.lit(1)).alias("evaluations"))
+    return (judges.join(counts, "judge_id")
+            .select("judge_id", "evaluations", F.col("b").alias("leniency"),
+                    F.round(F.lit(mu) + F.col("b"), 2).alias("mean_score")))
+
+
+def run_judge_leniency_fit(spark: SparkSession, folder: str) -> DataFrame:
+    return judge_leniency_fit(read_table(spark, folder, "evaluation"))
+
+
+def collaboration_components(team_participant: DataFrame) -> DataFrame:
+    """Participants grouped into clusters linked directly or through chains of shared teams.
+
+    Each team links its members to its smallest member (a star, not every
+    pair), which connects the same people; components then come from
+    ``operators.graph.connected_components``.
+    """
+    m = team_participant.select("team_id", "participant_id").dropna().distinct()
+    first = m.groupBy("team_id").agg(F.min("participant_id").alias("_first"))
+    edges = m.join(first, "team_id").select(F.col("participant_id").alias("src"),
+                                            F.col("_first").alias("dst"))
+    comp = connected_components(edges, "src", "dst")
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return comp.join(sizes, "component").select(
+        F.col("node").alias("participant_id"), F.col("component").alias("component_id"),
+        "component_size")
+
+
+def run_collaboration_components(spark: SparkSession, folder: str) -> DataFrame:
+    return collaboration_components(read_table(spark, folder, "team_participant"))

@@ -31,7 +31,7 @@ from hackledger.functions.core import (
     round_ratio,
     stage_order,
 )
-from hackledger.operators.pairs import pair_gap_totals, pair_gaps_per_end
+from hackledger.operators.pairs import pair_gap_quantiles, pair_gap_totals, pair_gaps_per_end
 from hackledger.plans import sqlfrag as q
 from hackledger.schema import STAGES
 from hackledger.sources.tables import read_table
@@ -435,3 +435,19 @@ SELECT full_name, company, teams_mentored, avg_score FROM (
   SELECT id, full_name, company, teams_mentored, {q.rq('s', 'n * 100', 2, 5)} AS avg_score FROM g)
 ORDER BY avg_score DESC NULLS FIRST, id LIMIT 10
 """
+
+
+def approx_stage_duration_quantiles(history: DataFrame, start: str = "Approved",
+                                    end: str = "Delivered",
+                                    quantiles=(0.5, 0.9, 0.99), rank_error: float = 0.01) -> DataFrame:
+    """Median and upper quantiles of start-to-end pair days, each within ``rank_error`` in rank."""
+    events = _stage_events(history, [start, end])
+    found = pair_gap_quantiles(events, ["project_id"], "_t", F.col("status") == start,
+                               F.col("status") == end, quantiles, rank_error)
+    spark = history.sparkSession
+    rows = [(float(q), found[q] / 86_400_000_000) for q in quantiles if q in found]
+    return spark.createDataFrame(rows, "quantile double, days double")
+
+
+def run_approx_stage_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx_stage_duration_quantiles(read_table(spark, folder, "project_status_history"))

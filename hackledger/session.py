@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -32,3 +32,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder, for a job's own intermediate output."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/hackledger-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder in the shared checkpoint folder and read it back.
+
+    Iterative jobs use it to cut lineage between rounds: the result is a plain
+    file scan, so neither the plan nor its statistics carry earlier rounds,
+    and a lost executor costs at most the current round.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
