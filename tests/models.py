@@ -94,3 +94,48 @@ def submissions(requests, projects, judges, scored_pairs):
             pairs.add((pid, judge))
             status[pid] = "Evaluated"
     return out
+
+
+def stages_and_scores(requests, projects, judges, scored_pairs):
+    """Stage updates and submissions interleaved in seq order.
+
+    requests: (seq, kind, project_id, status, requested_at, team_id, judge_id, raw_score) by seq.
+    Returns seq -> (outcome, logged).
+    """
+    owner, status = {}, {}
+    for pid, team, st in projects:
+        if team not in owner or pid < owner[team]:
+            owner[team] = pid
+        status[pid] = st
+    pairs = set(scored_pairs)
+    out = {}
+    for seq, kind, pid, st, at, team, judge, raw in requests:
+        if kind == "set_status":
+            if st not in STAGES or at is None:
+                out[seq] = ("rejected", False)
+            elif pid not in status:
+                out[seq] = ("ignored", False)
+            else:
+                out[seq] = ("applied", status[pid] != st)
+                status[pid] = st
+        else:
+            bad, score = parse_score(raw)
+            p = owner.get(team)
+            if bad:
+                o = "bad_score"
+            elif p is None:
+                o = "no_project"
+            elif status[p] != "Delivered":
+                o = "wrong_status"
+            elif score is None or score < 0:
+                o = "invalid_score"
+            elif judge is None or judge not in judges:
+                o = "unknown_judge"
+            elif (p, judge) in pairs:
+                o = "duplicate"
+            else:
+                o = "accepted"
+                pairs.add((p, judge))
+                status[p] = "Evaluated"
+            out[seq] = (o, o == "accepted")
+    return out
