@@ -440,7 +440,7 @@ def _submit(key, batches, state):
         elif r.score is None or pd.isna(r.score) or r.score < 0:
             outcome = "invalid_score"
         elif not r.judge_ok:
-            outcome = "unknownjudge_ok"
+            outcome = "unknown_judge"
         elif r.dup:
             outcome = "duplicate"
         else:
