@@ -59,17 +59,20 @@ def prefix_aggregates(
     for name, (kind, expr) in measures.items():
         work = work.withColumn(f"_v_{name}", expr)
 
-    # Within a (key, bucket): a range frame over the order value.
+    # Within a (key, bucket): a range frame over the order value, and the bucket's total.
+    # Both windows share one partitioning, so the rows are shuffled once.
     upper = 0 if inclusive else -1
-    w_in = (Window.partitionBy(*keys, b).orderBy(F.col(order))
-            .rangeBetween(Window.unboundedPreceding, upper))
+    part = Window.partitionBy(*keys, b)
+    w_in = part.orderBy(F.col(order)).rangeBetween(Window.unboundedPreceding, upper)
     within = work
     for name, (kind, _) in measures.items():
-        within = within.withColumn(f"_in_{name}", _AGGS[kind](f"_v_{name}").over(w_in))
+        within = (within.withColumn(f"_in_{name}", _AGGS[kind](f"_v_{name}").over(w_in))
+                  .withColumn(f"_p_{name}", _AGGS[kind](f"_v_{name}").over(part)))
 
-    # Per bucket partials, then a carry over the earlier buckets of the key.
-    partial = work.groupBy(*keys, b).agg(
-        *[_AGGS[kind](f"_v_{name}").alias(f"_p_{name}") for name, (kind, _) in measures.items()])
+    # One row per bucket (no new shuffle: rows are already partitioned by it),
+    # then a carry over the earlier buckets of the key.
+    partial = within.groupBy(*keys, b).agg(
+        *[F.first(f"_p_{name}").alias(f"_p_{name}") for name in measures])
     w_b = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     carried = partial.select(
         *keys, b,
@@ -107,13 +110,15 @@ def previous_row(
     lagged = work
     for c in carry:
         lagged = lagged.withColumn(f"_lag_{c}", F.lag(c).over(w_in))
-    lagged = lagged.withColumn("_first", F.row_number().over(w_in) == 1)
+    lagged = (lagged.withColumn("_first", F.row_number().over(w_in) == 1)
+              .withColumn("_last", F.lead(F.lit(1)).over(w_in).isNull()))
 
-    # The last row of every bucket, then the last row of the bucket before.
-    last = work.groupBy(*keys, b).agg(
-        F.max_by(F.struct(*[F.col(c).alias(c) for c in carry]), F.struct(*order)).alias("_last"))
+    # The last row of every bucket (rows are already partitioned by bucket),
+    # then, per key, the last row of the bucket before.
+    last = (lagged.where("_last").select(*keys, b, F.struct(*[F.col(c).alias(c) for c in carry])
+                                         .alias("_tail")))
     w_b = Window.partitionBy(*keys).orderBy(b)
-    prev_bucket = last.select(*keys, b, F.lag("_last").over(w_b).alias("_carry"))
+    prev_bucket = last.select(*keys, b, F.lag("_tail").over(w_b).alias("_carry"))
 
     joined = lagged.join(prev_bucket, keys + [b], "left")
     return joined.select(
