@@ -28,6 +28,7 @@ from hackledger.functions.core import (
     utc_month,
 )
 from hackledger.operators.graph import connected_components
+from hackledger.operators.relational import is_distinct_from, share_of_total, top_k_with_ties
 from hackledger.operators.ridge import fit_additive
 from hackledger.operators.running import previous_row
 from hackledger.plans import sqlfrag as q
@@ -148,7 +149,7 @@ def reconcile_current_status(project: DataFrame, history: DataFrame) -> DataFram
         F.col("changed_at").alias("last_changed_at"), F.lit(True).alias("_has"))
     j = project.select(F.col("id").alias("project_id"), "current_status").join(
         last, "project_id", "left")
-    keep = F.col("_has").isNull() | ~F.col("current_status").eqNullSafe(F.col("history_status"))
+    keep = F.col("_has").isNull() | is_distinct_from("current_status", "history_status")
     return j.where(keep).select("project_id", "current_status", "history_status", "last_changed_at")
 
 
@@ -280,9 +281,7 @@ def score_distribution(evaluation: DataFrame) -> DataFrame:
     e = distinct_evaluations(evaluation).where(F.col("score").isNotNull())
     g = e.groupBy((F.floor(F.col("score") / 10) * 10).cast("int").alias("bucket")).agg(
         F.count(F.lit(1)).alias("evaluations"))
-    total = F.sum("evaluations").over(Window.partitionBy())
-    return g.select("bucket", "evaluations",
-                    round_ratio(F.col("evaluations"), total, 4).cast("double").alias("share"))
+    return g.select("bucket", "evaluations", share_of_total("evaluations", 4).alias("share"))
 
 
 def run_score_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -366,11 +365,10 @@ def project_leaderboard_by_hackathon(project: DataFrame, team: DataFrame, evalua
          .join(team.select(F.col("id").alias("team_id"), "hackathon_id"), "team_id")
          .join(s, "project_id"))
     mean = F.col("score_cents").cast("decimal(20,0)") / F.col("scored").cast("decimal(17,0)")
-    rank = F.rank().over(Window.partitionBy("hackathon_id").orderBy(mean.desc()))
-    return (p.select("hackathon_id", "project_id", "title",
-                     F.col("scored").cast("long").alias("evaluations"),
-                     _mean2().alias("avg_score"), rank.cast("int").alias("ranking"))
-            .where(F.col("ranking") <= k))
+    best = top_k_with_ties(p, mean.desc(), k, ["hackathon_id"])
+    return best.select("hackathon_id", "project_id", "title",
+                       F.col("scored").cast("long").alias("evaluations"),
+                       _mean2().alias("avg_score"), "ranking")
 
 
 def run_project_leaderboard_by_hackathon(spark: SparkSession, folder: str) -> DataFrame:

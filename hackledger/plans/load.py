@@ -21,7 +21,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hackledger.operators.running import global_row_number
 from hackledger.functions.core import is_stage
 from hackledger.plans.integrity import (
     apply_defaults,
@@ -67,20 +66,24 @@ def _conform(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def _quota(df: DataFrame, spec: TableSpec, accepted: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """Bridge rows admitted in key order under the team-size or mentor quota."""
+    """Bridge rows admitted in key order under the team-size or mentor quota.
+
+    Within a group the rows arrive in the order of the pair's other id, which
+    is unique there, so it serves as the arrival number directly.
+    """
     if spec.name == "team_participant":
-        group, pair = "team_id", ["team_id", "participant_id"]
+        group, pair, other = "team_id", ["team_id", "participant_id"], "participant_id"
         limits = (accepted["team"].select(F.col("id").alias("team_id"), "hackathon_id")
                   .join(accepted["hackathon"].select(F.col("id").alias("hackathon_id"),
                                                      F.col("max_team_size").alias("_limit")),
                         "hackathon_id", "left").select("team_id", "_limit"))
     else:
-        group, pair = "mentor_id", ["team_id", "mentor_id"]
+        group, pair, other = "mentor_id", ["team_id", "mentor_id"], "team_id"
         limits = accepted["mentor"].select(F.col("id").alias("mentor_id"),
                                            F.col("max_teams").alias("_limit"))
     spark = df.sparkSession
     empty = spark.createDataFrame([], ", ".join(f"{c} long" for c in pair))
-    numbered = global_row_number(df, pair, 1 << 20, "seq")
+    numbered = df.withColumn("seq", F.col(other))
     out = admit_in_order(numbered, group, pair, empty, limits, F.lit(True))
     ok = out.where(F.col("outcome") == "admitted").drop("seq", "outcome", "_limit")
     bad = (out.where(F.col("outcome") != "admitted")

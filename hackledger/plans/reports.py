@@ -32,6 +32,7 @@ from hackledger.functions.core import (
     stage_order,
 )
 from hackledger.operators.pairs import pair_gap_quantiles, pair_gap_totals, pair_gaps_per_end
+from hackledger.operators.relational import share_of_total, sort_by_list, top_k_with_ties, top_n
 from hackledger.plans import sqlfrag as q
 from hackledger.schema import STAGES
 from hackledger.sources.tables import read_table
@@ -207,8 +208,8 @@ GROUP BY tr.name, from_status, to_status
 
 def status_funnel(project: DataFrame) -> DataFrame:
     """Projects per current stage as stored (NULL is a group), in stage order, others last."""
-    return (project.groupBy("current_status").agg(F.count(F.lit(1)).alias("total"))
-            .orderBy(stage_order("current_status").asc_nulls_last(), "current_status"))
+    return sort_by_list(project.groupBy("current_status").agg(F.count(F.lit(1)).alias("total")),
+                        "current_status", STAGES, "current_status")
 
 
 def run_status_funnel(spark: SparkSession, folder: str) -> DataFrame:
@@ -292,10 +293,8 @@ def participant_distribution(track: DataFrame, team: DataFrame,
     g = (_memberships_by_track(track, team, team_participant).groupBy("track_name")
          .agg(F.count_distinct("participant_id").alias("total_participants"),
               F.count_distinct("team_id").alias("total_teams")))
-    total = F.sum("total_participants").over(Window.partitionBy())
     return (g.select("track_name", "total_participants", "total_teams",
-                     round_ratio(F.col("total_participants") * 100, total, 2)
-                     .cast("double").alias("pct_total"))
+                     share_of_total("total_participants", 2, percent=True).alias("pct_total"))
             .orderBy(F.col("total_participants").desc(), "track_name"))
 
 
@@ -378,15 +377,13 @@ def top_mentors(mentor: DataFrame, team_mentor: DataFrame, project: DataFrame,
                 evaluation: DataFrame, k: int = 3) -> DataFrame:
     """Mentors ranked by the unrounded mean score of their teams' evaluations; rank <= k, ties kept."""
     m = mentor_scores(mentor, team_mentor, project, evaluation)
-    rank = F.rank().over(Window.orderBy(_exact_mean_key("score_cents", "scored").desc_nulls_last()))
-    return (m.select(F.col("full_name").alias("mentor_name"), "company",
-                     F.col("teams_mentored").cast("long").alias("teams_mentored"),
-                     F.col("total_evaluations").cast("long").alias("total_evaluations"),
-                     round_ratio(F.col("score_cents"), F.col("scored") * 100, 2, 5)
-                     .alias("avg_team_score"),
-                     F.col("best").cast("decimal(5,2)").alias("best_score"),
-                     rank.cast("int").alias("ranking"))
-            .where(F.col("ranking") <= k))
+    best = top_k_with_ties(m, _exact_mean_key("score_cents", "scored").desc_nulls_last(), k)
+    return best.select(F.col("full_name").alias("mentor_name"), "company",
+                       F.col("teams_mentored").cast("long").alias("teams_mentored"),
+                       F.col("total_evaluations").cast("long").alias("total_evaluations"),
+                       round_ratio(F.col("score_cents"), F.col("scored") * 100, 2, 5)
+                       .alias("avg_team_score"),
+                       F.col("best").cast("decimal(5,2)").alias("best_score"), "ranking")
 
 
 def run_top_mentors(spark: SparkSession, folder: str) -> DataFrame:
@@ -421,8 +418,7 @@ def mentor_leaderboard(mentor: DataFrame, team_mentor: DataFrame, project: DataF
         "mentor_id", "full_name", "company",
         F.col("teams_mentored").cast("long").alias("teams_mentored"),
         round_ratio(F.col("score_cents"), F.col("scored") * 100, 2, 5).alias("avg_score"))
-    return (m.orderBy(F.col("avg_score").desc_nulls_first(), F.col("mentor_id").asc())
-            .limit(n).drop("mentor_id"))
+    return top_n(m, n, F.col("avg_score").desc_nulls_first(), F.col("mentor_id").asc()).drop("mentor_id")
 
 
 def run_mentor_leaderboard(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hackledger.functions.core import is_stage
+from hackledger.operators.relational import append_rows, is_distinct_from, lookup_flag
 from hackledger.operators.running import prefix_aggregates, previous_row
 from hackledger.plans.integrity import assign_ids
 from hackledger.schema import MAX_SCORE
@@ -87,8 +88,7 @@ def admit_in_order(requests: DataFrame, group: str, pair: Sequence[str], stored_
 
 
 def _exists(df: DataFrame, column: str, ids: DataFrame, flag: str) -> DataFrame:
-    return df.join(ids.select(F.col("id").alias(column)).distinct().withColumn(flag, F.lit(True)),
-                   column, "left")
+    return lookup_flag(df, ids, column, "id", flag)
 
 
 def admit_team_members(change_request: DataFrame, team_participant: DataFrame, team: DataFrame,
@@ -100,7 +100,7 @@ def admit_team_members(change_request: DataFrame, team_participant: DataFrame, t
               .join(hackathon.select(F.col("id").alias("hackathon_id"),
                                      F.col("max_team_size").alias("_limit")), "hackathon_id", "left")
               .select("team_id", "_limit"))
-    ok = F.col("_t").isNotNull() & F.col("_p").isNotNull()
+    ok = F.col("_t") & F.col("_p")
     return admit_in_order(req, "team_id", ["team_id", "participant_id"], team_participant, limits,
                           ok).drop("_t", "_p")
 
@@ -111,8 +111,8 @@ def apply_memberships(change_request, team_participant, team, hackathon, partici
     admitted = out.where(F.col("outcome") == "admitted").select("team_id", "participant_id", "role")
     return {
         "outcome": out.select("seq", "team_id", "participant_id", "outcome"),
-        "team_participant": team_participant.select("team_id", "participant_id", "role")
-        .unionByName(admitted),
+        "team_participant": append_rows(team_participant.select("team_id", "participant_id", "role"),
+                                        admitted),
         "rejected": out.where(F.col("outcome") != "admitted"),
     }
 
@@ -129,7 +129,7 @@ def admit_mentor_assignments(change_request: DataFrame, team_mentor: DataFrame,
     req = requests_of(change_request, "assign_mentor").select("seq", "team_id", "mentor_id")
     req = _exists(_exists(req, "team_id", team, "_t"), "mentor_id", mentor, "_m")
     limits = mentor.select(F.col("id").alias("mentor_id"), F.col("max_teams").alias("_limit"))
-    ok = F.col("_t").isNotNull() & F.col("_m").isNotNull()
+    ok = F.col("_t") & F.col("_m")
     return admit_in_order(req, "mentor_id", ["team_id", "mentor_id"], team_mentor, limits,
                           ok).drop("_t", "_m")
 
@@ -139,7 +139,7 @@ def apply_mentor_assignments(change_request, team_mentor, mentor, team) -> dict:
     admitted = out.where(F.col("outcome") == "admitted").select("team_id", "mentor_id")
     return {
         "outcome": out.select("seq", "team_id", "mentor_id", "outcome"),
-        "team_mentor": team_mentor.select("team_id", "mentor_id").unionByName(admitted),
+        "team_mentor": append_rows(team_mentor.select("team_id", "mentor_id"), admitted),
         "rejected": out.where(F.col("outcome") != "admitted"),
     }
 
@@ -175,7 +175,7 @@ def apply_status_updates(change_request: DataFrame, project: DataFrame) -> DataF
                            ["status"], SEQ_BUCKET)
     # Applied stages are never NULL, so a NULL previous stage marks a project's first update.
     previous = F.when(F.col("prev_status").isNull(), F.col("_stored")).otherwise(F.col("prev_status"))
-    applied = applied.withColumn("logged", ~F.col("status").eqNullSafe(previous)).drop("prev_status")
+    applied = applied.withColumn("logged", is_distinct_from("status", previous)).drop("prev_status")
     rest = r.where(F.col("outcome") != "applied").withColumn("logged", F.lit(False))
     return applied.unionByName(rest).drop("_stored", "_known")
 

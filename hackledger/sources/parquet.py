@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hackledger.sources.csv import read_csv_inferred, read_csv_typed, write_csv
+from hackledger.sources.csv import read_csv_inferred, write_csv
 from hackledger.sources.tables import read_table, table_path
 
 
@@ -167,7 +167,7 @@ def write_csv_tables(tables: Mapping[str, DataFrame], folder: str, line_sep: str
 
 
 __all__ = [
-    "export_tables", "incremental_export", "read_clustered_history", "read_csv_typed",
+    "export_tables", "incremental_export", "read_clustered_history",
     "read_incremental_export", "resolve_sources", "seed_parquet_from_csv", "write_clustered_history",
     "write_parquet",
 ]
