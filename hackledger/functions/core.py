@@ -92,3 +92,10 @@ def normalise_key(text) -> Column:
 def share(part, total, scale: int = 4) -> Column:
     """``part / total`` rounded half away from zero, as a double (NULL when total is 0)."""
     return round_ratio(part, total, scale).cast("double")
+
+
+def utc_timestamp(text: str) -> Column:
+    """A timestamp literal read as UTC when the text names no zone, whatever the session zone."""
+    t = text.strip()
+    has_zone = t.endswith("Z") or (len(t) > 6 and t[-6] in "+-" and t[-3] == ":")
+    return F.lit(t if has_zone else t + "Z").cast("timestamp")

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hackledger.functions.core import MICROS_PER_DAY
+from hackledger.functions.core import MICROS_PER_DAY, utc_timestamp
 from hackledger.operators.running import global_row_number
 
 _UNIT = 1 << 40
@@ -63,7 +63,7 @@ def backfill_stages(snapshot: DataFrame, id_col: str, status_col: str, stages: S
     return rows.select(
         "project_id", F.element_at(labels, F.col("stage_order")).alias("status"),
         F.col("stage_order").cast("int"),
-        F.timestamp_micros(F.unix_micros(F.lit(start).cast("timestamp")) + offset).alias("changed_at"),
+        F.timestamp_micros(F.unix_micros(utc_timestamp(start)) + offset).alias("changed_at"),
         F.lit("system").alias("changed_by"))
 
 

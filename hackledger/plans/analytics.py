@@ -26,6 +26,7 @@ from hackledger.functions.core import (
     stage_order,
     utc_date,
     utc_month,
+    utc_timestamp,
 )
 from hackledger.operators.graph import connected_components
 from hackledger.operators.relational import is_distinct_from, share_of_total, top_k_with_ties
@@ -68,7 +69,7 @@ def latest_rows(history: DataFrame, as_of: str | None = None) -> DataFrame:
     """Per project, the latest row by changed_at (ties: greatest id), ignoring NULL times."""
     h = history.where(F.col("changed_at").isNotNull())
     if as_of is not None:
-        h = h.where(F.col("changed_at") <= F.lit(as_of).cast("timestamp"))
+        h = h.where(F.col("changed_at") <= utc_timestamp(as_of))
     last = h.groupBy("project_id").agg(F.max(F.struct("changed_at", "id", "status")).alias("_l"))
     return last.select("project_id", F.col("_l.status").alias("status"),
                        F.col("_l.changed_at").alias("changed_at"), F.col("_l.id").alias("row_id"))
@@ -95,7 +96,7 @@ WHERE rn = 1
 def stalled_projects(history: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
     """Unfinished projects whose latest change at ``as_of`` is more than ``days`` days old."""
     last = latest_rows(history, as_of)
-    as_of_ts = F.lit(as_of).cast("timestamp")
+    as_of_ts = utc_timestamp(as_of)
     cutoff = epoch_micros(as_of_ts) - F.lit(days * 86_400_000_000)
     return (last.where(F.col("status").isin(*STAGES[:-1]) & (epoch_micros("changed_at") < cutoff))
             .select("project_id", "status", F.col("changed_at").alias("last_changed_at"),

@@ -16,7 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hackledger.functions.core import is_stage
+from hackledger.functions.core import is_stage, utc_timestamp
 from hackledger.operators.running import global_row_number
 from hackledger.plans import sqlfrag as q
 from hackledger.schema import MAX_SCORE, SPECS, TABLE_NAMES, TableSpec
@@ -313,7 +313,7 @@ def apply_defaults(df: DataFrame, spec: TableSpec, now: str) -> DataFrame:
     for c, value in spec.defaults.items():
         if c not in out.columns:
             out = out.withColumn(c, F.lit(value).cast(types[c]))
-    ts = F.lit(now).cast("timestamp")
+    ts = utc_timestamp(now)
     for c in spec.now_defaults:
         if c not in out.columns:
             out = out.withColumn(c, ts)

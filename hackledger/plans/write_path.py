@@ -28,7 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hackledger.functions.core import is_stage
+from hackledger.functions.core import is_stage, utc_timestamp
 from hackledger.operators.relational import append_rows, is_distinct_from, lookup_flag
 from hackledger.operators.running import prefix_aggregates, previous_row
 from hackledger.plans.integrity import assign_ids
@@ -216,7 +216,7 @@ def insert_projects(project: DataFrame, history: DataFrame, now: str, actor: str
             .select(F.col("id").alias("project_id"), F.col("current_status").alias("status")))
     numbered = assign_ids(rows, "project_id", history)
     return numbered.select("id", "project_id", "status",
-                           F.lit(now).cast("timestamp").alias("changed_at"),
+                           utc_timestamp(now).alias("changed_at"),
                            F.lit(actor).alias("changed_by"))
 
 
