@@ -20,6 +20,7 @@ from hackledger.functions.core import (
     cents,
     epoch_micros,
     is_stage,
+    mean_days as mean_days_of,
     micros_to_days,
     normalise_key,
     round_ratio,
@@ -775,3 +776,102 @@ def collaboration_components(team_participant: DataFrame) -> DataFrame:
 
 def run_collaboration_components(spark: SparkSession, folder: str) -> DataFrame:
     return collaboration_components(read_table(spark, folder, "team_participant"))
+
+
+# ---------------------------------------------------------------------------
+# Further checks on scores, stages and memberships
+# ---------------------------------------------------------------------------
+
+
+def judge_agreement(evaluation: DataFrame) -> DataFrame:
+    """How far apart the judges of each project are: projects scored by two or more judges.
+
+    Over one row per evaluation id with a score: judges (distinct), evaluations,
+    lowest and highest score, their range and the population standard
+    deviation of the scores.
+    """
+    e = distinct_evaluations(evaluation).where(F.col("score").isNotNull())
+    g = e.groupBy("project_id").agg(
+        F.count_distinct("judge_id").alias("judges"), F.count(F.lit(1)).alias("evaluations"),
+        F.min("score").alias("min_score"), F.max("score").alias("max_score"),
+        F.stddev_pop(F.col("score").cast("double")).alias("score_stddev"))
+    return (g.where(F.col("judges") >= 2)
+            .select("project_id", "judges", "evaluations",
+                    F.col("min_score").cast("decimal(5,2)"), F.col("max_score").cast("decimal(5,2)"),
+                    (F.col("max_score") - F.col("min_score")).cast("decimal(6,2)").alias("score_range"),
+                    "score_stddev"))
+
+
+def run_judge_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    return judge_agreement(read_table(spark, folder, "evaluation"))
+
+
+JUDGE_AGREEMENT_SQL = """
+SELECT project_id, COUNT(DISTINCT judge_id) AS judges, COUNT(*) AS evaluations,
+       CAST(MIN(score) AS DECIMAL(5,2)) AS min_score, CAST(MAX(score) AS DECIMAL(5,2)) AS max_score,
+       CAST(MAX(score) - MIN(score) AS DECIMAL(6,2)) AS score_range,
+       STDDEV_POP(CAST(score AS DOUBLE)) AS score_stddev
+FROM (SELECT DISTINCT * FROM evaluation) WHERE score IS NOT NULL
+GROUP BY project_id HAVING COUNT(DISTINCT judge_id) >= 2
+"""
+
+
+def stage_dwell_times(history: DataFrame, bucket_width: int = 86_400_000_000) -> DataFrame:
+    """Time projects spend in each stage: from a change to the project's next change.
+
+    Uses rows with a time and an exact stage label, one per id, ordered by
+    time then id within each project. Each row but a project's last gives one
+    dwell: the gap to the next row. Per stage: dwells, mean and longest days,
+    rounded half away from zero to two places.
+    """
+    rows = (history.where(F.col("changed_at").isNotNull() & is_stage("status"))
+            .dropDuplicates(["id"])
+            .select("project_id", "id", "status", epoch_micros("changed_at").alias("_t")))
+    prev = previous_row(rows, ["project_id"], ["_t", "id"], ["status", "_t"], bucket_width)
+    gaps = prev.where(F.col("prev_status").isNotNull()).select(
+        F.col("prev_status").alias("stage"), (F.col("_t") - F.col("prev__t")).alias("_gap"))
+    g = gaps.groupBy("stage").agg(F.count(F.lit(1)).alias("dwells"),
+                                  F.sum(F.col("_gap").cast("decimal(38,0)")).alias("_sum"),
+                                  F.max("_gap").alias("_max"))
+    return g.select("stage", stage_order("stage").alias("stage_order"), "dwells",
+                    mean_days_of("_sum", "dwells").alias("avg_days"),
+                    micros_to_days("_max").alias("max_days"))
+
+
+def run_stage_dwell_times(spark: SparkSession, folder: str) -> DataFrame:
+    return stage_dwell_times(read_table(spark, folder, "project_status_history"))
+
+
+STAGE_DWELL_TIMES_SQL = f"""
+WITH h AS (SELECT DISTINCT id, project_id, status, epoch_us(changed_at) AS t FROM project_status_history
+           WHERE changed_at IS NOT NULL AND status IN {q.STAGE_IN_SQL}),
+     l AS (SELECT status, LEAD(t) OVER (PARTITION BY project_id ORDER BY t, id) - t AS gap FROM h)
+SELECT status AS stage, CAST({q.STAGE_ORDER_SQL.format(c='status')} AS INTEGER) AS stage_order,
+       COUNT(*) AS dwells, {q.mean_days('SUM(gap)', 'COUNT(*)')} AS avg_days, {q.days('MAX(gap)')} AS max_days
+FROM l WHERE gap IS NOT NULL GROUP BY status
+"""
+
+
+def membership_event_mismatch(team_participant: DataFrame, team: DataFrame,
+                              participant: DataFrame) -> DataFrame:
+    """Memberships whose participant registered for another event than the team's."""
+    pairs = team_participant.select("team_id", "participant_id").dropna().distinct()
+    return (pairs.join(team.select(F.col("id").alias("team_id"),
+                                   F.col("hackathon_id").alias("team_hackathon_id")), "team_id")
+            .join(participant.select(F.col("id").alias("participant_id"),
+                                     F.col("hackathon_id").alias("participant_hackathon_id")),
+                  "participant_id")
+            .where(F.col("team_hackathon_id") != F.col("participant_hackathon_id"))
+            .select("team_id", "participant_id", "team_hackathon_id", "participant_hackathon_id"))
+
+
+def run_membership_event_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return membership_event_mismatch(*_tables(spark, folder, "team_participant", "team", "participant"))
+
+
+MEMBERSHIP_EVENT_MISMATCH_SQL = """
+SELECT DISTINCT tp.team_id, tp.participant_id, t.hackathon_id AS team_hackathon_id,
+       p.hackathon_id AS participant_hackathon_id
+FROM team_participant tp JOIN team t ON t.id = tp.team_id JOIN participant p ON p.id = tp.participant_id
+WHERE t.hackathon_id <> p.hackathon_id
+"""

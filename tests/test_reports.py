@@ -53,6 +53,9 @@ ANALYTICS = [
     (A.run_team_size_audit, A.TEAM_SIZE_AUDIT_SQL),
     (A.run_mentor_load, A.MENTOR_LOAD_SQL),
     (A.run_team_roster, A.TEAM_ROSTER_SQL),
+    (A.run_judge_agreement, A.JUDGE_AGREEMENT_SQL),
+    (A.run_stage_dwell_times, A.STAGE_DWELL_TIMES_SQL),
+    (A.run_membership_event_mismatch, A.MEMBERSHIP_EVENT_MISMATCH_SQL),
 ]
 
 
