@@ -226,17 +226,18 @@ CHECK_UNIQUE_SQL = _unique_sql()
 def unique_violations(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Keep the first arrival (by ``order``) of each complete key value; reject the others.
 
-    Rows with a NULL in the key are kept (NULLs never collide).
+    Rows with a NULL in the key are kept (NULLs never collide); they bypass
+    the window, so many NULL keys never gather in one task.
     """
     key = list(key)
     complete = F.lit(True)
     for c in key:
         complete = complete & F.col(c).isNotNull()
     rn = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    tagged = df.withColumn("_rn", F.when(complete, rn).otherwise(F.lit(1)))
+    tagged = df.where(complete).withColumn("_rn", rn)
     reason = F.lit("unique:" + ",".join(key))
-    return (tagged.where(F.col("_rn") == 1).drop("_rn"),
-            tagged.where(F.col("_rn") > 1).drop("_rn").withColumn("reason", reason))
+    kept = tagged.where(F.col("_rn") == 1).drop("_rn").unionByName(df.where(~complete))
+    return kept, tagged.where(F.col("_rn") > 1).drop("_rn").withColumn("reason", reason)
 
 
 # ---------------------------------------------------------------------------
