@@ -1,7 +1,8 @@
 """Event, participant, team, project and judge analytics.
 
 Same shape as ``plans.reports``: DataFrame functions, ``run_*`` wrappers that
-read a folder of Parquet tables, and ``*_SQL`` reference statements in DuckDB.
+read a folder of Parquet tables, and ``*_SQL`` statements of the same results
+in DuckDB, which the tests compare with.
 
 Rows that share an id in ``evaluation`` and ``project_status_history`` are
 copies of one record; jobs that count records deduplicate by id first (one
@@ -57,6 +58,11 @@ def scored_by_project(evaluation: DataFrame) -> DataFrame:
         F.count("score").alias("scored"))
 
 
+def _count_or_zero(c: str):
+    """A count from an outer join: 0 where nothing matched."""
+    return F.coalesce(c, F.lit(0)).cast("long").alias(c)
+
+
 def _mean2(sum_cents="score_cents", n="scored", precision=5):
     return round_ratio(F.col(sum_cents), F.col(n) * 100, 2, precision)
 
@@ -491,9 +497,9 @@ def hackathon_summary(hackathon: DataFrame, participant: DataFrame, team: DataFr
     h = (hackathon.select(F.col("id").alias("hackathon_id"), "name")
          .join(regs, "hackathon_id", "left").join(teams, "hackathon_id", "left")
          .join(pcount, "hackathon_id", "left").join(scores, "hackathon_id", "left"))
-    z = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
-    return h.select("hackathon_id", "name", z("registrations"), z("people"), z("teams"),
-                    z("projects"), z("finished"), _mean2().alias("avg_score"))
+    return h.select("hackathon_id", "name", _count_or_zero("registrations"), _count_or_zero("people"),
+                    _count_or_zero("teams"), _count_or_zero("projects"), _count_or_zero("finished"),
+                    _mean2().alias("avg_score"))
 
 
 def run_hackathon_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Fragments for writing the DuckDB reference SQL that tests compare the jobs with.
+"""Fragments for writing the DuckDB statements that tests compare the jobs with.
 
-The reference SQL is plain text; these helpers spell out the exact rounding
+The statements are plain text; these helpers spell out the exact rounding
 (half away from zero, by integer arithmetic) once, so every statement rounds
 the way the Spark jobs do.
 """

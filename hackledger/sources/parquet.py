@@ -35,11 +35,9 @@ def export_tables(spark: SparkSession, tables: Mapping[str, DataFrame], target:
 
 def dataset_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
     """Whether ``path`` holds a readable dataset of the format (listing only, no data read)."""
+    reader = spark.read.parquet if fmt == "parquet" else spark.read.option("header", "true").csv
     try:
-        if fmt == "parquet":
-            spark.read.parquet(path)
-        else:
-            spark.read.option("header", "true").csv(path).schema  # noqa: B018
+        reader(path)
         return True
     except AnalysisException:
         return False

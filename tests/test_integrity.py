@@ -56,6 +56,7 @@ def test_score_overflow_and_range(spark):
 
 
 def test_unique_keeps_first_arrival(spark):
+    # Made-up e-mail addresses.
     df = spark.createDataFrame([(1, "a@x", 3), (2, "a@x", 1), (3, None, 2), (4, None, 0)],
                                "id long, email string, seq long")
     kept, rejected = I.unique_violations(df, ["email"], ["seq"])

@@ -42,6 +42,7 @@ def test_csv_round_trip_is_exact(spark, scratch):
 
 def test_csv_crlf_file_reads(spark, scratch):
     path = os.path.join(scratch, "m.csv")
+    # A made-up mentor file in the load dialect: padded name, quoted array, comma and quotes in the company.
     with open(path, "w", newline="") as f:
         f.write('id,full_name,email,expertise,company,max_teams\r\n'
                 '1, Ann ,a@x,"{""Go"",""Data Viz""}","Acme, ""Inc""",3\r\n'

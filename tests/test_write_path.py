@@ -112,8 +112,13 @@ def test_quota_random_batches(spark, reqs, stored, limits):
     requests = [(i + 1, t, p) for i, (t, p) in enumerate(reqs)]
     limit_of = {t: (None if lim == 4 else lim) for t, lim in enumerate(limits)}
     # Teams 0..2 exist; participant 6 does not.
-    ok = lambda a, b: a in (0, 1, 2) and b != 6
-    want = models.quota(requests, set(stored), lambda t: limit_of.get(t) if t in (0, 1, 2) else None, ok, 0)
+    def ok(a, b):
+        return a in (0, 1, 2) and b != 6
+
+    def limit(t):
+        return limit_of.get(t) if t in (0, 1, 2) else None
+
+    want = models.quota(requests, set(stored), limit, ok, 0)
     req_df = spark.createDataFrame(requests, "seq long, team_id long, participant_id long")
     stored_df = spark.createDataFrame(stored or [(0, 0)], "team_id long, participant_id long")
     if not stored:
