@@ -406,3 +406,23 @@ def run_rejection_messages(spark: SparkSession, folder: str) -> DataFrame:
                            r["participant"]),
         admit_mentor_assignments(r["change_request"], r["team_mentor"], r["mentor"], r["team"]),
         submit_evaluations(r["change_request"], r["project"], r["judge"], r["evaluation"]))
+
+
+_STATUS_UPDATES_CTE = """
+WITH r AS (SELECT DISTINCT seq, project_id, status, requested_at, changed_by FROM change_request
+           WHERE kind = 'set_status'),
+     o AS (SELECT r.*, CASE
+             WHEN r.status IS NULL OR r.status NOT IN ('Idea', 'Approved', 'In Development', 'Delivered', 'Evaluated')
+                  OR r.requested_at IS NULL THEN 'rejected'
+             WHEN NOT EXISTS (SELECT 1 FROM project x WHERE x.id = r.project_id) THEN 'ignored'
+             ELSE 'applied' END AS outcome FROM r),
+     a AS (SELECT o.*, LAG(status) OVER (PARTITION BY project_id ORDER BY seq) AS prev FROM o
+           WHERE outcome = 'applied'),
+     l AS (SELECT a.*, (CASE WHEN a.prev IS NULL THEN (SELECT x.current_status FROM project x WHERE x.id = a.project_id)
+                             ELSE a.prev END) IS DISTINCT FROM a.status AS logged FROM a)
+"""
+
+APPLY_STATUS_UPDATES_SQL = _STATUS_UPDATES_CTE + """
+SELECT seq, project_id, status, outcome, logged FROM l
+UNION ALL SELECT seq, project_id, status, outcome, FALSE FROM o WHERE outcome <> 'applied'
+"""

@@ -496,3 +496,45 @@ def run_stream_evaluation_submissions(spark: SparkSession, folder: str) -> DataF
 
 
 STAGE_LABELS = STAGES
+
+
+# DuckDB statements of the final results, for the tests: each stream must end
+# where the batch rule applied to the whole log ends.
+
+STREAM_REQUEST_DEDUP_SQL = "SELECT DISTINCT * FROM change_request"
+
+STREAM_DAILY_STATUS_CHANGES_SQL = """
+SELECT CAST(timezone('UTC', changed_at) AS DATE) AS day, status, COUNT(*) AS changes
+FROM project_status_history WHERE changed_at IS NOT NULL GROUP BY 1, 2
+"""
+
+_VALID_UPDATES_CTE = """
+WITH v AS (SELECT DISTINCT seq, project_id, status, requested_at FROM change_request
+           WHERE kind = 'set_status' AND requested_at IS NOT NULL
+             AND status IN ('Idea', 'Approved', 'In Development', 'Delivered', 'Evaluated')
+             AND project_id IN (SELECT id FROM project)),
+     latest AS (SELECT project_id, arg_max(status, seq) AS status, arg_max(requested_at, seq) AS updated_at,
+                       COUNT(*) AS updates FROM v GROUP BY project_id)
+"""
+
+STREAM_STATUS_FUNNEL_SQL = _VALID_UPDATES_CTE + """
+SELECT COALESCE(l.status, p.current_status) AS current_status, COUNT(*) AS total
+FROM project p LEFT JOIN latest l ON l.project_id = p.id GROUP BY 1
+"""
+
+STREAM_PROJECT_SNAPSHOT_SQL = _VALID_UPDATES_CTE + """
+SELECT p.id, p.team_id, COALESCE(l.status, p.current_status) AS current_status, l.updated_at,
+       COALESCE(l.updates, 0) AS updates
+FROM project p LEFT JOIN latest l ON l.project_id = p.id
+"""
+
+STREAM_STATUS_LOG_SQL = """
+WITH v AS (SELECT DISTINCT seq, project_id, status, requested_at, changed_by FROM change_request
+           WHERE kind = 'set_status' AND requested_at IS NOT NULL
+             AND status IN ('Idea', 'Approved', 'In Development', 'Delivered', 'Evaluated')
+             AND project_id IN (SELECT id FROM project)),
+     a AS (SELECT v.*, LAG(status) OVER (PARTITION BY project_id ORDER BY seq) AS prev FROM v)
+SELECT seq, project_id, status, requested_at AS changed_at, changed_by FROM a
+WHERE (CASE WHEN prev IS NULL THEN (SELECT x.current_status FROM project x WHERE x.id = a.project_id)
+            ELSE prev END) IS DISTINCT FROM status
+"""
