@@ -426,3 +426,74 @@ APPLY_STATUS_UPDATES_SQL = _STATUS_UPDATES_CTE + """
 SELECT seq, project_id, status, outcome, logged FROM l
 UNION ALL SELECT seq, project_id, status, outcome, FALSE FROM o WHERE outcome <> 'applied'
 """
+
+
+def _admission_sql(kind: str, member: str, group: str, stored_table: str, limit_cte: str,
+                   parent_ok: str) -> str:
+    """Quota outcomes stated in SQL: a request is over capacity when the stored pairs of its group
+    plus the earlier first-time valid pairs reach the limit."""
+    return f"""
+WITH r AS (SELECT DISTINCT seq, team_id, {member} FROM change_request WHERE kind = '{kind}'),
+     stored AS (SELECT DISTINCT team_id, {member} FROM {stored_table}
+                WHERE team_id IS NOT NULL AND {member} IS NOT NULL),
+     held AS (SELECT {group}, COUNT(*) AS held FROM stored GROUP BY {group}),
+     lim AS ({limit_cte}),
+     x AS (SELECT r.*, COALESCE({parent_ok}, FALSE) AS ok,
+                  EXISTS (SELECT 1 FROM stored s WHERE s.team_id = r.team_id AND s.{member} = r.{member}) AS is_stored,
+                  COALESCE((SELECT h.held FROM held h WHERE h.{group} = r.{group}), 0) AS held,
+                  (SELECT l.lim FROM lim l WHERE l.{group} = r.{group}) AS lim
+           FROM r),
+     c AS (SELECT x.*, ok AND NOT is_stored AS cand FROM x),
+     f AS (SELECT c.*, cand AND seq = MIN(CASE WHEN cand THEN seq END)
+                    OVER (PARTITION BY team_id, {member}) AS first_pair FROM c),
+     b AS (SELECT f.*, COALESCE(SUM(CASE WHEN first_pair THEN 1 ELSE 0 END) OVER (
+                    PARTITION BY {group} ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+                    AS earlier FROM f)
+SELECT seq, team_id, {member},
+       CASE WHEN lim IS NOT NULL AND held + earlier >= lim THEN 'capacity'
+            WHEN is_stored OR (cand AND NOT first_pair) THEN 'duplicate'
+            WHEN NOT ok THEN 'missing_parent'
+            ELSE 'admitted' END AS outcome
+FROM b
+"""
+
+
+ADMIT_TEAM_MEMBERS_SQL = _admission_sql(
+    "join_team", "participant_id", "team_id", "team_participant",
+    "SELECT t.id AS team_id, h.max_team_size AS lim FROM team t LEFT JOIN hackathon h ON h.id = t.hackathon_id",
+    "r.team_id IN (SELECT id FROM team) AND r.participant_id IN (SELECT id FROM participant)")
+
+ADMIT_MENTOR_ASSIGNMENTS_SQL = _admission_sql(
+    "assign_mentor", "mentor_id", "mentor_id", "team_mentor",
+    "SELECT id AS mentor_id, max_teams AS lim FROM mentor",
+    "r.team_id IN (SELECT id FROM team) AND r.mentor_id IN (SELECT id FROM mentor)")
+
+SUBMIT_EVALUATIONS_SQL = r"""
+WITH r AS (SELECT DISTINCT seq, team_id, judge_id, score AS raw FROM change_request WHERE kind = 'submit_evaluation'),
+     t AS (SELECT r.*, regexp_replace(raw, '^\s+|\s+$', '', 'g') AS txt FROM r),
+     v AS (SELECT t.*, ROUND(TRY_CAST(txt AS DECIMAL(38,18)), 2) AS val,
+                  regexp_matches(txt, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') AS plain FROM t),
+     s AS (SELECT v.*, raw IS NOT NULL AND NOT (COALESCE(plain, FALSE) AND val IS NOT NULL
+                                                  AND abs(val) <= 99.99) AS bad FROM v),
+     own AS (SELECT team_id, id AS project_id, current_status AS stored FROM (
+               SELECT *, ROW_NUMBER() OVER (PARTITION BY team_id ORDER BY id) AS rn FROM project) WHERE rn = 1),
+     j AS (SELECT s.seq, s.judge_id, s.bad, own.project_id, own.stored,
+                  COALESCE(s.judge_id IN (SELECT id FROM judge), FALSE) AS judge_ok,
+                  EXISTS (SELECT 1 FROM evaluation e WHERE e.project_id = own.project_id
+                          AND e.judge_id = s.judge_id) AS dup,
+                  CASE WHEN NOT s.bad THEN CAST(s.val AS DECIMAL(4,2)) END AS score
+           FROM s LEFT JOIN own ON own.team_id = s.team_id),
+     acc AS (SELECT project_id, MIN(seq) AS acc_seq FROM j
+             WHERE NOT bad AND project_id IS NOT NULL AND score IS NOT NULL AND score >= 0 AND judge_ok
+               AND NOT dup AND stored = 'Delivered' GROUP BY project_id)
+SELECT j.seq, j.project_id, j.judge_id, j.score,
+       CASE WHEN j.bad THEN 'bad_score'
+            WHEN j.project_id IS NULL THEN 'no_project'
+            WHEN (CASE WHEN acc.acc_seq < j.seq THEN 'Evaluated' ELSE j.stored END) IS DISTINCT FROM 'Delivered'
+              THEN 'wrong_status'
+            WHEN j.score IS NULL OR j.score < 0 THEN 'invalid_score'
+            WHEN NOT j.judge_ok THEN 'unknown_judge'
+            WHEN j.dup THEN 'duplicate'
+            ELSE 'accepted' END AS outcome
+FROM j LEFT JOIN acc ON acc.project_id = j.project_id
+"""

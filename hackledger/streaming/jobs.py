@@ -32,7 +32,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from hackledger.functions.core import is_stage, utc_date
-from hackledger.plans.write_path import parse_score
+from hackledger.plans.write_path import (
+    ADMIT_MENTOR_ASSIGNMENTS_SQL,
+    ADMIT_TEAM_MEMBERS_SQL,
+    SUBMIT_EVALUATIONS_SQL,
+    parse_score,
+)
 from hackledger.schema import STAGES
 from hackledger.session import work_dir
 from hackledger.sources.tables import read_table, table_path
@@ -538,3 +543,11 @@ SELECT seq, project_id, status, requested_at AS changed_at, changed_by FROM a
 WHERE (CASE WHEN prev IS NULL THEN (SELECT x.current_status FROM project x WHERE x.id = a.project_id)
             ELSE prev END) IS DISTINCT FROM status
 """
+
+STREAM_EVALUATION_SUBMISSIONS_SQL = SUBMIT_EVALUATIONS_SQL
+
+STREAM_ADMISSION_SQL = f"""
+SELECT seq, 'join_team' AS kind, team_id, participant_id AS member_id, outcome FROM ({ADMIT_TEAM_MEMBERS_SQL})
+UNION ALL
+SELECT seq, 'assign_mentor' AS kind, team_id, mentor_id AS member_id, outcome FROM ({ADMIT_MENTOR_ASSIGNMENTS_SQL})
+"""
