@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hackledger.session import checkpoint_dir, materialize
+from hackledger.session import Rounds, materialize
 
 
 def _canonical(edges: DataFrame, a: str, b: str) -> DataFrame:
@@ -36,24 +36,32 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _canonical(linked.unionByName(roots), "x", "m")
 
 
+def _checksum(e: DataFrame) -> tuple:
+    """Number of edges and two sums over their hashes: equal for equal edge sets, and one small pass."""
+    h = F.xxhash64("lo", "hi")
+    return tuple(e.agg(F.count("*"), F.bit_xor(h), F.sum(h.cast("decimal(38,0)"))).first())
+
+
 def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int = 100) -> DataFrame:
     """Component of every node appearing in ``edges``: ``node`` and ``component`` (smallest node id).
 
     Node ids must be non-null whole numbers. Raises if the rounds do not
     converge within ``max_rounds``.
     """
-    checkpoint_dir(edges.sparkSession)
-    nodes = (edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node")))
-             .distinct())
-    e = materialize(_canonical(edges, src, dst), "component-edges")
-    for _ in range(max_rounds):
-        nxt = materialize(_small_star(_large_star(e)), "component-edges")
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
+    edges = materialize(edges.select(src, dst), "component-links")
+    nodes = edges.select(F.col(src).alias("node")).union(edges.select(dst)).distinct()
+    rounds = Rounds(edges.sparkSession, "component-edges")
+    e = rounds.put(_canonical(edges, src, dst))
+    last = _checksum(e)
+    for _ in range(max_rounds if last[0] else 0):
+        e = rounds.put(_small_star(_large_star(e)))
+        now = _checksum(e)
+        if now == last:
             break
+        last = now
     else:
-        raise RuntimeError("connected components did not converge")
+        if last[0]:
+            raise RuntimeError("connected components did not converge")
     # At convergence every component is a star around its smallest node.
     root = e.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("component"))
     return (nodes.join(root, "node", "left")

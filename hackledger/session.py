@@ -44,3 +44,22 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+class Rounds:
+    """The rounds of an iterative job, each written like ``materialize`` does, keeping only the newest.
+
+    ``put`` writes a round and then removes the one before, which nothing
+    but the new round may have been read from.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.folder, self.count = spark, work_dir(spark, name), 0
+
+    def put(self, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{self.folder}/{self.count}")
+        if self.count:
+            old = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{self.count - 1}")
+            old.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(old, True)
+        self.count += 1
+        return self.spark.read.parquet(f"{self.folder}/{self.count - 1}")
