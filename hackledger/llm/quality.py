@@ -1,7 +1,7 @@
 """Document quality from supervised subword embeddings.
 
-Every word and every run of three characters is hashed to a learned vector;
-a document is the mean of its vectors, and a softmax layer on the mean gives
+Every word and every run of three characters is hashed to a learned vector,
+and immediate repeats of a word share one more; a document is the mean of its vectors, and a softmax layer on the mean gives
 the chance that the document is good. The vectors and the layer are trained
 together by stochastic gradient descent on a bounded sample of labelled rows.
 
@@ -77,7 +77,10 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def subword_buckets(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hash buckets of all words and of all three-character runs around a character of a word."""
+    """Places and hash buckets of all words and of all three-character runs around a character of a word.
+
+    A word that repeats the one before it also counts for a bucket that all such words share.
+    """
     codes = np.where(codes <= 32, np.uint64(32), codes.astype(np.uint64))
     inside = codes != 32
     edge = np.diff(inside.astype(np.int8), prepend=0, append=0)
@@ -87,9 +90,10 @@ def subword_buckets(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     words = (sums[ends] - sums[starts]) * down[starts]
     middle = np.flatnonzero(inside[1:-1]) + 1
     runs = (codes[middle - 1] * np.uint64(1 << 42) + codes[middle] * np.uint64(1 << 21) + codes[middle + 1]) ^ np.uint64(_BASE)
-    hashes = np.concatenate((words, runs))
+    again = starts[1:][words[1:] == words[:-1]]
+    hashes = np.concatenate((words, runs, np.full(len(again), _BASE, np.uint64)))
     hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
-    return np.concatenate((starts, middle)), (hashes >> np.uint64(64 - BITS)).astype(np.int64)
+    return np.concatenate((starts, middle, again)), (hashes >> np.uint64(64 - BITS)).astype(np.int64)
 
 
 def _bucket_counts(texts: pd.Series) -> pd.DataFrame:
