@@ -15,7 +15,7 @@ from hackledger.llm.exact import duplicate_groups
 from hackledger.llm.mixture import mixed_documents
 from hackledger.llm.packing import default_tokenizer, packed_documents
 from hackledger.llm.simhash import near_duplicates
-from hackledger.llm.toxicity import fit_toxicity, toxicity_scores
+from hackledger.llm.toxicity import fit_toxicity, toxicity
 from hackledger.session import materialize
 from hackledger.sources.tables import read_table
 
@@ -28,8 +28,7 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that the toxicity model rejects."""
     model = fit_toxicity(docs, read_table(spark, folder, "labels"))
-    judged = toxicity_scores(docs, model)
-    return _only(docs, judged.groupBy("doc_id").agg(F.max("predicted").alias("p")).where("p = 0").select(F.col("doc_id").alias("keep")))
+    return docs.where(toxicity(model) < 0.5)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

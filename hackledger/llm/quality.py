@@ -70,10 +70,9 @@ def _block(numbers: list[int], parts: list[str]) -> tuple[np.ndarray, np.ndarray
 
 @cache
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    inverse = pow(_BASE, -1, 1 << 64)
-    up = np.concatenate(([1], np.full(n, _BASE, np.uint64))).astype(np.uint64)
-    down = np.concatenate(([1], np.full(n, inverse, np.uint64))).astype(np.uint64)
-    return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
+    one = np.ones(1, np.uint64)
+    return tuple(np.cumprod(np.concatenate((one, np.full(n, base, np.uint64))), dtype=np.uint64)
+                 for base in (_BASE, pow(_BASE, -1, 1 << 64)))
 
 
 def subword_buckets(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

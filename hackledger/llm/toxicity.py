@@ -21,7 +21,7 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hackledger.llm.labels import held_out, training_rows
@@ -172,18 +172,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", limit
     return full
 
 
-def toxicity_scores(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """Score every whole text: ``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted``.
-
-    Null and empty texts get the score of a text without insults. Only
-    ``doc_id`` and ``text`` are read; repeated rows give repeated results.
-    """
+def toxicity(model: ToxicityModel) -> Column:
+    """Score from 0 to 1 of the whole column ``text``; null and empty texts get the score of a text without insults."""
     def score(texts: pd.Series) -> pd.Series:
         sums = np.array([np.log1p(clause_sums(t, model)) @ model.weights for t in texts], float)
         return pd.Series(1 / (1 + np.exp(-np.clip(sums + model.bias, -500, 500))))
 
-    value = F.pandas_udf(score, "double")(F.coalesce("text", F.lit("")))
-    return (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), value.alias("score"))
+    return F.pandas_udf(score, "double")(F.coalesce("text", F.lit("")))
+
+
+def toxicity_scores(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """Score every document: ``doc_id``, ``held_out``, ``score`` and ``predicted``.
+
+    Only ``doc_id`` and ``text`` are read; repeated rows give repeated results.
+    """
+    return (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity(model).alias("score"))
             .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
 
 
