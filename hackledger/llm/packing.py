@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections import ChainMap
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,8 +27,8 @@ from hackledger.session import materialize
 from hackledger.sources.tables import read_table
 
 SEQUENCE = 2048
-#: Words whose ids a Python worker remembers.
-CACHED_WORDS = 500_000
+#: Words whose ids a Python worker remembers (about 200 bytes each).
+CACHED_WORDS = 1_000_000
 #: Groups that the pieces of one length are numbered in.
 LENGTH_GROUPS = 256
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -66,19 +67,16 @@ class WordTokenizer:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids, as little-endian numbers of the chosen type."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = {w: self._split(w) for words in split for w in words if w not in self.known}
-        cores = list({c for parts in new.values() for c in parts if c and c not in self.known})
-        ids = {c: np.array(e.ids, self.dtype).tobytes()
-               for c, e in zip(cores, self.tokenizer.encode_batch_fast(cores, add_special_tokens=False))}
-        ids[""] = b""
-        look = self.known
-        for word, (core, mark) in new.items():
-            if word not in ids:
-                ids[word] = (ids[core] if core in ids else look[core]) + (ids[mark] if mark in ids else look[mark])
-        out = [b"".join([look[w] if w in look else ids[w] for w in words]) for words in split]
-        if len(look) + len(ids) <= CACHED_WORDS:
-            look.update(ids)
-        return out
+        parts = {w: self._split(w) for w in set().union(*split) if w not in self.known}
+        new = list({p for both in parts.values() for p in both if p not in self.known})
+        fresh = {p: np.array(e.ids, self.dtype).tobytes()
+                 for p, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))}
+        if len(self.known) + len(fresh) <= CACHED_WORDS:
+            self.known.update(fresh)
+        ids = ChainMap(fresh, self.known)
+        whole = {w: ids[core] + ids[mark] for w, (core, mark) in parts.items()}
+        known = self.known
+        return [b"".join([whole[w] if w in whole else known[w] for w in words]) for words in split]
 
 
 def default_tokenizer() -> str:

@@ -35,7 +35,7 @@ def id_matrix(docs: DataFrame, tokenizer: str, size: int = SEQUENCE) -> DataFram
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids"))).alias("parts")
     return placed.groupBy("sequence_id").agg(parts).select(
         "sequence_id",
-        F.expr(f"rpad(unhex(array_join(transform(parts, p -> hex(p.ids)), '')), {size * width}, X'00')").alias("ids"),
+        F.expr(f"rpad(aggregate(parts, X'', (ids, p) -> concat(ids, p.ids)), {size * width}, X'00')").alias("ids"),
         F.expr("concat(transform(parts, p -> p.offset), array(element_at(parts, -1).offset + element_at(parts, -1).length))")
         .cast("array<int>").alias("cu_seqlens"),
         F.expr("flatten(transform(parts, p -> sequence(0, cast(p.length as int) - 1)))").alias("position_ids"),
