@@ -42,7 +42,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     and a lost executor costs at most the current round.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -57,7 +57,7 @@ class Rounds:
         self.spark, self.folder, self.count = spark, work_dir(spark, name), 0
 
     def put(self, df: DataFrame) -> DataFrame:
-        df.write.parquet(f"{self.folder}/{self.count}")
+        df.write.option("compression", "zstd").parquet(f"{self.folder}/{self.count}")
         if self.count:
             old = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{self.count - 1}")
             old.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(old, True)
