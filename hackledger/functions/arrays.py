@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from hackledger.functions.core import col
 
-_QUOTED = r'"(?:[^"\\]|\\.)*"'
-_UNQUOTED = r'[^",{}\\\s](?:[^",{}\\]*[^",{}\\\s])?'
+# Possessive repeats: the regex engine keeps no way back, so long elements and arrays need no stack.
+_QUOTED = r'"[^"\\]*+(?:\\(?s:.)[^"\\]*+)*+"'
+_UNQUOTED = r'[^",{}\\\s]++(?:\s++[^",{}\\\s]++)*+'
 _ELEMENT = f"(?:{_QUOTED}|{_UNQUOTED})"
-_LITERAL = rf"^\s*\{{\s*(?:{_ELEMENT}\s*(?:,\s*{_ELEMENT}\s*)*)?\}}\s*$"
+_LITERAL = rf"^\s*\{{\s*(?:{_ELEMENT}\s*(?:,\s*+{_ELEMENT}\s*+)*+)?\}}\s*$"
 _TOKEN = f"({_QUOTED}|{_UNQUOTED})"
 
 
@@ -39,7 +40,7 @@ def decode_text_array(text) -> Column:
 
     def element(tok: Column) -> Column:
         quoted = tok.startswith('"')
-        body = F.regexp_replace(F.substring(tok, 2, F.length(tok) - 2), r"\\(.)", "$1")
+        body = F.regexp_replace(F.substring(tok, 2, F.length(tok) - 2), r"(?s)\\(.)", "$1")
         return (F.when(quoted, body)
                 .when(F.upper(tok) == "NULL", F.lit(None).cast("string"))
                 .otherwise(tok))

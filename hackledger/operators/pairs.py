@@ -167,4 +167,6 @@ def pair_gap_quantiles(events: DataFrame, keys: Sequence[str], micros: str, is_s
             above = next((x for x in cand if counts[x][1] >= q * pairs), hi)
             below = max((x for x in cand if x < above), default=lo)
             bracket[q] = (below, above)
+    if len(found) < len(set(quantiles)):
+        raise RuntimeError(f"gap quantiles not found in {max_rounds} rounds")
     return found

@@ -48,12 +48,12 @@ def _product(obs: DataFrame, v: DataFrame, a_key: str, b_key: str, lam: float) -
 
 
 def fit_additive(obs: DataFrame, a_key: str, b_key: str, y: str, lam: float = 1.0,
-                 tol: float = 1e-10, max_iter: int = 500):
+                 tol: float = 1e-6, max_iter: int = 500):
     """Fit the model; returns (mu, a effects, b effects, iterations used).
 
     ``a`` effects have columns ``a_key`` and ``a``; ``b`` effects ``b_key``
     and ``b``. Stops when the preconditioned residual norm falls below
-    ``tol`` times its starting value.
+    ``tol`` times its starting value, and raises if that takes more than ``max_iter`` rounds.
     """
     checkpoint_dir(obs.sparkSession)
     o = obs.select(F.col(a_key).cast("long").alias(a_key), F.col(b_key).cast("long").alias(b_key),
@@ -76,22 +76,17 @@ def fit_additive(obs: DataFrame, a_key: str, b_key: str, y: str, lam: float = 1.
     for it in range(1, max_iter + 1):
         if rz <= (tol ** 2) * start or rz == 0:
             break
-        va = _product(o, v, a_key, b_key, lam)
-        s = va.agg(F.sum(F.col("p") * F.col("ap")).alias("pap"),
-                   F.sum(F.col("r") * F.col("ap") / F.col("d")).alias("rap"),
-                   F.sum(F.col("ap") * F.col("ap") / F.col("d")).alias("apap")).first()
+        # One written table holds the product; its sums and the next direction are read from it.
+        va = materialize(_product(o, v, a_key, b_key, lam), "additive-parameters")
+        s = va.agg(F.sum(F.col("p") * F.col("ap")).alias("pap")).first()
         alpha = rz / s["pap"]
-        rz_new = max(rz - 2 * alpha * s["rap"] + alpha * alpha * s["apap"], 0.0)
-        beta = rz_new / rz
-        r_new = F.col("r") - F.lit(alpha) * F.col("ap")
-        v = materialize(va.select("kind", "id", "d", (F.col("x") + F.lit(alpha) * F.col("p")).alias("x"),
-                                  r_new.alias("r"), "p")
-                        .withColumn("p", F.col("r") / F.col("d") + F.lit(beta) * F.col("p")),
-                        "additive-parameters")
-        if rz_new <= 1e-12 * rz:
-            # The updated residual norm was formed by subtraction; confirm it exactly.
-            rz_new = v.agg(F.sum(F.col("r") * F.col("r") / F.col("d"))).first()[0]
+        left = F.col("r") - F.lit(alpha) * F.col("ap")
+        rz_new = va.agg(F.sum(left * left / F.col("d"))).first()[0]
+        v = va.select("kind", "id", "d", (F.col("x") + F.lit(alpha) * F.col("p")).alias("x"), left.alias("r"),
+                      (left / F.col("d") + F.lit(rz_new / rz) * F.col("p")).alias("p"))
         rz = rz_new
+    else:
+        raise RuntimeError(f"additive model fit did not converge in {max_iter} rounds")
     mu = v.where(F.col("kind") == "mu").select("x").first()[0]
     a = v.where(F.col("kind") == "a").select(F.col("id").alias(a_key), F.col("x").alias("a"))
     b = v.where(F.col("kind") == "b").select(F.col("id").alias(b_key), F.col("x").alias("b"))

@@ -85,7 +85,7 @@ def _events(change_request: DataFrame, project: DataFrame, judge: DataFrame,
 
 
 def stage_and_score_outcomes(change_request: DataFrame, project: DataFrame, judge: DataFrame,
-                             evaluation: DataFrame, max_rounds: int = 50) -> DataFrame:
+                             evaluation: DataFrame) -> DataFrame:
     """Outcomes of stage updates and submissions applied together in arrival order.
 
     Returns seq, kind, project_id, judge_id, status, score, outcome, logged
@@ -109,8 +109,9 @@ def stage_and_score_outcomes(change_request: DataFrame, project: DataFrame, judg
     subs = materialize(subs.withColumn("basic", F.coalesce(basic, F.lit(False))), "change-log-submissions")
 
     # Fixed point over acceptances: a pair accepted in an earlier segment makes later ones duplicates.
+    # Each round settles at least the next segment of every project, so the loop ends.
     accepted = None
-    for _ in range(max_rounds):
+    while True:
         cand = subs
         if accepted is not None:
             earlier = accepted.select("project_id", "judge_id", F.col("segment").alias("_acc_seg"))

@@ -137,9 +137,11 @@ def incremental_export(source: DataFrame, target: str, id_column: str = "id") ->
     """
     spark = source.sparkSession
     marks_path = f"{target.rstrip('/')}/marks"
-    mark = 0
     if dataset_exists(spark, marks_path):
-        mark = spark.read.parquet(marks_path).agg(F.max("mark")).first()[0] or 0
+        mark = spark.read.parquet(marks_path).agg(F.max("mark")).first()[0]
+    else:
+        lowest = source.agg(F.min(id_column)).first()[0]
+        mark = 0 if lowest is None else lowest - 1
     fresh = source.where(F.col(id_column) > F.lit(mark)).dropDuplicates([id_column])
     top = fresh.agg(F.max(id_column)).first()[0]
     if top is None:

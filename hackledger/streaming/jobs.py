@@ -1,19 +1,21 @@
 """Structured Streaming versions of the write rules and live reports.
 
 Every job reads the request log (or the stage history) as a stream of Parquet
-files, keeps its state in Spark's checkpointed state store and writes with an
-exactly-once sink, so a stopped query restarted on the same checkpoint
+files, and keeps its progress in a checkpoint, so a stopped query restarted on the same checkpoint
 neither loses nor repeats output. The final result after the whole stream
 equals the batch result however the input is split into micro-batches.
 
-Arrival order is ``seq``: files reach the stream in arrival order, so a
-request is processed after every request with a smaller ``seq`` except for
-redelivered copies, which repeat an earlier ``seq`` and are dropped.
+Arrival order is ``seq``. A request may still reach the stream after others
+with a higher ``seq``: the write rules then judge its group again, so late
+requests get an outcome and later ones a corrected one. Redelivered copies
+repeat a ``seq`` and are dropped.
 
 Sinks:
 
-* append-only outputs (dedup copy, audit log, outcomes) use the Parquet file
-  sink, whose commit log makes each micro-batch visible exactly once;
+* the copy of the request log uses the Parquet file sink, whose commit log
+  makes each micro-batch visible exactly once;
+* outcomes of the write rules are appended with their micro-batch's number,
+  and readers take the newest one of each request;
 * keyed tables (daily counts, latest stage, project snapshot) are upserted
   with ``foreachBatch`` into versioned folders: batch ``n`` writes version
   ``n`` from the last committed version, so a replayed batch rewrites the
@@ -25,20 +27,20 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from hackledger.functions.core import is_stage, utc_date
 from hackledger.plans.write_path import (
     ADMIT_MENTOR_ASSIGNMENTS_SQL,
     ADMIT_TEAM_MEMBERS_SQL,
     SUBMIT_EVALUATIONS_SQL,
-    parse_score,
+    admit_mentor_assignments,
+    admit_team_members,
+    apply_status_updates,
+    submit_evaluations,
 )
-from hackledger.schema import STAGES
 from hackledger.session import work_dir
 from hackledger.sources.tables import read_table, table_path
 
@@ -59,7 +61,8 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(path):
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if where.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(where).isFile():
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(folder)
     return reader.parquet(path)
 
@@ -248,248 +251,100 @@ def run_stream_project_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Audit log of stage changes
+# Write rules over the request stream
 # ---------------------------------------------------------------------------
 
-_LOG_SCHEMA = "seq long, project_id long, status string, changed_at timestamp, changed_by string"
-
-
-def _in_order(batches):
-    """Rows of one group in a micro-batch, across all its Arrow chunks, by ascending seq."""
-    chunks = list(batches)
-    if not chunks:
-        return iter(())
-    return pd.concat(chunks, ignore_index=True).sort_values("seq").itertuples(index=False)
-
-
-def _log_changes(key, batches, state):
-    """Per project: emit the updates whose stage differs from the previous one."""
-    if state.exists:
-        last, last_seq = state.get
-        known = True
-    else:
-        last, last_seq, known = None, None, False
-    out = []
-    for r in _in_order(batches):
-        if last_seq is not None and r.seq <= last_seq:
-            continue
-        prev = last if known else r.stored_status
-        if pd.isna(prev) or prev != r.status:
-            out.append((r.seq, r.project_id, r.status, r.requested_at, r.changed_by))
-        last, last_seq, known = r.status, r.seq, True
-    if known:
-        state.update((last, last_seq))
-    yield pd.DataFrame(out, columns=["seq", "project_id", "status", "changed_at", "changed_by"]).astype(
-        {"seq": "int64", "project_id": "int64"})
+
+def judge_requests(requests: DataFrame, groups: dict[str, str], rule: Callable[[DataFrame], DataFrame],
+                   target: str, checkpoint: str) -> None:
+    """Apply a batch rule to the request stream, keeping earlier outcomes right when requests arrive late.
+
+    ``groups`` maps each request kind to the column whose requests influence
+    one another. Every micro-batch is stored at ``target``; then ``rule``
+    judges all stored requests of the groups that it touched, and the
+    outcomes (one row for each ``seq``) are stored as the newest ones. A
+    request of a null group influences no other and is judged alone.
+    Redelivered requests and replayed micro-batches change nothing.
+    """
+    group = F.coalesce(*[F.when(F.col("kind") == kind, F.col(column)) for kind, column in groups.items()])
+
+    def judge(batch: DataFrame, epoch: int) -> None:
+        rows = batch.where(F.col("kind").isin(*groups)).withColumn("grp", group)
+        rows.write.mode("append").parquet(f"{target}/requests/epoch={epoch}")
+        stored = batch.sparkSession.read.schema(rows.schema.add("epoch", "long")).parquet(f"{target}/requests")
+        new = stored.where(F.col("epoch") == epoch)
+        touched = new.select("kind", "grp").distinct()
+        again = (stored.join(touched, ["kind", "grp"], "left_semi").unionByName(new.where("grp IS NULL"))
+                 .drop("epoch", "grp").dropDuplicates(["seq"]))
+        rule(again).write.mode("append").parquet(f"{target}/outcomes/epoch={epoch}")
+
+    run_available(requests.writeStream.foreachBatch(judge).option("checkpointLocation", checkpoint))
+
+
+def latest_outcomes(spark: SparkSession, target: str) -> DataFrame:
+    """The newest outcome of every request judged by ``judge_requests``."""
+    stored = spark.read.parquet(f"{target}/outcomes")
+    row = F.struct(*[c for c in stored.columns if c != "epoch"])
+    return stored.groupBy("seq").agg(F.max_by(row, "epoch").alias("o")).select("o.*")
 
 
 def stream_status_log(requests: DataFrame, project: DataFrame, target: str, checkpoint: str) -> None:
-    """Append one history row per real stage change, per project, in arrival order.
+    """Judge stage updates per project; ``status_log`` reads the resulting history rows."""
+    def rule(rows: DataFrame) -> DataFrame:
+        return apply_status_updates(rows, project).select(
+            "seq", "project_id", "status", F.col("requested_at").alias("changed_at"), "changed_by", "logged")
+
+    judge_requests(requests, {"set_status": "project_id"}, rule, target, checkpoint)
 
-    State per project: its last stage and the last ``seq`` applied. The first
-    update of a project compares with its stored stage (NULL differs from
-    every stage).
-    """
-    stored = project.select(F.col("id").alias("project_id"),
-                            F.col("current_status").alias("stored_status")).dropDuplicates(["project_id"])
-    rows = (valid_stage_updates(requests, project).dropDuplicates(["seq"])
-            .join(stored, "project_id")
-            .select("seq", "project_id", "status", "requested_at", "changed_by", "stored_status"))
-    log = rows.groupBy("project_id").applyInPandasWithState(
-        _log_changes, _LOG_SCHEMA, "last string, last_seq long", "append", GroupStateTimeout.NoTimeout)
-    run_available(log.writeStream.format("parquet").option("path", target)
-                  .option("checkpointLocation", checkpoint).outputMode("append"))
+
+def status_log(spark: SparkSession, target: str) -> DataFrame:
+    """One history row for each real stage change, per project, in arrival order."""
+    return latest_outcomes(spark, target).where("logged").drop("logged")
 
 
 def run_stream_status_log(spark: SparkSession, folder: str) -> DataFrame:
     base = work_dir(spark, "status-log")
-    stream_status_log(stream_table(spark, folder, "change_request"),
-                      read_table(spark, folder, "project"), f"{base}/log", f"{base}/ck")
-    return spark.read.schema(_LOG_SCHEMA).parquet(f"{base}/log")
+    stream_status_log(stream_table(spark, folder, "change_request"), read_table(spark, folder, "project"),
+                      f"{base}/log", f"{base}/ck")
+    return status_log(spark, f"{base}/log")
 
 
-# ---------------------------------------------------------------------------
-# Quotas
-# ---------------------------------------------------------------------------
+ADMISSION_TABLES = ("team", "hackathon", "participant", "team_participant", "mentor", "team_mentor")
 
-_ADMISSION_SCHEMA = "seq long, kind string, team_id long, member_id long, outcome string"
-
-
-def _admit(key, batches, state):
-    """Per quota group: admit requests in arrival order under the group's limit."""
-    if state.exists:
-        admitted, last_seq = list(state.get[0]), state.get[1]
-    else:
-        admitted, last_seq = [], None
-    members = set(admitted)
-    out = []
-    for r in _in_order(batches):
-        if last_seq is not None and r.seq <= last_seq:
-            continue
-        before = int(r.held) + len(admitted)
-        if not pd.isna(r.quota) and before >= r.quota:
-            outcome = "capacity"
-        elif r.pair_stored or (not pd.isna(r.other) and int(r.other) in members):
-            outcome = "duplicate"
-        elif not r.parent_ok:
-            outcome = "missing_parent"
-        else:
-            outcome = "admitted"
-            admitted.append(int(r.other))
-            members.add(int(r.other))
-        out.append((r.seq, r.kind, r.team_id, r.member_id, outcome))
-        last_seq = r.seq
-    if last_seq is not None:
-        state.update((admitted, last_seq))
-    yield pd.DataFrame(out, columns=["seq", "kind", "team_id", "member_id", "outcome"]).astype(
-        {"seq": "int64", "team_id": "Int64", "member_id": "Int64"})
-
-
-def admission_requests(requests: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    """Join and assignment requests joined to their static limits, stored pairs and parents.
-
-    Output columns: seq, kind, team_id, ``member_id`` (participant or
-    mentor), ``grp`` (the quota group: team for joins, mentor for
-    assignments), ``other`` (the pair's id besides the group: participant for
-    joins, team for assignments), ``quota``, ``held`` (stored pairs of the
-    group), ``pair_stored`` (pair already stored) and ``parent_ok`` (ids known).
-    """
-    team, hackathon = tables["team"], tables["hackathon"]
-    teams = team.select(F.col("id").alias("team_id")).distinct().withColumn("team_found", F.lit(True))
-    people = (tables["participant"].select(F.col("id").alias("member")).distinct()
-              .withColumn("member_found", F.lit(True)))
-    mentors = tables["mentor"].select(F.col("id").alias("member"), F.col("max_teams").alias("mentor_quota"),
-                                      F.lit(True).alias("member_found"))
-    tp = tables["team_participant"].select("team_id", F.col("participant_id").alias("member")).dropna().distinct()
-    tm = tables["team_mentor"].select("team_id", F.col("mentor_id").alias("member")).dropna().distinct()
-    size = (team.select(F.col("id").alias("team_id"), "hackathon_id")
-            .join(hackathon.select(F.col("id").alias("hackathon_id"), F.col("max_team_size").alias("quota")),
-                  "hackathon_id", "left").select("team_id", "quota"))
-    held_t = tp.groupBy(F.col("team_id").alias("grp")).agg(F.count(F.lit(1)).alias("held"))
-    held_m = tm.groupBy(F.col("member").alias("grp")).agg(F.count(F.lit(1)).alias("held"))
-
-    joins = (requests.where(F.col("kind") == "join_team")
-             .select("seq", "kind", "team_id", F.col("participant_id").alias("member"))
-             .join(teams, "team_id", "left").join(people, "member", "left")
-             .join(size, "team_id", "left")
-             .join(tp.withColumn("pair_stored", F.lit(True)), ["team_id", "member"], "left")
-             .withColumn("grp", F.col("team_id")).withColumn("other", F.col("member"))
-             .join(held_t, "grp", "left"))
-    assigns = (requests.where(F.col("kind") == "assign_mentor")
-               .select("seq", "kind", "team_id", F.col("mentor_id").alias("member"))
-               .join(teams, "team_id", "left").join(mentors, "member", "left")
-               .withColumn("quota", F.col("mentor_quota"))
-               .join(tm.withColumn("pair_stored", F.lit(True)), ["team_id", "member"], "left")
-               .withColumn("grp", F.col("member")).withColumn("other", F.col("team_id"))
-               .join(held_m, "grp", "left"))
-    cols = [F.col("seq"), F.col("kind"), F.col("team_id"), F.col("member").alias("member_id"),
-            F.col("grp"), F.col("other"),
-            F.col("quota").cast("long").alias("quota"),
-            F.coalesce("held", F.lit(0)).cast("long").alias("held"),
-            F.coalesce("pair_stored", F.lit(False)).alias("pair_stored"),
-            (F.col("team_found").isNotNull() & F.col("member_found").isNotNull()).alias("parent_ok")]
-    return joins.select(*cols).unionByName(assigns.select(*cols))
-
-
-def stream_admission(requests: DataFrame, tables: dict[str, DataFrame], target: str,
-                     checkpoint: str) -> None:
-    """Membership and mentor quotas over the request stream; outcomes appended at ``target``.
-
-    State per quota group: the members admitted so far (bounded by the limit
-    when there is one) and the last ``seq`` applied.
-    """
-    rows = admission_requests(requests.dropDuplicates(["seq"]), tables)
-    out = rows.groupBy("kind", "grp").applyInPandasWithState(
-        _admit, _ADMISSION_SCHEMA, "admitted array<long>, last_seq long", "append",
-        GroupStateTimeout.NoTimeout)
-    run_available(out.writeStream.format("parquet").option("path", target)
-                  .option("checkpointLocation", checkpoint).outputMode("append"))
 
+def stream_admission(requests: DataFrame, tables: dict[str, DataFrame], target: str, checkpoint: str) -> None:
+    """Membership quotas per team and mentor quotas per mentor over the request stream."""
+    def rule(rows: DataFrame) -> DataFrame:
+        t = tables
+        members = admit_team_members(rows, t["team_participant"], t["team"], t["hackathon"], t["participant"])
+        mentors = admit_mentor_assignments(rows, t["team_mentor"], t["mentor"], t["team"])
+        return members.select("seq", F.lit("join_team").alias("kind"), "team_id",
+                              F.col("participant_id").alias("member_id"), "outcome").unionByName(
+            mentors.select("seq", F.lit("assign_mentor").alias("kind"), "team_id",
+                           F.col("mentor_id").alias("member_id"), "outcome"))
 
-ADMISSION_TABLES = ("team", "hackathon", "participant", "team_participant", "mentor", "team_mentor")
+    judge_requests(requests, {"join_team": "team_id", "assign_mentor": "mentor_id"}, rule, target, checkpoint)
 
 
 def run_stream_admission(spark: SparkSession, folder: str) -> DataFrame:
     base = work_dir(spark, "admission")
     tables = {n: read_table(spark, folder, n) for n in ADMISSION_TABLES}
-    stream_admission(stream_table(spark, folder, "change_request"), tables, f"{base}/outcomes",
-                     f"{base}/ck")
-    return spark.read.schema(_ADMISSION_SCHEMA).parquet(f"{base}/outcomes")
-
-
-# ---------------------------------------------------------------------------
-# Score submissions
-# ---------------------------------------------------------------------------
-
-_SUBMISSION_SCHEMA = "seq long, project_id long, judge_id long, score decimal(4,2), outcome string"
-
-
-def _submit(key, batches, state):
-    """Per project: the first fully valid submission while Delivered is accepted."""
-    if state.exists:
-        status, last_seq, known = state.get[0], state.get[1], True
-    else:
-        status, last_seq, known = None, None, False
-    out = []
-    for r in _in_order(batches):
-        if last_seq is not None and r.seq <= last_seq:
-            continue
-        if not known:
-            status, known = r.stored_status, True
-        if r.bad:
-            outcome = "bad_score"
-        elif pd.isna(r.project_id):
-            outcome = "no_project"
-        elif status != "Delivered":
-            outcome = "wrong_status"
-        elif r.score is None or pd.isna(r.score) or r.score < 0:
-            outcome = "invalid_score"
-        elif not r.judge_ok:
-            outcome = "unknown_judge"
-        elif r.dup:
-            outcome = "duplicate"
-        else:
-            outcome = "accepted"
-            status = "Evaluated"
-        out.append((r.seq, r.project_id, r.judge_id, r.score, outcome))
-        last_seq = r.seq
-    if known:
-        state.update((status, last_seq))
-    yield pd.DataFrame(out, columns=["seq", "project_id", "judge_id", "score", "outcome"]).astype(
-        {"seq": "int64", "project_id": "Int64", "judge_id": "Int64"})
-
-
-def submission_requests(requests: DataFrame, project: DataFrame, judge: DataFrame,
-                        evaluation: DataFrame) -> DataFrame:
-    """Submissions joined to the team's project (lowest id), its stored stage, judge and stored pairs."""
-    bad, score = parse_score("score")
-    owner = project.groupBy("team_id").agg(
-        F.min_by(F.struct(F.col("id").alias("project_id"), F.col("current_status").alias("stored_status")),
-                 "id").alias("_p")).select("team_id", "_p.project_id", "_p.stored_status")
-    judges = judge.select(F.col("id").alias("judge_id")).distinct().withColumn("judge_ok", F.lit(True))
-    pairs = evaluation.select("project_id", "judge_id").dropna().distinct().withColumn("dup", F.lit(True))
-    rows = (requests.where(F.col("kind") == "submit_evaluation")
-            .select("seq", "team_id", "judge_id", bad.alias("bad"), score.alias("score"))
-            .join(owner, "team_id", "left").join(judges, "judge_id", "left")
-            .join(pairs, ["project_id", "judge_id"], "left"))
-    return rows.select("seq", "project_id", "judge_id", "score", "bad", "stored_status",
-                       F.coalesce("judge_ok", F.lit(False)).alias("judge_ok"),
-                       F.coalesce("dup", F.lit(False)).alias("dup"))
+    stream_admission(stream_table(spark, folder, "change_request"), tables, f"{base}/outcomes", f"{base}/ck")
+    return latest_outcomes(spark, f"{base}/outcomes")
 
 
 def stream_evaluation_submissions(requests: DataFrame, project: DataFrame, judge: DataFrame,
                                   evaluation: DataFrame, target: str, checkpoint: str) -> None:
-    """Score submissions over the request stream; project stages are the state.
+    """Score submissions over the request stream.
 
-    Outcomes are appended at ``target``; accepted rows among them are the
-    scores to append and the Delivered-to-Evaluated changes to log.
+    Accepted outcomes are the scores to append and the Delivered-to-Evaluated
+    changes to log. A project has one team, so submissions group by team.
     """
-    rows = submission_requests(requests.dropDuplicates(["seq"]), project, judge, evaluation)
-    out = rows.groupBy("project_id").applyInPandasWithState(
-        _submit, _SUBMISSION_SCHEMA, "status string, last_seq long", "append",
-        GroupStateTimeout.NoTimeout)
-    run_available(out.writeStream.format("parquet").option("path", target)
-                  .option("checkpointLocation", checkpoint).outputMode("append"))
+    def rule(rows: DataFrame) -> DataFrame:
+        return submit_evaluations(rows, project, judge, evaluation).select(
+            "seq", "project_id", "judge_id", "score", "outcome")
+
+    judge_requests(requests, {"submit_evaluation": "team_id"}, rule, target, checkpoint)
 
 
 def run_stream_evaluation_submissions(spark: SparkSession, folder: str) -> DataFrame:
@@ -497,10 +352,7 @@ def run_stream_evaluation_submissions(spark: SparkSession, folder: str) -> DataF
     t = {n: read_table(spark, folder, n) for n in ("project", "judge", "evaluation")}
     stream_evaluation_submissions(stream_table(spark, folder, "change_request"), t["project"],
                                   t["judge"], t["evaluation"], f"{base}/outcomes", f"{base}/ck")
-    return spark.read.schema(_SUBMISSION_SCHEMA).parquet(f"{base}/outcomes")
-
-
-STAGE_LABELS = STAGES
+    return latest_outcomes(spark, f"{base}/outcomes")
 
 
 # DuckDB statements of the final results, for the tests: each stream must end

@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from hackledger.functions.arrays import decode_text_array
 from hackledger.plans import io_jobs as J
 from hackledger.schema import REPORT_TABLES, SPECS
 from hackledger.sources import csv as C
@@ -146,3 +147,12 @@ def test_decode_encode_on_tables(spark, request, which):
     b = {r.id: r.skills for r in back.collect()}
     assert a == b
     assert dec.count() == read_table(spark, folder, "participant").count()
+
+
+def test_long_array_elements_and_arrays_are_decoded(spark):
+    """Made-up literals: one element of 100,000 characters, 100,000 elements, and a backslash before a line break."""
+    texts = ['{"' + "a b" * 33_334 + '"}', "{" + ",".join(["x y"] * 100_000) + "}", '{"a\\\nb"}', "{" + "w" * 100_000 + "}"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    rows = {r["i"]: r["d"] for r in df.select("i", decode_text_array("t").alias("d")).collect()}
+    assert rows[0]["items"] == ["a b" * 33_334] and rows[1]["items"] == ["x y"] * 100_000
+    assert rows[2]["items"] == ["a\nb"] and rows[3]["items"] == ["w" * 100_000]
