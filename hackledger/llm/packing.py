@@ -48,6 +48,10 @@ class WordTokenizer:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer, self.dtype, self.known = Tokenizer.from_str(definition), dtype, {}
+        # Lower-case ASCII words can go straight to the model if the steps before it leave them as they are.
+        trial = ["a", "word", "counterexample"]
+        self.direct = all([t.id for t in self.tokenizer.model.tokenize(w)] == self.tokenizer.encode(w, add_special_tokens=False).ids
+                          for w in trial)
 
     @classmethod
     def get(cls, definition: str, dtype: str) -> WordTokenizer:
@@ -67,16 +71,23 @@ class WordTokenizer:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids, as little-endian numbers of the chosen type."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        parts = {w: self._split(w) for w in set().union(*split) if w not in self.known}
-        new = list({p for both in parts.values() for p in both if p not in self.known})
-        fresh = {p: np.array(e.ids, self.dtype).tobytes()
-                 for p, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))}
-        if len(self.known) + len(fresh) <= CACHED_WORDS:
-            self.known.update(fresh)
-        ids = ChainMap(fresh, self.known)
-        whole = {w: ids[core] + ids[mark] for w, (core, mark) in parts.items()}
-        known = self.known
-        return [b"".join([whole[w] if w in whole else known[w] for w in words]) for words in split]
+        known, fresh = self.known, {}
+        parts = {w: self._split(w) for words in split for w in words if w not in known}
+        new = {p for both in parts.values() for p in both if p not in known}
+        plain = {p for p in new if self.direct and p.isascii() and p.isalpha() and p.islower()}
+        for p in plain:
+            fresh[p] = np.array([t.id for t in self.tokenizer.model.tokenize(p)], self.dtype).tobytes()
+        rest = list(new - plain)
+        for p, e in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            fresh[p] = np.array(e.ids, self.dtype).tobytes()
+        ids = ChainMap(fresh, known)
+        for word, (core, mark) in parts.items():
+            if word not in fresh:
+                fresh[word] = ids[core] + ids[mark]
+        if len(known) + len(fresh) <= CACHED_WORDS:
+            known.update(fresh)
+            return [b"".join([known[w] for w in words]) for words in split]
+        return [b"".join([known[w] if w in known else fresh[w] for w in words]) for words in split]
 
 
 def default_tokenizer() -> str:
