@@ -48,10 +48,17 @@ class WordTokenizer:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer, self.dtype, self.known = Tokenizer.from_str(definition), dtype, {}
-        # Lower-case ASCII words can go straight to the model if the steps before it leave them as they are.
-        trial = ["a", "word", "counterexample"]
-        self.direct = all([t.id for t in self.tokenizer.model.tokenize(w)] == self.tokenizer.encode(w, add_special_tokens=False).ids
-                          for w in trial)
+        # Normal lower-case words can go straight to the model, written in its own characters, if that gives the same ids.
+        self.characters: dict[int, str] = {}
+        self.direct = all(self._plain_ids(w) == self.tokenizer.encode(w, add_special_tokens=False).ids
+                          for w in ("a", "word", "counterexample", "über", "été"))
+
+    def _plain_ids(self, word: str) -> list[int]:
+        """Ids of a word of lower-case letters in composed form."""
+        for c in word:
+            if ord(c) not in self.characters:
+                self.characters[ord(c)] = "".join(p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(c))
+        return [t.id for t in self.tokenizer.model.tokenize(word.translate(self.characters))]
 
     @classmethod
     def get(cls, definition: str, dtype: str) -> WordTokenizer:
@@ -72,22 +79,23 @@ class WordTokenizer:
         """Each text's ids, as little-endian numbers of the chosen type."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
         known, fresh = self.known, {}
-        parts = {w: self._split(w) for words in split for w in words if w not in known}
+        found = [list(map(known.get, words)) for words in split]
+        parts = {w: self._split(w) for words, ids in zip(split, found) for w, i in zip(words, ids) if i is None}
         new = {p for both in parts.values() for p in both if p not in known}
-        plain = {p for p in new if self.direct and p.isascii() and p.isalpha() and p.islower()}
+        # Up to U+017F, letters that are their own lower case are left alone by the tokenizer's normalisation.
+        plain = {p for p in new if self.direct and p.isalpha() and max(p) < "\u0180" and p == p.lower()}
         for p in plain:
-            fresh[p] = np.array([t.id for t in self.tokenizer.model.tokenize(p)], self.dtype).tobytes()
+            fresh[p] = np.array(self._plain_ids(p), self.dtype).tobytes()
         rest = list(new - plain)
         for p, e in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             fresh[p] = np.array(e.ids, self.dtype).tobytes()
-        ids = ChainMap(fresh, known)
+        either = ChainMap(fresh, known)
         for word, (core, mark) in parts.items():
             if word not in fresh:
-                fresh[word] = ids[core] + ids[mark]
+                fresh[word] = either[core] + either[mark]
         if len(known) + len(fresh) <= CACHED_WORDS:
             known.update(fresh)
-            return [b"".join([known[w] for w in words]) for words in split]
-        return [b"".join([known[w] if w in known else fresh[w] for w in words]) for words in split]
+        return [b"".join([fresh[w] if i is None else i for w, i in zip(words, ids)]) for words, ids in zip(split, found)]
 
 
 def default_tokenizer() -> str:
