@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Iterative jobs cut their lineage there with ``DataFrame.checkpoint()``;
+    Iterative jobs cut their lineage there by writing each step as a table;
     it must be visible to every executor (HDFS, object store or a shared
     mount), never a machine-local folder. Only a local-mode session, where
     the driver is the only executor, gets a folder of its own when none is
