@@ -881,3 +881,31 @@ SELECT DISTINCT tp.team_id, tp.participant_id, t.hackathon_id AS team_hackathon_
 FROM team_participant tp JOIN team t ON t.id = tp.team_id JOIN participant p ON p.id = tp.participant_id
 WHERE t.hackathon_id <> p.hackathon_id
 """
+
+
+def track_event_mismatch(team: DataFrame, track: DataFrame, hackathon: DataFrame) -> DataFrame:
+    """Teams whose track is unknown, belongs to no known event, or belongs to another event than the team's."""
+    tracks = track.select(F.col("id").alias("track_id"), F.col("hackathon_id").alias("track_hackathon_id"),
+                          F.lit(True).alias("_track")).dropDuplicates(["track_id"])
+    events = hackathon.select(F.col("id").alias("track_hackathon_id"), F.lit(True).alias("_event")).distinct()
+    problem = (F.when(F.col("_track").isNull(), "unknown_track").when(F.col("_event").isNull(), "no_event")
+               .when(F.col("track_hackathon_id") != F.col("hackathon_id"), "other_event"))
+    return (team.select(F.col("id").alias("team_id"), "hackathon_id", "track_id")
+            .join(tracks, "track_id", "left").join(events, "track_hackathon_id", "left")
+            .select("team_id", "hackathon_id", "track_id", "track_hackathon_id", problem.alias("problem"))
+            .where("problem IS NOT NULL"))
+
+
+def run_track_event_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return track_event_mismatch(*_tables(spark, folder, "team", "track", "hackathon"))
+
+
+TRACK_EVENT_MISMATCH_SQL = """
+SELECT * FROM (
+  SELECT t.id AS team_id, t.hackathon_id, t.track_id, k.hackathon_id AS track_hackathon_id,
+         CASE WHEN k.id IS NULL THEN 'unknown_track'
+              WHEN k.hackathon_id IS NULL OR k.hackathon_id NOT IN (SELECT id FROM hackathon WHERE id IS NOT NULL) THEN 'no_event'
+              WHEN k.hackathon_id <> t.hackathon_id THEN 'other_event' END AS problem
+  FROM team t LEFT JOIN track k ON k.id = t.track_id)
+WHERE problem IS NOT NULL
+"""

@@ -55,6 +55,7 @@ ANALYTICS = [
     (A.run_judge_agreement, A.JUDGE_AGREEMENT_SQL),
     (A.run_stage_dwell_times, A.STAGE_DWELL_TIMES_SQL),
     (A.run_membership_event_mismatch, A.MEMBERSHIP_EVENT_MISMATCH_SQL),
+    (A.run_track_event_mismatch, A.TRACK_EVENT_MISMATCH_SQL),
 ]
 
 
