@@ -8,7 +8,7 @@ filter on column tuples and an append that fills omitted columns.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,6 +74,9 @@ def lookup_flag(rows: DataFrame, dim: DataFrame, row_key: str, dim_key: str, fla
     return rows.join(keys, row_key, "left").withColumn(flag, F.coalesce(flag, F.lit(False)))
 
 
-def append_rows(table: DataFrame, rows: DataFrame) -> DataFrame:
-    """``table`` plus ``rows``; columns missing from ``rows`` are NULL."""
+def append_rows(table: DataFrame, rows: DataFrame, defaults: Mapping[str, object] | None = None) -> DataFrame:
+    """``table`` plus ``rows``; columns missing from ``rows`` get their default, else NULL."""
+    for name, value in (defaults or {}).items():
+        if name in table.columns and name not in rows.columns:
+            rows = rows.withColumn(name, F.lit(value).cast(table.schema[name].dataType))
     return table.unionByName(rows, allowMissingColumns=True).select(*table.columns)

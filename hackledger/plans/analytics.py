@@ -36,6 +36,8 @@ from hackledger.operators.ridge import fit_additive
 from hackledger.operators.running import previous_row
 from hackledger.plans import sqlfrag as q
 from hackledger.schema import FINISHED_STAGES, STAGES
+from hackledger.session import work_dir
+from hackledger.sources.parquet import write_table
 from hackledger.sources.tables import read_table
 
 DEFAULT_AS_OF = "2026-07-01 00:00:00"
@@ -137,8 +139,12 @@ def rebuild_project_snapshot(history: DataFrame) -> DataFrame:
                     "first_changed_at", "last_changed_at", "changes")
 
 
-def run_rebuild_project_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return rebuild_project_snapshot(read_table(spark, folder, "project_status_history"))
+def run_rebuild_project_snapshot(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the rebuilt snapshot as a new table in ``target``; returns it read back."""
+    target = target or work_dir(spark, "rebuilt-snapshot")
+    write_table(rebuild_project_snapshot(read_table(spark, folder, "project_status_history")), target,
+                "project_snapshot")
+    return read_table(spark, target, "project_snapshot")
 
 
 REBUILD_PROJECT_SNAPSHOT_SQL = """
@@ -179,8 +185,12 @@ def dedupe_status_history(history: DataFrame) -> DataFrame:
     return history.dropDuplicates(["id"])
 
 
-def run_dedupe_status_history(spark: SparkSession, folder: str) -> DataFrame:
-    return dedupe_status_history(read_table(spark, folder, "project_status_history"))
+def run_dedupe_status_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the history without repeated rows as a new table in ``target``; returns it read back."""
+    target = target or work_dir(spark, "distinct-history")
+    write_table(dedupe_status_history(read_table(spark, folder, "project_status_history")), target,
+                "project_status_history")
+    return read_table(spark, target, "project_status_history")
 
 
 DEDUPE_STATUS_HISTORY_SQL = "SELECT DISTINCT * FROM project_status_history"

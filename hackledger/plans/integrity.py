@@ -7,6 +7,10 @@ one pass over a table: a filter, an aggregation or a join, driven by the
 * a *report* that counts or lists violations (one small row per rule);
 * a *quarantine* that splits a table into accepted rows and rejected rows
   carrying the rule name as ``reason``, for the load job.
+
+The ``run_*`` jobs of the rules return the report and write the offending rows
+to ``<target>/quarantine.parquet`` (a fresh folder by default): table_name,
+reason, the row as JSON and how many copies of it there are.
 """
 
 from __future__ import annotations
@@ -20,6 +24,8 @@ from hackledger.functions.core import is_stage, utc_timestamp
 from hackledger.operators.running import global_row_number
 from hackledger.plans import sqlfrag as q
 from hackledger.schema import MAX_SCORE, SPECS, TABLE_NAMES, TableSpec
+from hackledger.session import materialize, work_dir
+from hackledger.sources.parquet import write_table
 from hackledger.sources.tables import read_table
 
 Tables = Mapping[str, DataFrame]
@@ -43,6 +49,27 @@ def row_key(spec: TableSpec) -> Column:
     return F.concat_ws(",", *[F.col(c).cast("string") for c in spec.primary_key])
 
 
+def write_quarantine(rejected: Sequence[tuple[str, DataFrame]], target: str) -> None:
+    """Write rejected rows, given as (table name, rows with ``reason``), as one dataset in ``target``.
+
+    A ``copies`` column says how many equal rows one row stands for (absent: one).
+    """
+    parts = []
+    for name, df in rejected:
+        columns = [c for c in df.columns if c not in ("reason", "copies")]
+        parts.append(df.select(
+            F.lit(name).alias("table_name"), "reason",
+            F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}).alias("row"),
+            (F.col("copies") if "copies" in df.columns else F.lit(1)).cast("long").alias("copies")))
+    write_table(_union_all(parts), target, "quarantine")
+
+
+def failing_rows(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> DataFrame:
+    """Rows for which any rule's condition is true; ``reason`` lists the names of those rules."""
+    reason = F.concat_ws(",", *[F.when(failed, F.lit(name)) for name, failed in rules])
+    return df.withColumn("reason", reason).where(F.col("reason") != "")
+
+
 # ---------------------------------------------------------------------------
 # Required columns
 # ---------------------------------------------------------------------------
@@ -72,8 +99,12 @@ def not_null_violations(df: DataFrame, spec: TableSpec) -> tuple[DataFrame, Data
             tagged.where(F.col("reason").isNotNull()))
 
 
-def run_check_not_null(spark: SparkSession, folder: str) -> DataFrame:
-    return check_not_null(read_record_tables(spark, folder))
+def run_check_not_null(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Count NULLs in required columns; rows holding one are quarantined with the column names."""
+    tables = read_record_tables(spark, folder)
+    write_quarantine([(n, failing_rows(df, [(c, F.col(c).isNull()) for c in SPECS[n].required]))
+                      for n, df in tables.items()], target or work_dir(spark, "not-null"))
+    return check_not_null(tables)
 
 
 def _not_null_sql() -> str:
@@ -109,8 +140,13 @@ def check_predicates(tables: Tables) -> DataFrame:
     return _union_all(parts).distinct()
 
 
-def run_check_predicates(spark: SparkSession, folder: str) -> DataFrame:
-    return check_predicates(read_record_tables(spark, folder, ("hackathon", "mentor", "evaluation")))
+def run_check_predicates(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """List failed row checks; the failing rows are quarantined with the check names."""
+    tables = read_record_tables(spark, folder, ("hackathon", "mentor", "evaluation"))
+    write_quarantine([(n, failing_rows(df, [(c.name, ~F.coalesce(F.expr(c.sql), F.lit(True)))
+                                            for c in SPECS[n].checks]))
+                      for n, df in tables.items()], target or work_dir(spark, "row-checks"))
+    return check_predicates(tables)
 
 
 CHECK_PREDICATES_SQL = """
@@ -129,20 +165,21 @@ _CONFORM_TABLES = ("hackathon", "track", "participant", "team", "team_participan
                    "project", "project_status_history", "judge", "evaluation")
 
 
+def type_rules(spec: TableSpec) -> list[tuple[str, str, Column]]:
+    """(column, reason, condition that a value does not fit its declared type) for one table."""
+    rules = [(c, "too_long", F.length(c) > limit) for c, limit in spec.max_length.items()]
+    if spec.name == "evaluation":
+        rules.append(("score", "overflow",
+                      F.abs(F.col("score")) > F.lit(MAX_SCORE).cast("decimal(4,2)")))
+    return rules + [(c, "bad_label", F.col(c).isNotNull() & ~is_stage(c)) for c in spec.stage_columns]
+
+
 def type_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Values that do not fit the declared types: one row per (row, column) with a reason."""
-    checks: list[tuple[str, Column, str]] = []
-    for c, limit in spec.max_length.items():
-        checks.append((c, F.length(c) > limit, "too_long"))
-    if spec.name == "evaluation":
-        checks.append(("score", F.abs(F.col("score")) > F.lit(MAX_SCORE).cast("decimal(4,2)"),
-                       "overflow"))
-    for c in spec.stage_columns:
-        checks.append((c, F.col(c).isNotNull() & ~is_stage(c), "bad_label"))
-    items = F.array(*[F.when(cond, F.struct(F.lit(c).alias("column_name"), F.lit(r).alias("reason")))
-                      for c, cond, r in checks])
+    items = F.array_compact(F.array(*[
+        F.when(failed, F.struct(F.lit(c).alias("column_name"), F.lit(reason).alias("reason")))
+        for c, reason, failed in type_rules(spec)]))
     return (df.select(row_key(spec).alias("row_key"), F.explode(items).alias("_v"))
-            .where(F.col("_v").isNotNull())
             .select("row_key", "_v.column_name", "_v.reason"))
 
 
@@ -153,8 +190,14 @@ def conform_types(tables: Tables) -> DataFrame:
     return _union_all(parts).distinct()
 
 
-def run_conform_types(spark: SparkSession, folder: str) -> DataFrame:
-    return conform_types(read_record_tables(spark, folder, _CONFORM_TABLES))
+def run_conform_types(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """List values that do not fit their types; their rows are quarantined as ``reason:column``."""
+    tables = read_record_tables(spark, folder, _CONFORM_TABLES)
+    write_quarantine([(n, failing_rows(df, [(f"{reason}:{c}", failed)
+                                            for c, reason, failed in type_rules(SPECS[n])]))
+                      for n, df in tables.items() if type_rules(SPECS[n])],
+                     target or work_dir(spark, "types"))
+    return conform_types(tables)
 
 
 def _conform_sql() -> str:
@@ -204,8 +247,54 @@ def check_unique(tables: Tables) -> DataFrame:
                                     F.col("duplicate_rows").cast("long"))
 
 
-def run_check_unique(spark: SparkSession, folder: str) -> DataFrame:
-    return check_unique(read_record_tables(spark, folder))
+def mark_repeats(df: DataFrame, keys: Sequence[Sequence[str]], order: Sequence[str]) -> DataFrame:
+    """Distinct rows with ``reason`` (keys of which the row is not the first arrival) and ``copies``.
+
+    Rows arrive by ``order``, ties by their other columns. Keys with a NULL never
+    collide. Equal rows are counted, and only the keys that repeat are joined
+    back, so a value with very many rows is never gathered in one task.
+    """
+    columns = df.columns
+    rows = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    place = F.struct(*order, *[c for c in columns if c not in order])
+    out = rows.withColumn("_place", place)
+    later = []
+    for i, key in enumerate(keys):
+        firsts = (rows.dropna(subset=list(key))
+                  .groupBy(*[F.col(c).alias(f"_{i}_{c}") for c in key])
+                  .agg(F.min(place).alias(f"_first{i}"), F.count(F.lit(1)).alias("_rows"))
+                  .where("_rows > 1").drop("_rows"))
+        same = [F.col(c) == F.col(f"_{i}_{c}") for c in key]
+        out = out.join(firsts, same, "left").drop(*[f"_{i}_{c}" for c in key])
+        later.append(F.when(F.col(f"_first{i}").isNotNull() & ~F.col("_place").eqNullSafe(F.col(f"_first{i}")),
+                            F.lit("(" + ",".join(key) + ")")))
+    return out.select(*columns, "copies", F.concat_ws(",", *later).alias("reason"))
+
+
+def run_check_unique(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Count repeated keys; write each table with only first arrivals, and quarantine the other rows.
+
+    A row stays if it is the first arrival of all its keys, by primary key. Of
+    equal rows one stays and the others are quarantined under the primary key.
+    """
+    target = target or work_dir(spark, "unique")
+    tables = read_record_tables(spark, folder)
+    rejected = []
+    for name, df in tables.items():
+        spec = SPECS[name]
+        marked = materialize(mark_repeats(df, spec.keys, spec.primary_key), f"repeats-{name}")
+        first = F.col("reason") == ""
+        keyed = F.lit(True)
+        for c in spec.primary_key:
+            keyed = keyed & F.col(c).isNotNull()
+        stay = F.when(first & ~keyed, F.col("copies")).otherwise(F.lit(1))
+        write_table(marked.where(first).withColumn("_copy", F.explode(F.sequence(F.lit(1), stay.cast("int"))))
+                    .select(*df.columns), target, name)
+        again = marked.where(~first | (keyed & (F.col("copies") > 1)))
+        rejected.append((name, again.withColumn("copies", F.col("copies") - first.cast("int")).withColumn(
+            "reason", F.when(first, F.lit("(" + ",".join(spec.primary_key) + ")")).otherwise(F.col("reason")))))
+    write_quarantine(rejected, target)
+    return check_unique(tables)
 
 
 def _unique_sql() -> str:
@@ -250,7 +339,7 @@ REFERENCES = tuple((child.name, fk) for child in SPECS.values() if child.name in
 
 def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str = "id") -> DataFrame:
     """Child rows whose non-NULL reference matches no parent row (an anti join)."""
-    keys = parent.select(F.col(parent_column).alias("_ref")).distinct()
+    keys = parent.select(F.col(parent_column).alias("_ref"))
     return (child.where(F.col(column).isNotNull())
             .join(keys, F.col(column) == F.col("_ref"), "left_anti"))
 
@@ -267,8 +356,13 @@ def check_foreign_keys(tables: Tables) -> DataFrame:
     return _union_all(parts)
 
 
-def run_check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return check_foreign_keys(read_record_tables(spark, folder))
+def run_check_foreign_keys(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Count orphans; each is quarantined once for every reference that matches no parent."""
+    tables = read_record_tables(spark, folder)
+    write_quarantine([(child, orphans(tables[child], fk.column, tables[fk.parent], fk.parent_column)
+                       .withColumn("reason", F.lit(fk.column))) for child, fk in REFERENCES],
+                     target or work_dir(spark, "references"))
+    return check_foreign_keys(tables)
 
 
 CHECK_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(
@@ -373,11 +467,15 @@ def delete_cascade(team: DataFrame, team_participant: DataFrame, team_mentor: Da
 DEFAULT_DELETE_TEAMS = (1, 2, 3, 7, 11, 12, 13, 40, 41, 999_999_999)
 
 
-def run_delete_cascade(spark: SparkSession, folder: str,
-                       team_ids: Sequence[int] = DEFAULT_DELETE_TEAMS) -> DataFrame:
+def run_delete_cascade(spark: SparkSession, folder: str, team_ids: Sequence[int] = DEFAULT_DELETE_TEAMS,
+                       target: str | None = None) -> DataFrame:
+    """Delete teams and write the three tables without the deleted rows to ``target``."""
     t = read_record_tables(spark, folder, ("team", "team_participant", "team_mentor", "project"))
-    return delete_cascade(t["team"], t["team_participant"], t["team_mentor"], t["project"],
-                          team_ids)["outcome"]
+    out = delete_cascade(t["team"], t["team_participant"], t["team_mentor"], t["project"], team_ids)
+    target = target or work_dir(spark, "deleted-teams")
+    for name in ("team", "team_participant", "team_mentor"):
+        write_table(out[name], target, name)
+    return out["outcome"]
 
 
 DELETE_CASCADE_SQL = f"""

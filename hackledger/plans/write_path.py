@@ -19,6 +19,13 @@ of every request equals that of applying them one by one:
 Running counts and previous-row lookups are the bucketed operators of
 ``operators.running``, so a hot team, mentor or project is spread over many
 tasks.
+
+Each ``run_*`` job judges its requests once, writes what follows from the
+outcomes to the folder ``target`` (a fresh one by default) and returns the
+outcomes. New rows of a table are appended to ``<target>/<table>.parquet``; the
+project table, whose rows change, is written there as a new table, so a batch
+that changes projects needs a ``target`` without one. Rejected requests go to
+``rejected_*`` tables beside them.
 """
 
 from __future__ import annotations
@@ -29,10 +36,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hackledger.functions.core import is_stage, utc_timestamp
-from hackledger.operators.relational import append_rows, is_distinct_from, lookup_flag
+from hackledger.operators.relational import is_distinct_from, lookup_flag
 from hackledger.operators.running import prefix_aggregates, previous_row
 from hackledger.plans.integrity import assign_ids
 from hackledger.schema import MAX_SCORE
+from hackledger.session import materialize, work_dir
+from hackledger.sources.parquet import append_table, write_table
 from hackledger.sources.tables import read_table
 
 # Span of arrival numbers per bucket in the running operators.
@@ -105,22 +114,16 @@ def admit_team_members(change_request: DataFrame, team_participant: DataFrame, t
                           ok).drop("_t", "_p")
 
 
-def apply_memberships(change_request, team_participant, team, hackathon, participant) -> dict:
-    """Admission outcomes, the membership table with admitted rows appended, and the rejections."""
-    out = admit_team_members(change_request, team_participant, team, hackathon, participant)
-    admitted = out.where(F.col("outcome") == "admitted").select("team_id", "participant_id", "role")
-    return {
-        "outcome": out.select("seq", "team_id", "participant_id", "outcome"),
-        "team_participant": append_rows(team_participant.select("team_id", "participant_id", "role"),
-                                        admitted),
-        "rejected": out.where(F.col("outcome") != "admitted"),
-    }
-
-
-def run_admit_team_members(spark: SparkSession, folder: str) -> DataFrame:
+def run_admit_team_members(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Judge join requests, append the admitted ones to ``team_participant`` and write the rejected ones."""
     t = [read_table(spark, folder, n) for n in
          ("change_request", "team_participant", "team", "hackathon", "participant")]
-    return admit_team_members(*t).select("seq", "team_id", "participant_id", "outcome")
+    out = materialize(admit_team_members(*t), "join-requests")
+    target = target or work_dir(spark, "memberships")
+    append_table(out.where("outcome <> 'admitted'"), target, "rejected_members")
+    append_table(out.where("outcome = 'admitted'").select("team_id", "participant_id", "role"),
+                 target, "team_participant")
+    return out.select("seq", "team_id", "participant_id", "outcome")
 
 
 def admit_mentor_assignments(change_request: DataFrame, team_mentor: DataFrame, mentor: DataFrame,
@@ -134,19 +137,14 @@ def admit_mentor_assignments(change_request: DataFrame, team_mentor: DataFrame,
                           ok).drop("_t", "_m")
 
 
-def apply_mentor_assignments(change_request, team_mentor, mentor, team) -> dict:
-    out = admit_mentor_assignments(change_request, team_mentor, mentor, team)
-    admitted = out.where(F.col("outcome") == "admitted").select("team_id", "mentor_id")
-    return {
-        "outcome": out.select("seq", "team_id", "mentor_id", "outcome"),
-        "team_mentor": append_rows(team_mentor.select("team_id", "mentor_id"), admitted),
-        "rejected": out.where(F.col("outcome") != "admitted"),
-    }
-
-
-def run_admit_mentor_assignments(spark: SparkSession, folder: str) -> DataFrame:
+def run_admit_mentor_assignments(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Judge assignment requests, append the admitted ones to ``team_mentor`` and write the rejected ones."""
     t = [read_table(spark, folder, n) for n in ("change_request", "team_mentor", "mentor", "team")]
-    return admit_mentor_assignments(*t).select("seq", "team_id", "mentor_id", "outcome")
+    out = materialize(admit_mentor_assignments(*t), "mentor-requests")
+    target = target or work_dir(spark, "mentor-assignments")
+    append_table(out.where("outcome <> 'admitted'"), target, "rejected_mentors")
+    append_table(out.where("outcome = 'admitted'").select("team_id", "mentor_id"), target, "team_mentor")
+    return out.select("seq", "team_id", "mentor_id", "outcome")
 
 
 # ---------------------------------------------------------------------------
@@ -180,30 +178,53 @@ def apply_status_updates(change_request: DataFrame, project: DataFrame) -> DataF
     return applied.unionByName(rest).drop("_stored", "_known")
 
 
-def status_update_tables(change_request: DataFrame, project: DataFrame,
+def _history_rows(logged: DataFrame, status: Column, history: DataFrame) -> DataFrame:
+    """Log rows of applied requests, numbered on from the largest stored id in arrival order."""
+    rows = logged.select("seq", "project_id", status.alias("status"),
+                         F.col("requested_at").alias("changed_at"), "changed_by")
+    return assign_ids(rows, "seq", history).select(
+        "id", "project_id", "status", "changed_at", "changed_by", F.lit(None).cast("string").alias("notes"))
+
+
+def _with_stages(project: DataFrame, last: DataFrame) -> DataFrame:
+    """``project`` with the stages and times of ``last`` (project_id, status, requested_at).
+
+    Projects not in ``last`` keep their stage and, where the table has one, their update time.
+    """
+    last = last.select(F.col("project_id").alias("_project"), F.col("status").alias("_status"),
+                       F.col("requested_at").alias("_at"))
+    before = F.col("updated_at") if "updated_at" in project.columns else F.lit(None).cast("timestamp")
+    return (project.join(last, F.col("id") == F.col("_project"), "left")
+            .withColumn("current_status", F.when(F.col("_project").isNull(), F.col("current_status"))
+                        .otherwise(F.col("_status")))
+            .withColumn("updated_at", F.when(F.col("_project").isNull(), before).otherwise(F.col("_at")))
+            .drop("_project", "_status", "_at"))
+
+
+def status_update_tables(outcomes: DataFrame, project: DataFrame,
                          history: DataFrame) -> dict[str, DataFrame]:
-    """Outcomes, new history rows (ids above the stored maximum), and the new project snapshot."""
-    out = apply_status_updates(change_request, project)
-    logged = out.where("logged").select("seq", "project_id", "status",
-                                        F.col("requested_at").alias("changed_at"), "changed_by")
-    new_history = assign_ids(logged, "seq", history).select(
-        "id", "project_id", "status", "changed_at", "changed_by",
-        F.lit(None).cast("string").alias("notes"))
-    last = (out.where(F.col("outcome") == "applied").groupBy("project_id")
-            .agg(F.max_by(F.struct("status", "requested_at"), "seq").alias("_l")))
-    snapshot = (project.join(last, project["id"] == last["project_id"], "left")
-                .withColumn("current_status", F.coalesce(F.col("_l.status"), F.col("current_status")))
-                .withColumn("updated_at", F.col("_l.requested_at"))
-                .drop("_l", last["project_id"]))
-    return {"outcome": out.select("seq", "project_id", "status", "outcome", "logged"),
-            "history_appended": new_history, "project": snapshot,
-            "rejected": out.where(F.col("outcome") == "rejected")}
-
-
-def run_apply_status_updates(spark: SparkSession, folder: str) -> DataFrame:
-    return apply_status_updates(read_table(spark, folder, "change_request"),
-                                read_table(spark, folder, "project")).select(
-        "seq", "project_id", "status", "outcome", "logged")
+    """New history rows (ids above the stored maximum) and the new project table.
+
+    ``outcomes`` is what ``apply_status_updates`` returned.
+    """
+    last = (outcomes.where(F.col("outcome") == "applied").groupBy("project_id")
+            .agg(F.max_by(F.struct("status", "requested_at"), "seq").alias("_l"))
+            .select("project_id", "_l.*"))
+    return {"project_status_history": _history_rows(outcomes.where("logged"), F.col("status"), history),
+            "project": _with_stages(project, last)}
+
+
+def run_apply_status_updates(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Apply stage changes; write the new project table, the log rows and the rejected requests."""
+    project = read_table(spark, folder, "project")
+    out = materialize(apply_status_updates(read_table(spark, folder, "change_request"), project),
+                      "status-requests")
+    tables = status_update_tables(out, project, read_table(spark, folder, "project_status_history"))
+    target = target or work_dir(spark, "status-updates")
+    write_table(tables["project"], target, "project")
+    append_table(out.where("outcome = 'rejected'"), target, "rejected_updates")
+    append_table(tables["project_status_history"], target, "project_status_history")
+    return out.select("seq", "project_id", "status", "outcome", "logged")
 
 
 def insert_projects(project: DataFrame, history: DataFrame, now: str, actor: str) -> DataFrame:
@@ -225,9 +246,14 @@ DEFAULT_ACTOR = "loader"
 
 
 def run_insert_projects(spark: SparkSession, folder: str, now: str = DEFAULT_NOW,
-                        actor: str = DEFAULT_ACTOR) -> DataFrame:
-    return insert_projects(read_table(spark, folder, "project"),
-                           read_table(spark, folder, "project_status_history"), now, actor)
+                        actor: str = DEFAULT_ACTOR, target: str | None = None) -> DataFrame:
+    """Append the initial stages of all projects to the status history; returns the new rows."""
+    rows = materialize(insert_projects(read_table(spark, folder, "project"),
+                                       read_table(spark, folder, "project_status_history"), now, actor),
+                       "initial-stages")
+    append_table(rows.withColumn("notes", F.lit(None).cast("string")),
+                 target or work_dir(spark, "inserted-projects"), "project_status_history")
+    return rows
 
 
 INSERT_PROJECTS_SQL = f"""
@@ -302,31 +328,34 @@ def submit_evaluations(change_request: DataFrame, project: DataFrame, judge: Dat
                                                  "_accepted_seq")
 
 
-def evaluation_tables(change_request, project, judge, evaluation, history) -> dict[str, DataFrame]:
-    """Outcomes, accepted scores with new ids, Evaluated projects and their history rows."""
-    out = submit_evaluations(change_request, project, judge, evaluation)
-    acc = out.where(F.col("outcome") == "accepted")
-    new_eval = assign_ids(acc.select("seq", "project_id", "judge_id", "score", "feedback"),
-                          "seq", evaluation).select("id", "project_id", "judge_id",
-                                                    F.col("score").cast("decimal(5,2)"), "feedback")
-    logged = acc.select("seq", "project_id", F.lit("Evaluated").alias("status"),
-                        F.col("requested_at").alias("changed_at"), "changed_by")
-    new_history = assign_ids(logged, "seq", history).select(
-        "id", "project_id", "status", "changed_at", "changed_by",
-        F.lit(None).cast("string").alias("notes"))
-    done = acc.select(F.col("project_id").alias("_done"), F.col("requested_at").alias("_at"))
-    snapshot = (project.join(done, project["id"] == done["_done"], "left")
-                .withColumn("current_status", F.when(F.col("_done").isNotNull(), F.lit("Evaluated"))
-                            .otherwise(F.col("current_status")))
-                .withColumn("updated_at", F.col("_at")).drop("_done", "_at"))
-    return {"outcome": out.select("seq", "project_id", "judge_id", "score", "outcome"),
-            "evaluation_appended": new_eval, "history_appended": new_history,
-            "project": snapshot, "rejected": out.where(F.col("outcome") != "accepted")}
-
-
-def run_submit_evaluations(spark: SparkSession, folder: str) -> DataFrame:
-    t = [read_table(spark, folder, n) for n in ("change_request", "project", "judge", "evaluation")]
-    return submit_evaluations(*t).select("seq", "project_id", "judge_id", "score", "outcome")
+def evaluation_tables(outcomes: DataFrame, project: DataFrame, evaluation: DataFrame,
+                      history: DataFrame) -> dict[str, DataFrame]:
+    """Accepted scores with new ids, the log rows of their stage changes, and the new project table.
+
+    ``outcomes`` is what ``submit_evaluations`` returned.
+    """
+    accepted = outcomes.where(F.col("outcome") == "accepted")
+    scores = assign_ids(accepted.select("seq", "project_id", "judge_id", "score", "feedback"),
+                        "seq", evaluation)
+    done = accepted.select("project_id", F.lit("Evaluated").alias("status"), "requested_at")
+    return {"evaluation": scores.select("id", "project_id", "judge_id", "score", "feedback"),
+            "project_status_history": _history_rows(accepted, F.lit("Evaluated"), history),
+            "project": _with_stages(project, done)}
+
+
+def run_submit_evaluations(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Apply score submissions; write scores, log rows, the new project table and rejected requests."""
+    t = {n: read_table(spark, folder, n) for n in
+         ("change_request", "project", "judge", "evaluation", "project_status_history")}
+    out = materialize(submit_evaluations(t["change_request"], t["project"], t["judge"], t["evaluation"]),
+                      "score-requests")
+    tables = evaluation_tables(out, t["project"], t["evaluation"], t["project_status_history"])
+    target = target or work_dir(spark, "scores")
+    write_table(tables["project"], target, "project")
+    append_table(out.where("outcome <> 'accepted'"), target, "rejected_scores")
+    append_table(tables["project_status_history"], target, "project_status_history")
+    append_table(tables["evaluation"], target, "evaluation")
+    return out.select("seq", "project_id", "judge_id", "score", "outcome")
 
 
 # ---------------------------------------------------------------------------
@@ -354,14 +383,15 @@ def _code(outcome: Column) -> Column:
 
 
 def rejection_messages(members: DataFrame, mentors: DataFrame, scores: DataFrame) -> DataFrame:
-    """Error code and client message for every rejected request of the three rules.
+    """Every rejected request of the three rules with its error code and client message.
 
     Takes the detailed outputs of ``admit_team_members``,
-    ``admit_mentor_assignments`` and ``submit_evaluations``.
+    ``admit_mentor_assignments`` and ``submit_evaluations``. Ids that a kind
+    of request does not have are NULL.
     """
     o = F.col("outcome")
     m = members.where(o != "admitted").select(
-        "seq", "outcome",
+        "seq", "outcome", "team_id", "participant_id",
         F.when(o == "capacity", F.format_string(
             "Team %d has reached its maximum capacity of %d participants.", "team_id", "_limit"))
         .when(o == "duplicate", F.format_string(
@@ -371,7 +401,7 @@ def rejection_messages(members: DataFrame, mentors: DataFrame, scores: DataFrame
                                    F.coalesce(F.col("participant_id").cast("string"), F.lit("<NULL>"))))
         .alias("message"))
     t = mentors.where(o != "admitted").select(
-        "seq", "outcome",
+        "seq", "outcome", "team_id", "mentor_id",
         F.when(o == "capacity", F.format_string(
             "Mentor %d has reached their maximum capacity of %d teams.", "mentor_id", "_limit"))
         .when(o == "duplicate", F.format_string(
@@ -382,7 +412,7 @@ def rejection_messages(members: DataFrame, mentors: DataFrame, scores: DataFrame
         .alias("message"))
     status = F.coalesce(F.col("status_seen"), F.lit("<NULL>"))
     s = scores.where(o != "accepted").select(
-        "seq", "outcome",
+        "seq", "outcome", "team_id", "project_id", "judge_id", "score",
         F.when(o == "no_project", F.concat(F.lit("No project found for team_id = "),
                                            F.coalesce(F.col("team_id").cast("string"), F.lit("<NULL>"))))
         .when(o == "wrong_status", F.format_string(
@@ -394,18 +424,34 @@ def rejection_messages(members: DataFrame, mentors: DataFrame, scores: DataFrame
                                              F.coalesce(F.col("judge_id").cast("string"), F.lit("<NULL>"))))
         .otherwise(F.format_string("Judge %d has already scored project %d.", "judge_id", "project_id"))
         .alias("message"))
-    return m.unionByName(t).unionByName(s).select("seq", _code(o).alias("error_code"), "message")
+    both = m.unionByName(t, allowMissingColumns=True)
+    return both.unionByName(s, allowMissingColumns=True).withColumn("error_code", _code(o))
+
+
+class RequestRejected(ValueError):
+    """A request broke a rule in strict mode; holds its ``seq``, error ``code`` and message."""
+
+    def __init__(self, seq: int, code: str, message: str):
+        super().__init__(f"request {seq}: {code}: {message}")
+        self.seq, self.code = seq, code
 
 
-def run_rejection_messages(spark: SparkSession, folder: str) -> DataFrame:
+def run_rejection_messages(spark: SparkSession, folder: str, target: str | None = None,
+                           strict: bool = False) -> DataFrame:
+    """Write rejected requests with codes and messages; ``strict`` raises the first one by ``seq``."""
     r = {n: read_table(spark, folder, n) for n in
          ("change_request", "hackathon", "team", "participant", "team_participant", "mentor",
           "team_mentor", "project", "judge", "evaluation")}
-    return rejection_messages(
+    rejected = materialize(rejection_messages(
         admit_team_members(r["change_request"], r["team_participant"], r["team"], r["hackathon"],
                            r["participant"]),
         admit_mentor_assignments(r["change_request"], r["team_mentor"], r["mentor"], r["team"]),
-        submit_evaluations(r["change_request"], r["project"], r["judge"], r["evaluation"]))
+        submit_evaluations(r["change_request"], r["project"], r["judge"], r["evaluation"])), "rejections")
+    append_table(rejected, target or work_dir(spark, "rejected-requests"), "rejected_requests")
+    first = rejected.orderBy("seq").first() if strict else None
+    if first is not None:
+        raise RequestRejected(first["seq"], first["error_code"], first["message"])
+    return rejected.select("seq", "error_code", "message")
 
 
 _STATUS_UPDATES_CTE = """

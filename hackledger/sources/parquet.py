@@ -17,6 +17,16 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).option("compression", "zstd").parquet(path)
 
 
+def write_table(df: DataFrame, target: str, name: str) -> None:
+    """Write ``df`` as the new table ``name`` of ``target``; an existing one is an error, never replaced."""
+    write_parquet(df, table_path(target, name), "errorifexists")
+
+
+def append_table(rows: DataFrame, target: str, name: str) -> None:
+    """Add ``rows`` to the table ``name`` of ``target``, which is created when absent."""
+    write_parquet(rows, table_path(target, name), "append")
+
+
 def export_tables(spark: SparkSession, tables: Mapping[str, DataFrame], target: str) -> DataFrame:
     """Write every table to ``<target>/<name>.parquet`` and count the rows of each written dataset.
 

@@ -82,8 +82,8 @@ def test_status_funnel_equals_batch(spark, odd, streams):
     project = read_table(spark, odd, "project")
     streams("change_request", lambda s: S.stream_latest_stages(s, project, out_dir[0], out_dir[1]))
     got = S.funnel_from_latest(project, S.latest_version(spark, out_dir[0]))
-    snap = W.status_update_tables(read_table(spark, odd, "change_request"), project,
-                                  read_table(spark, odd, "project_status_history"))["project"]
+    outcomes = W.apply_status_updates(read_table(spark, odd, "change_request"), project)
+    snap = W.status_update_tables(outcomes, project, read_table(spark, odd, "project_status_history"))["project"]
     want = snap.groupBy("current_status").agg(F.count("*").alias("total"))
     assert _sorted(rows_of(got)) == _sorted(rows_of(want))
 
@@ -92,9 +92,9 @@ def test_project_snapshot_equals_batch(spark, odd, streams):
     project = read_table(spark, odd, "project")
     streams("change_request", lambda s: S.stream_project_snapshot(s, project, out_dir[0], out_dir[1]))
     got = S.latest_version(spark, out_dir[0])
-    out = W.status_update_tables(read_table(spark, odd, "change_request"), project,
-                                 read_table(spark, odd, "project_status_history"))
-    applied = (out["outcome"].where("outcome = 'applied'").groupBy("project_id")
+    outcomes = W.apply_status_updates(read_table(spark, odd, "change_request"), project)
+    out = W.status_update_tables(outcomes, project, read_table(spark, odd, "project_status_history"))
+    applied = (outcomes.where("outcome = 'applied'").groupBy("project_id")
                .agg(F.count("*").alias("updates")))
     want = (out["project"].join(applied, out["project"]["id"] == applied["project_id"], "left")
             .select("id", "team_id", "current_status", "updated_at",
