@@ -493,6 +493,84 @@ FROM o
 """
 
 
+def delete_records(tables: Tables, requests: DataFrame) -> dict[str, DataFrame]:
+    """Delete events, tracks and projects with their tracks or history, unless other rows refer to them.
+
+    ``requests`` has ``table_name`` and ``id``; each is judged alone. Returns
+    ``outcome`` (not_found, refused or deleted, and the dependent rows removed)
+    and the four tables after the deletion. A participant or team holds its
+    event, a team holds its track and that track's event, a score its project.
+    """
+    def named(df: DataFrame, table: str, column: str) -> DataFrame:
+        return df.select(F.lit(table).alias("table_name"), F.col(column).alias("id")).where("id IS NOT NULL")
+
+    team, track = tables["team"], tables["track"]
+    used_tracks = track.join(team.select(F.col("track_id").alias("_used")), F.col("id") == F.col("_used"), "left_semi")
+    key = ["table_name", "id"]
+    found = _union_all([named(tables[n], n, "id") for n in ("hackathon", "track", "project")]).distinct()
+    held = _union_all([named(tables["participant"], "hackathon", "hackathon_id"),
+                       named(team, "hackathon", "hackathon_id"), named(used_tracks, "hackathon", "hackathon_id"),
+                       named(team, "track", "track_id"), named(tables["evaluation"], "project", "project_id")]).distinct()
+    dependents = _union_all([named(track, "hackathon", "hackathon_id"),
+                             named(tables["project_status_history"], "project", "project_id")])
+    r = (requests.select(*key).distinct()
+         .join(found.withColumn("_found", F.lit(True)), key, "left")
+         .join(held.withColumn("_held", F.lit(True)), key, "left")
+         .join(dependents.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows")), key, "left"))
+    outcome = (F.when(F.col("_found").isNull(), "not_found").when(F.col("_held").isNotNull(), "refused")
+               .otherwise("deleted"))
+    removed = F.when(F.col("outcome") == "deleted", F.coalesce("_rows", F.lit(0))).otherwise(0).cast("long")
+    out = materialize(r.withColumn("outcome", outcome).select(*key, "outcome", removed.alias("dependents_removed")),
+                      "deletions")
+
+    def without(name: str, column: str, parent: str) -> DataFrame:
+        gone = out.where((F.col("outcome") == "deleted") & (F.col("table_name") == parent)).select(
+            F.col("id").alias("_gone"))
+        df = after.get(name, tables[name])
+        return df.join(gone, F.col(column) == F.col("_gone"), "left_anti")
+
+    after: dict[str, DataFrame] = {}
+    for name, column, parent in (("hackathon", "id", "hackathon"), ("track", "id", "track"),
+                                 ("track", "hackathon_id", "hackathon"), ("project", "id", "project"),
+                                 ("project_status_history", "project_id", "project")):
+        after[name] = without(name, column, parent)
+    return {"outcome": out} | after
+
+
+def run_delete_events_and_projects(spark: SparkSession, folder: str, requests: DataFrame | None = None,
+                                   target: str | None = None) -> DataFrame:
+    """Delete the requested records (all events, tracks and projects by default) and write the four tables."""
+    tables = read_record_tables(spark, folder, ("hackathon", "track", "project", "project_status_history",
+                                                "participant", "team", "evaluation"))
+    if requests is None:
+        requests = _union_all([tables[n].select(F.lit(n).alias("table_name"), "id")
+                               for n in ("hackathon", "track", "project")])
+    out = delete_records(tables, requests)
+    target = target or work_dir(spark, "deleted-records")
+    for name in ("hackathon", "track", "project", "project_status_history"):
+        write_table(out[name], target, name)
+    return out["outcome"]
+
+
+DELETE_EVENTS_AND_PROJECTS_SQL = """
+SELECT 'hackathon' AS table_name, h.id,
+       CASE WHEN held THEN 'refused' ELSE 'deleted' END AS outcome,
+       CASE WHEN held THEN 0 ELSE (SELECT COUNT(*) FROM track k WHERE k.hackathon_id = h.id) END AS dependents_removed
+FROM (SELECT DISTINCT id, EXISTS (SELECT 1 FROM participant p WHERE p.hackathon_id = x.id)
+        OR EXISTS (SELECT 1 FROM team t WHERE t.hackathon_id = x.id)
+        OR EXISTS (SELECT 1 FROM team t JOIN track k ON k.id = t.track_id WHERE k.hackathon_id = x.id) AS held
+      FROM hackathon x) h
+UNION ALL
+SELECT DISTINCT 'track', k.id,
+       CASE WHEN EXISTS (SELECT 1 FROM team t WHERE t.track_id = k.id) THEN 'refused' ELSE 'deleted' END, 0
+FROM track k
+UNION ALL
+SELECT 'project', p.id, CASE WHEN held THEN 'refused' ELSE 'deleted' END,
+       CASE WHEN held THEN 0 ELSE (SELECT COUNT(*) FROM project_status_history s WHERE s.project_id = p.id) END
+FROM (SELECT DISTINCT id, EXISTS (SELECT 1 FROM evaluation e WHERE e.project_id = x.id) AS held FROM project x) p
+"""
+
+
 def assign_ids(new_rows: DataFrame, order: str, existing: DataFrame, id_column: str = "id",
                bucket_width: int = 1 << 16) -> DataFrame:
     """Number ``new_rows`` upward from the largest stored id, in ``order`` (unique), gap-free.

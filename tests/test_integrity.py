@@ -17,6 +17,7 @@ CASES = [
     (I.run_apply_defaults, I.APPLY_DEFAULTS_SQL),
     (I.run_delete_cascade, I.DELETE_CASCADE_SQL),
     (I.run_assign_ids, I.ASSIGN_IDS_SQL),
+    (I.run_delete_events_and_projects, I.DELETE_EVENTS_AND_PROJECTS_SQL),
 ]
 
 
