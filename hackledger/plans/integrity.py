@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hackledger.functions.core import is_stage, utc_timestamp
@@ -90,15 +90,6 @@ def check_not_null(tables: Tables) -> DataFrame:
                                     F.col("null_rows").cast("long"))
 
 
-def not_null_violations(df: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
-    """Split into (accepted, rejected); ``reason`` names the first NULL required column."""
-    reason = F.coalesce(*[F.when(F.col(c).isNull(), F.lit(f"not_null:{c}"))
-                          for c in spec.required if c in df.columns], F.lit(None).cast("string"))
-    tagged = df.withColumn("reason", reason)
-    return (tagged.where(F.col("reason").isNull()).drop("reason"),
-            tagged.where(F.col("reason").isNotNull()))
-
-
 def run_check_not_null(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Count NULLs in required columns; rows holding one are quarantined with the column names."""
     tables = read_record_tables(spark, folder)
@@ -248,34 +239,56 @@ def check_unique(tables: Tables) -> DataFrame:
 
 
 def mark_repeats(df: DataFrame, keys: Sequence[Sequence[str]], order: Sequence[str]) -> DataFrame:
-    """Distinct rows with ``reason`` (keys of which the row is not the first arrival) and ``copies``.
+    """Distinct rows with their number of ``copies`` and a ``reason`` (NULL: first arrival of all keys).
 
     Rows arrive by ``order``, ties by their other columns. Keys with a NULL never
-    collide. Equal rows are counted, and only the keys that repeat are joined
-    back, so a value with very many rows is never gathered in one task.
+    collide. Rows that already have a ``reason`` keep it and don't take a key.
+    Equal rows are counted, and only the keys that repeat are joined back, so a
+    value with very many rows is never gathered in one task.
     """
-    columns = df.columns
-    rows = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    if "reason" not in df.columns:
+        df = df.withColumn("reason", F.lit(None).cast("string"))
+    columns = [c for c in df.columns if c != "reason"]
+    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
     place = F.struct(*order, *[c for c in columns if c not in order])
-    out = rows.withColumn("_place", place)
+    out = rows
     later = []
     for i, key in enumerate(keys):
-        firsts = (rows.dropna(subset=list(key))
+        firsts = (rows.where("reason IS NULL").dropna(subset=list(key))
                   .groupBy(*[F.col(c).alias(f"_{i}_{c}") for c in key])
                   .agg(F.min(place).alias(f"_first{i}"), F.count(F.lit(1)).alias("_rows"))
                   .where("_rows > 1").drop("_rows"))
         same = [F.col(c) == F.col(f"_{i}_{c}") for c in key]
         out = out.join(firsts, same, "left").drop(*[f"_{i}_{c}" for c in key])
-        later.append(F.when(F.col(f"_first{i}").isNotNull() & ~F.col("_place").eqNullSafe(F.col(f"_first{i}")),
-                            F.lit("(" + ",".join(key) + ")")))
-    return out.select(*columns, "copies", F.concat_ws(",", *later).alias("reason"))
+        later.append(F.when(F.col(f"_first{i}").isNotNull() & ~place.eqNullSafe(F.col(f"_first{i}")),
+                            F.lit("unique:" + ",".join(key))))
+    repeated = F.nullif(F.concat_ws(";", *later), F.lit(""))
+    return out.select(*columns, "copies", F.coalesce("reason", repeated).alias("reason"))
+
+
+def split_repeats(marked: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Accepted rows, and rejected ones with ``reason`` and ``copies``, of what ``mark_repeats`` returned.
+
+    Of equal rows one is accepted and the others are rejected for repeating
+    ``key``, unless the key has a NULL: then all of them are accepted.
+    """
+    columns = [c for c in marked.columns if c not in ("reason", "copies")]
+    complete = F.lit(True)
+    for c in key:
+        complete = complete & F.col(c).isNotNull()
+    first = F.col("reason").isNull()
+    kept = marked.where(first).select(*columns, F.explode(F.sequence(
+        F.lit(1), F.when(complete, 1).otherwise(F.col("copies").cast("int")))).alias("_copy")).drop("_copy")
+    rejected = (marked.where(~first | (complete & (F.col("copies") > 1)))
+                .withColumn("copies", F.col("copies") - first.cast("int"))
+                .withColumn("reason", F.coalesce("reason", F.lit("unique:" + ",".join(key)))))
+    return kept, rejected
 
 
 def run_check_unique(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Count repeated keys; write each table with only first arrivals, and quarantine the other rows.
 
-    A row stays if it is the first arrival of all its keys, by primary key. Of
-    equal rows one stays and the others are quarantined under the primary key.
+    A row stays if it is the first arrival, by primary key, of all its keys.
     """
     target = target or work_dir(spark, "unique")
     tables = read_record_tables(spark, folder)
@@ -283,16 +296,9 @@ def run_check_unique(spark: SparkSession, folder: str, target: str | None = None
     for name, df in tables.items():
         spec = SPECS[name]
         marked = materialize(mark_repeats(df, spec.keys, spec.primary_key), f"repeats-{name}")
-        first = F.col("reason") == ""
-        keyed = F.lit(True)
-        for c in spec.primary_key:
-            keyed = keyed & F.col(c).isNotNull()
-        stay = F.when(first & ~keyed, F.col("copies")).otherwise(F.lit(1))
-        write_table(marked.where(first).withColumn("_copy", F.explode(F.sequence(F.lit(1), stay.cast("int"))))
-                    .select(*df.columns), target, name)
-        again = marked.where(~first | (keyed & (F.col("copies") > 1)))
-        rejected.append((name, again.withColumn("copies", F.col("copies") - first.cast("int")).withColumn(
-            "reason", F.when(first, F.lit("(" + ",".join(spec.primary_key) + ")")).otherwise(F.col("reason")))))
+        kept, others = split_repeats(marked, spec.primary_key)
+        write_table(kept, target, name)
+        rejected.append((name, others))
     write_quarantine(rejected, target)
     return check_unique(tables)
 
@@ -313,20 +319,8 @@ CHECK_UNIQUE_SQL = _unique_sql()
 
 
 def unique_violations(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Keep the first arrival (by ``order``) of each complete key value; reject the others.
-
-    Rows with a NULL in the key are kept (NULLs never collide); they bypass
-    the window, so many NULL keys never gather in one task.
-    """
-    key = list(key)
-    complete = F.lit(True)
-    for c in key:
-        complete = complete & F.col(c).isNotNull()
-    rn = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    tagged = df.where(complete).withColumn("_rn", rn)
-    reason = F.lit("unique:" + ",".join(key))
-    kept = tagged.where(F.col("_rn") == 1).drop("_rn").unionByName(df.where(~complete))
-    return kept, tagged.where(F.col("_rn") > 1).drop("_rn").withColumn("reason", reason)
+    """Keep the first arrival (by ``order``) of each complete key value; reject the others."""
+    return split_repeats(mark_repeats(df, [key], order), key)
 
 
 # ---------------------------------------------------------------------------
@@ -372,12 +366,9 @@ CHECK_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(
     for c, fk in REFERENCES)
 
 
-def reference_violations(df: DataFrame, spec: TableSpec, parents: Tables) -> tuple[DataFrame, DataFrame]:
-    """Split into (accepted, rejected) by the table's references to the given parent tables.
-
-    A row is rejected for its first dangling reference; NULL references pass.
-    """
-    refs = []
+def tag_references(df: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
+    """``df`` with ``dangling``: the first reference that matches no parent row (NULL references pass)."""
+    refs = [F.lit(None).cast("string")]
     tagged = df
     for i, fk in enumerate(spec.foreign_keys):
         keys = (parents[fk.parent].select(F.col(fk.parent_column).alias(f"_ref{i}")).distinct()
@@ -385,8 +376,12 @@ def reference_violations(df: DataFrame, spec: TableSpec, parents: Tables) -> tup
         tagged = tagged.join(keys, F.col(fk.column) == F.col(f"_ref{i}"), "left").drop(f"_ref{i}")
         refs.append(F.when(F.col(fk.column).isNotNull() & F.col(f"_hit{i}").isNull(),
                            F.lit(f"reference:{fk.column}")))
-    reason = F.coalesce(*refs, F.lit(None).cast("string")) if refs else F.lit(None).cast("string")
-    tagged = tagged.withColumn("reason", reason).drop(*[f"_hit{i}" for i in range(len(refs))])
+    return tagged.select(*df.columns, F.coalesce(*refs).alias("dangling"))
+
+
+def reference_violations(df: DataFrame, spec: TableSpec, parents: Tables) -> tuple[DataFrame, DataFrame]:
+    """Split into (accepted, rejected) by the table's references to the given parent tables."""
+    tagged = tag_references(df, spec, parents).withColumnRenamed("dangling", "reason")
     return (tagged.where(F.col("reason").isNull()).drop("reason"),
             tagged.where(F.col("reason").isNotNull()))
 

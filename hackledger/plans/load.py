@@ -1,12 +1,13 @@
 """Loading the eleven record tables as one all-or-nothing version.
 
-Tables are loaded parents first. Each goes through the integrity rules in
-the order a database applies them to an inserted row -- declared types,
-defaults, required columns, row checks, keys, references to the rows already
-accepted into its parents -- and the two bridge tables through their quotas.
-Accepted rows are staged under ``<target>/versions/<version>/<table>.parquet``
-(which also cuts lineage between tables); rejected rows, with a reason, under
-``.../_rejected/<table>``. Only when no row of any table was rejected is the
+Tables come as Parquet or as CSV files with a header and are loaded parents
+first. Each row is tagged with the first rule it breaks -- declared types,
+length limits and labels, required columns, row checks, references to the rows
+already accepted into the parents, keys -- after omitted columns got their
+defaults; the two bridge tables then go through their quotas. Accepted rows are
+staged under ``<target>/versions/<version>/<table>.parquet`` (which also cuts
+lineage between tables); rejected rows of all tables, with a reason, in
+``quarantine.parquet`` beside them. Only when no row of any table was rejected is the
 version published, by appending it to ``<target>/_published`` last. Readers
 take the latest published version, so a failed load leaves what they see
 unchanged.
@@ -21,48 +22,57 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hackledger.functions.core import is_stage
 from hackledger.plans.integrity import (
     apply_defaults,
-    not_null_violations,
-    reference_violations,
-    unique_violations,
+    mark_repeats,
+    split_repeats,
+    tag_references,
+    type_rules,
+    write_quarantine,
 )
 from hackledger.plans.write_path import admit_in_order
 from hackledger.schema import TABLES, TableSpec
-from hackledger.session import work_dir
+from hackledger.session import materialize, work_dir
+from hackledger.sources.csv import read_csv_text
+from hackledger.sources.parquet import csv_path, dataset_exists, write_table
 from hackledger.sources.tables import read_table, table_path
 
 
-def _reject_types(df: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
-    """Split off rows with a value that does not fit its declared type (first such column)."""
-    reasons = []
-    for c, limit in spec.max_length.items():
-        if c in df.columns:
-            reasons.append(F.when(F.length(c) > limit, F.lit(f"too_long:{c}")))
-    if spec.name == "evaluation":
-        reasons.append(F.when(F.abs(F.col("score")) > F.lit(99.99), F.lit("overflow:score")))
-    for c in spec.stage_columns:
-        if c in df.columns:
-            reasons.append(F.when(F.col(c).isNotNull() & ~is_stage(c), F.lit(f"bad_label:{c}")))
-    reason = F.coalesce(*reasons, F.lit(None).cast("string")) if reasons else F.lit(None).cast("string")
-    tagged = df.withColumn("reason", reason)
-    return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
+def read_raw(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """Table ``name`` of ``source``: the Parquet dataset if there is one, else the CSV file as text columns."""
+    if dataset_exists(spark, table_path(source, name)):
+        return read_table(spark, source, name)
+    return read_csv_text(spark, csv_path(source, name))
 
 
 def _conform(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Cast columns to the declared types (the score to its stored decimal(4,2))."""
+    """Columns in their declared types; ``reason`` names the first value that does not fit its type.
+
+    Times given as text are in UTC.
+    """
     types = dict(spec.columns)
-    cols = []
-    for c in df.columns:
-        t = types.get(c)
-        if spec.name == "evaluation" and c == "score":
-            cols.append(F.col(c).cast("decimal(4,2)").alias(c))
-        elif t is not None and c in types:
-            cols.append(F.col(c).cast(t).alias(c))
+    columns, reasons = [], [F.lit(None).cast("string")]
+    for name, given in df.dtypes:
+        if name in types:
+            declared = types[name]
+            utc = given == "string" and declared.typeName() == "timestamp"
+            value = (F.concat(F.col(name), F.lit("Z")) if utc else F.col(name)).try_cast(declared)
+            reasons.append(F.when(F.col(name).isNotNull() & value.isNull(), F.lit(f"type:{name}")))
+            columns.append(value.alias(name))
         else:
-            cols.append(F.col(c))
-    return df.select(*cols)
+            columns.append(F.col(name))
+    return df.select(*columns, F.coalesce(*reasons).alias("reason"))
+
+
+def tag_rows(raw: DataFrame, spec: TableSpec, accepted: dict[str, DataFrame], now: str) -> DataFrame:
+    """Distinct rows of one raw table, in declared types, with ``copies`` and the first rule they break."""
+    df = apply_defaults(_conform(raw, spec), spec, now)
+    rules = [(f"{reason}:{c}", failed) for c, reason, failed in type_rules(spec) if c in df.columns]
+    rules += [(f"not_null:{c}", F.col(c).isNull() if c in df.columns else F.lit(True)) for c in spec.required]
+    rules += [(f"check:{c.name}", ~F.coalesce(F.expr(c.sql), F.lit(True))) for c in spec.checks]
+    df = tag_references(df, spec, accepted)
+    reason = F.coalesce("reason", *[F.when(failed, F.lit(name)) for name, failed in rules], "dangling")
+    return mark_repeats(df.withColumn("reason", reason).drop("dangling"), spec.keys, spec.primary_key)
 
 
 def _quota(df: DataFrame, spec: TableSpec, accepted: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
@@ -92,41 +102,6 @@ def _quota(df: DataFrame, spec: TableSpec, accepted: dict[str, DataFrame]) -> tu
     return ok, bad
 
 
-def load_table(df: DataFrame, spec: TableSpec, accepted: dict[str, DataFrame],
-               now: str) -> tuple[DataFrame, list[DataFrame]]:
-    """Apply every rule of ``spec`` to one raw table; returns accepted rows and rejected parts."""
-    rejected = []
-    df = _conform(df, spec) if spec.name != "evaluation" else df
-    ok, bad = _reject_types(df, spec)
-    rejected.append(bad)
-    ok = _conform(ok, spec) if spec.name == "evaluation" else ok
-    ok = apply_defaults(ok, spec, now)
-    ok, bad = not_null_violations(ok, spec)
-    rejected.append(bad)
-    if spec.checks:
-        ok, bad = _split_checks(ok, spec)
-        rejected.append(bad)
-    order = list(spec.primary_key) or list(ok.columns[:1])
-    for key in spec.keys:
-        ok, bad = unique_violations(ok, key, order)
-        rejected.append(bad)
-    if spec.foreign_keys:
-        ok, bad = reference_violations(ok, spec, accepted)
-        rejected.append(bad)
-    if spec.name in ("team_participant", "team_mentor"):
-        ok, bad = _quota(ok, spec, accepted)
-        rejected.append(bad)
-    return ok, rejected
-
-
-def _split_checks(df: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
-    """Split off rows failing a row check (a NULL result passes), tagged with the first failed check."""
-    reason = F.coalesce(*[F.when(~F.coalesce(F.expr(c.sql), F.lit(True)), F.lit(f"check:{c.name}"))
-                          for c in spec.checks])
-    tagged = df.withColumn("reason", reason)
-    return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
-
-
 def published_version(spark: SparkSession, target: str) -> str | None:
     """Folder of the latest published version under ``target``, or None."""
     try:
@@ -147,20 +122,20 @@ def load_dataset(spark: SparkSession, source: str, target: str, now: str | None
     version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     base = f"{target.rstrip('/')}/versions/{version}"
     accepted: dict[str, DataFrame] = {}
-    counts = []
+    rejected, counts = [], []
     for spec in TABLES:
-        raw = read_table(spark, source, spec.name)
-        ok, rejected = load_table(raw, spec, accepted, now)
-        ok.write.mode("overwrite").parquet(table_path(base, spec.name))
-        accepted[spec.name] = spark.read.parquet(table_path(base, spec.name))
-        parts = [r.select(F.to_json(F.struct(*[c for c in r.columns if c != "reason"])).alias("row"),
-                          "reason") for r in rejected if r is not None]
-        bad = parts[0]
-        for p in parts[1:]:
-            bad = bad.unionByName(p)
-        bad.write.mode("overwrite").parquet(f"{base}/_rejected/{spec.name}")
-        counts.append((spec.name, raw.count(), accepted[spec.name].count(),
-                       spark.read.parquet(f"{base}/_rejected/{spec.name}").count()))
+        tagged = materialize(tag_rows(read_raw(spark, source, spec.name), spec, accepted, now), f"load-{spec.name}")
+        ok, bad = split_repeats(tagged, spec.primary_key)
+        rejected.append((spec.name, bad))
+        if spec.name in ("team_participant", "team_mentor"):
+            ok, bad = _quota(ok, spec, accepted)
+            rejected.append((spec.name, bad))
+        write_table(ok, base, spec.name)
+        accepted[spec.name] = read_table(spark, base, spec.name)
+        read = tagged.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]
+        kept = accepted[spec.name].count()
+        counts.append((spec.name, read, kept, read - kept))
+    write_quarantine(rejected, base)
     clean = all(c[3] == 0 for c in counts)
     if clean:
         spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
@@ -175,4 +150,4 @@ def run_load_dataset(spark: SparkSession, folder: str) -> DataFrame:
     return load_dataset(spark, folder, work_dir(spark, "load"))
 
 
-__all__ = ["load_dataset", "load_table", "published_version", "run_load_dataset"]
+__all__ = ["load_dataset", "published_version", "run_load_dataset"]

@@ -46,6 +46,12 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,
     return reader.option("multiLine", str(multiline).lower()).csv(path)
 
 
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV with a header as text columns, for jobs that judge the values themselves."""
+    return (spark.read.options(**_COMMON).option("nullValue", _NULL_MARKER)
+            .option("multiLine", "true").csv(path))
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV with a header, inferring column types from every row (not a sample).
 

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from hackledger.plans.load import load_dataset, published_version
 from hackledger.schema import SPECS
-from hackledger.sources.parquet import write_parquet
+from hackledger.sources.parquet import write_csv_tables, write_parquet
 from hackledger.sources.tables import read_table, table_path
 
 
@@ -77,4 +77,24 @@ def test_load_real_tables_rejects_dirt(spark, sf0001, scratch):
     out = {r.table_name: r for r in load_dataset(spark, sf0001, os.path.join(scratch, "o")).collect()}
     assert len(out) == 11
     assert not any(r.published for r in out.values())
-    assert all(r.accepted + r.rejected >= r.rows or r.rejected > 0 for r in out.values())
+    assert all(r.accepted + r.rejected == r.rows == read_table(spark, sf0001, n).count() for n, r in out.items())
+
+
+def test_csv_files_load_and_an_unparsable_value_blocks_publishing(spark, scratch):
+    src, target = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    tables = _clean_tables(spark)
+    write_csv_tables(tables, src)
+    assert all(r.published for r in load_dataset(spark, src, target, "2024-05-01 00:00:00").collect())
+    first = published_version(spark, target)
+    for name, df in tables.items():
+        loaded = read_table(spark, first, name).select(*df.columns)
+        assert loaded.exceptAll(df).count() == 0 and loaded.count() == df.count(), name
+    # A made-up judge whose id is not a number.
+    broken = tables["judge"].selectExpr("CAST(id AS STRING) AS id", "* EXCEPT (id)").union(
+        spark.createDataFrame([("two", "Al", "al@x.io", None)], "id string, full_name string, email string, c string"))
+    src2 = os.path.join(scratch, "src2")
+    write_csv_tables(dict(tables, judge=broken), src2)
+    out = {r.table_name: r for r in load_dataset(spark, src2, target, "2024-05-02 00:00:00").collect()}
+    assert out["judge"].rejected == 1 and published_version(spark, target) == first
+    bad = spark.read.parquet(f"{target}/versions/*/quarantine.parquet").collect()
+    assert [(r.table_name, r.reason) for r in bad] == [("judge", "type:id")]

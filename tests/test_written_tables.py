@@ -141,7 +141,7 @@ def test_repeats_by_hand(spark):
     # Made-up rows: 1 and 2 share a name, 3 comes twice, NULL names never collide.
     df = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (3, "b"), (4, None), (5, None)], "id long, name string")
     got = {r.id: (r.copies, r.reason) for r in I.mark_repeats(df, [("id",), ("name",)], ("id",)).collect()}
-    assert got == {1: (1, ""), 2: (1, "(name)"), 3: (2, ""), 4: (1, ""), 5: (1, "")}
+    assert got == {1: (1, None), 2: (1, "unique:name"), 3: (2, None), 4: (1, None), 5: (1, None)}
 
 
 def test_deleted_teams_are_gone(spark, odd, scratch):
