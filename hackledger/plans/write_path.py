@@ -178,7 +178,7 @@ def apply_status_updates(change_request: DataFrame, project: DataFrame) -> DataF
     return applied.unionByName(rest).drop("_stored", "_known")
 
 
-def _history_rows(logged: DataFrame, status: Column, history: DataFrame) -> DataFrame:
+def history_rows(logged: DataFrame, status: Column, history: DataFrame) -> DataFrame:
     """Log rows of applied requests, numbered on from the largest stored id in arrival order."""
     rows = logged.select("seq", "project_id", status.alias("status"),
                          F.col("requested_at").alias("changed_at"), "changed_by")
@@ -210,7 +210,7 @@ def status_update_tables(outcomes: DataFrame, project: DataFrame,
     last = (outcomes.where(F.col("outcome") == "applied").groupBy("project_id")
             .agg(F.max_by(F.struct("status", "requested_at"), "seq").alias("_l"))
             .select("project_id", "_l.*"))
-    return {"project_status_history": _history_rows(outcomes.where("logged"), F.col("status"), history),
+    return {"project_status_history": history_rows(outcomes.where("logged"), F.col("status"), history),
             "project": _with_stages(project, last)}
 
 
@@ -339,7 +339,7 @@ def evaluation_tables(outcomes: DataFrame, project: DataFrame, evaluation: DataF
                         "seq", evaluation)
     done = accepted.select("project_id", F.lit("Evaluated").alias("status"), "requested_at")
     return {"evaluation": scores.select("id", "project_id", "judge_id", "score", "feedback"),
-            "project_status_history": _history_rows(accepted, F.lit("Evaluated"), history),
+            "project_status_history": history_rows(accepted, F.lit("Evaluated"), history),
             "project": _with_stages(project, done)}
 
 

@@ -39,9 +39,12 @@ from hackledger.plans.write_path import (
     admit_mentor_assignments,
     admit_team_members,
     apply_status_updates,
+    evaluation_tables,
+    history_rows,
     submit_evaluations,
 )
 from hackledger.session import work_dir
+from hackledger.sources.parquet import append_table, write_table
 from hackledger.sources.tables import read_table, table_path
 
 # ---------------------------------------------------------------------------
@@ -302,11 +305,16 @@ def status_log(spark: SparkSession, target: str) -> DataFrame:
     return latest_outcomes(spark, target).where("logged").drop("logged")
 
 
-def run_stream_status_log(spark: SparkSession, folder: str) -> DataFrame:
+def run_stream_status_log(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Stream the stage updates, then append their log rows to the status history in ``target``."""
     base = work_dir(spark, "status-log")
     stream_status_log(stream_table(spark, folder, "change_request"), read_table(spark, folder, "project"),
                       f"{base}/log", f"{base}/ck")
-    return status_log(spark, f"{base}/log")
+    log = status_log(spark, f"{base}/log")
+    append_table(history_rows(log.withColumnRenamed("changed_at", "requested_at"), F.col("status"),
+                              read_table(spark, folder, "project_status_history")),
+                 target or f"{base}/tables", "project_status_history")
+    return log
 
 
 ADMISSION_TABLES = ("team", "hackathon", "participant", "team_participant", "mentor", "team_mentor")
@@ -319,18 +327,28 @@ def stream_admission(requests: DataFrame, tables: dict[str, DataFrame], target:
         members = admit_team_members(rows, t["team_participant"], t["team"], t["hackathon"], t["participant"])
         mentors = admit_mentor_assignments(rows, t["team_mentor"], t["mentor"], t["team"])
         return members.select("seq", F.lit("join_team").alias("kind"), "team_id",
-                              F.col("participant_id").alias("member_id"), "outcome").unionByName(
+                              F.col("participant_id").alias("member_id"), "role", "outcome").unionByName(
             mentors.select("seq", F.lit("assign_mentor").alias("kind"), "team_id",
-                           F.col("mentor_id").alias("member_id"), "outcome"))
+                           F.col("mentor_id").alias("member_id"), F.lit(None).cast("string").alias("role"), "outcome"))
 
     judge_requests(requests, {"join_team": "team_id", "assign_mentor": "mentor_id"}, rule, target, checkpoint)
 
 
-def run_stream_admission(spark: SparkSession, folder: str) -> DataFrame:
+def run_stream_admission(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Stream the quota requests, then append the admitted ones to the two bridge tables in ``target``.
+
+    Tables are appended to after the stream has caught up, since a late request can still change an outcome.
+    """
     base = work_dir(spark, "admission")
     tables = {n: read_table(spark, folder, n) for n in ADMISSION_TABLES}
     stream_admission(stream_table(spark, folder, "change_request"), tables, f"{base}/outcomes", f"{base}/ck")
-    return latest_outcomes(spark, f"{base}/outcomes")
+    out = latest_outcomes(spark, f"{base}/outcomes")
+    admitted, target = out.where("outcome = 'admitted'"), target or f"{base}/tables"
+    append_table(admitted.where("kind = 'join_team'").select(
+        "team_id", F.col("member_id").alias("participant_id"), "role"), target, "team_participant")
+    append_table(admitted.where("kind = 'assign_mentor'").select(
+        "team_id", F.col("member_id").alias("mentor_id")), target, "team_mentor")
+    return out.drop("role")
 
 
 def stream_evaluation_submissions(requests: DataFrame, project: DataFrame, judge: DataFrame,
@@ -342,17 +360,23 @@ def stream_evaluation_submissions(requests: DataFrame, project: DataFrame, judge
     """
     def rule(rows: DataFrame) -> DataFrame:
         return submit_evaluations(rows, project, judge, evaluation).select(
-            "seq", "project_id", "judge_id", "score", "outcome")
+            "seq", "project_id", "judge_id", "score", "outcome", "feedback", "requested_at", "changed_by")
 
     judge_requests(requests, {"submit_evaluation": "team_id"}, rule, target, checkpoint)
 
 
-def run_stream_evaluation_submissions(spark: SparkSession, folder: str) -> DataFrame:
+def run_stream_evaluation_submissions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Stream the score submissions, then write accepted scores, their log rows and the new project table."""
     base = work_dir(spark, "submissions")
-    t = {n: read_table(spark, folder, n) for n in ("project", "judge", "evaluation")}
+    t = {n: read_table(spark, folder, n) for n in ("project", "judge", "evaluation", "project_status_history")}
     stream_evaluation_submissions(stream_table(spark, folder, "change_request"), t["project"],
                                   t["judge"], t["evaluation"], f"{base}/outcomes", f"{base}/ck")
-    return latest_outcomes(spark, f"{base}/outcomes")
+    out, target = latest_outcomes(spark, f"{base}/outcomes"), target or f"{base}/tables"
+    tables = evaluation_tables(out, t["project"], t["evaluation"], t["project_status_history"])
+    write_table(tables["project"], target, "project")
+    append_table(tables["project_status_history"], target, "project_status_history")
+    append_table(tables["evaluation"], target, "evaluation")
+    return out.select("seq", "project_id", "judge_id", "score", "outcome")
 
 
 # DuckDB statements of the final results, for the tests: each stream must end

@@ -12,6 +12,7 @@ from hackledger.plans import integrity as I
 from hackledger.plans import write_path as W
 from hackledger.schema import SPECS, STAGES, TABLE_NAMES
 from hackledger.sources.tables import read_table
+from hackledger.streaming import jobs as S
 
 
 def _requests(spark, folder, kind):
@@ -75,6 +76,22 @@ def test_scores_are_written(spark, sf001, scratch):
         r.seq for r in rows if r.outcome != "accepted"}
 
 
+@pytest.mark.parametrize("stream,batch,tables", [
+    (S.run_stream_admission, (W.run_admit_team_members, W.run_admit_mentor_assignments),
+     ("team_participant", "team_mentor")),
+    (S.run_stream_status_log, (W.run_apply_status_updates,), ("project_status_history",)),
+    (S.run_stream_evaluation_submissions, (W.run_submit_evaluations,),
+     ("evaluation", "project_status_history", "project"))])
+def test_streams_write_what_the_batch_rules_write(spark, odd, scratch, stream, batch, tables):
+    stream(spark, odd, f"{scratch}/stream")
+    for job in batch:
+        job(spark, odd, target=f"{scratch}/batch")
+    for name in tables:
+        got, want = (read_table(spark, f"{scratch}/{side}", name) for side in ("stream", "batch"))
+        assert got.columns == want.columns
+        assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0, name
+
+
 def test_initial_stages_are_appended(spark, odd, scratch):
     rows = W.run_insert_projects(spark, odd, target=scratch).collect()
     stored = read_table(spark, scratch, "project_status_history")
