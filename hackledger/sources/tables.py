@@ -13,15 +13,3 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan one table. Filters and projections applied later reach the Parquet reader."""
     return spark.read.parquet(table_path(folder, name))
-
-
-def read_tables(spark: SparkSession, folder: str, names) -> dict[str, DataFrame]:
-    return {n: read_table(spark, folder, n) for n in names}
-
-
-def register_parquet_views(spark: SparkSession, folder: str, names) -> dict[str, DataFrame]:
-    """Expose each ``<folder>/<name>.parquet`` as a temporary view named ``name``."""
-    frames = read_tables(spark, folder, names)
-    for name, df in frames.items():
-        df.createOrReplaceTempView(name)
-    return frames

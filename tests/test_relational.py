@@ -42,3 +42,11 @@ def test_lookup_and_append(spark):
     table = spark.createDataFrame([(1, "a")], "id long, s string")
     out = O.append_rows(table, spark.createDataFrame([(2,)], "id long"))
     assert [tuple(r) for r in out.orderBy("id").collect()] == [(1, "a"), (2, None)]
+
+
+def test_appended_rows_get_defaults_for_omitted_columns(spark):
+    table = spark.createDataFrame([(1, 2, "Lead")], "team_id long, participant_id long, role string")
+    new = spark.createDataFrame([(1, 3)], "team_id long, participant_id long")
+    assert [r.role for r in O.append_rows(table, new, {"role": "Member"}).orderBy("participant_id").collect()] == [
+        "Lead", "Member"]
+    assert O.append_rows(table, new).where("role IS NULL").count() == 1
