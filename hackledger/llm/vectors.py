@@ -26,6 +26,8 @@ from hackledger.session import materialize
 from hackledger.sources.tables import read_table
 
 SIGNS = 63
+#: Sorted rows that one task compares at a time.
+BLOCK = 8192
 #: Bins that the linking angle is divided into.
 BINS = 64
 
@@ -64,9 +66,28 @@ def _dot(a: str, b: str) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
 
 
+def number_rows(rows: DataFrame, order: list[str]) -> DataFrame:
+    """Rows with their ``place`` in the whole order, counted from 0."""
+    spark = rows.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The id holds the task's number above bit 33 and the row's place in the task below.
+    placed = materialize(rows.repartitionByRange(parts, *order).sortWithinPartitions(*order).withColumn("id", F.monotonically_increasing_id())
+                         .withColumn("part", F.shiftright("id", 33)), "sorted-keys")
+    sizes = sorted(placed.groupBy("part").count().collect())
+    starts = spark.createDataFrame([(part, sum(n for _, n in sizes[:i])) for i, (part, _) in enumerate(sizes)], "part long, start long")
+    return placed.join(F.broadcast(starts), "part").withColumn(
+        "place", F.col("start") + F.col("id") - F.shiftleft("part", 33)).drop("id", "part", "start")
+
+
+def in_blocks(rows: DataFrame, size: int, border: int) -> DataFrame:
+    """Rows by ``block`` of ``size`` places; each block also gets the ``border`` rows on either side, so no neighbourhood is cut."""
+    mine, offset = F.floor(F.col("place") / size), F.col("place") % size
+    blocks = F.array(mine, F.when((offset < border) & (mine > 0), mine - 1), F.when(offset >= size - border, mine + 1))
+    return rows.withColumn("block", F.explode(F.array_compact(blocks)))
+
+
 def projection_links(classes: DataFrame, cosine: float, window: int, recall: float, seed: int) -> DataFrame:
     """Links ``node``, ``root`` found by the sorted passes over ``classes`` (``node`` and the unit vector ``v``)."""
-    spark = classes.sparkSession
     passes = passes_needed(classes.count(), window, cosine, recall)
 
     def keys(vectors: pd.Series) -> pd.Series:
@@ -79,21 +100,17 @@ def projection_links(classes: DataFrame, cosine: float, window: int, recall: flo
                 out[i] = k
         return pd.Series(out)
 
-    def compare(batches):
-        held = pd.DataFrame()
-        for batch in batches:
-            # The last rows of a batch meet the first of the next.
-            rows = pd.concat([held, batch], ignore_index=True)
-            for _, run in rows.groupby(["size", "pass"], sort=False):
-                nodes = run["node"].to_numpy()
-                roots = window_links(nodes, np.stack(run["v"].to_list()), window, cosine)
-                yield pd.DataFrame({"node": nodes, "root": roots})[roots != nodes]
-            held = rows.iloc[-window:]
-
-    sorted_rows = (classes.select("node", "v", F.size("v").alias("size"), F.posexplode(F.pandas_udf(keys, "array<long>")("v")).alias("pass", "key"))
-                   .repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "size", "pass", "key", "node")
-                   .sortWithinPartitions("size", "pass", "key", "node"))
-    return sorted_rows.mapInPandas(compare, "node long, root long").distinct()
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for _, run in rows.sort_values("place").groupby(["size", "pass"], sort=False):
+            nodes = run["node"].to_numpy()
+            roots = window_links(nodes, np.stack(run["v"].to_list()), window, cosine)
+            out.append(pd.DataFrame({"node": nodes, "root": roots})[roots != nodes])
+        return pd.concat(out)
+
+    keyed = classes.select("node", F.size("v").alias("size"), F.posexplode(F.pandas_udf(keys, "array<long>")("v")).alias("pass", "key"))
+    blocks = in_blocks(number_rows(keyed, ["size", "pass", "key", "node"]), max(BLOCK, window), window)
+    return (blocks.join(classes.select("node", "v"), "node").groupBy("block").applyInPandas(compare, "node long, root long").distinct())
 
 
 def count_links(members: DataFrame, cosine: float) -> DataFrame:

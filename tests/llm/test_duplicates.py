@@ -110,3 +110,27 @@ def test_near_vectors(spark):
         links = sum(near(i, j) for j in unit if j != i) if i in unit else 0
         assert (row["n_links"], row["component_id"], row["kept"]) == (links, root.get(i, i), root.get(i, i) == i), i
     assert vectors.near_vectors(table.limit(0)).count() == 0
+
+
+def test_vector_links_do_not_depend_on_partitions(spark):
+    r = np.random.default_rng(5)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    centres = unit(r.normal(size=(15, 16)))
+    rows = np.concatenate((centres, unit(centres + 0.01 * r.normal(size=(15, 16)))))
+    classes = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "node long, v array<double>")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "60")
+        links = {(r["node"], r["root"]) for r in vectors.projection_links(classes, 0.95, 32, 0.9999, 9).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert links == {(i + 15, i) for i in range(15)}
+
+
+def test_blocks_hold_whole_neighbourhoods(spark):
+    rows = vectors.number_rows(spark.range(1000).selectExpr("(id * 7) % 1000 as x"), ["x"])
+    assert all(r["x"] == r["place"] for r in rows.collect())
+    blocks = {}
+    for r in vectors.in_blocks(rows, 100, 9).collect():
+        blocks.setdefault(r["block"], set()).add(r["place"])
+    assert all(set(range(max(0, x - 9), min(1000, x + 10))) <= blocks[x // 100] for x in range(1000))
