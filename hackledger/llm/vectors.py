@@ -4,7 +4,11 @@ A pass hashes every vector to a string of random hyperplane signs, sorts all
 vectors by it and compares each with its next neighbours. Vectors that are
 close agree on a long beginning of the string in some pass and meet there;
 the number of passes follows from the number of vectors and the recall asked
-for. Verified pairs of all passes are joined into groups.
+for. How many signs a vector must share with another to meet it is measured in
+every pass. Vectors in dense regions, where that is too many for the recall,
+are compared again among themselves: by new passes while these settle most of
+them, and then all with all by matrix products, as small tables are at once.
+Verified pairs are joined into groups.
 
 A group's links are then counted exactly, whatever the window was: members
 are binned by their angle to the group's first vector. Two members whose
@@ -15,6 +19,7 @@ only counted; the remaining pairs of bins are compared vector by vector.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -35,7 +40,8 @@ BINS = 64
 def passes_needed(vectors: int, window: int, cosine: float, recall: float) -> int:
     """Passes after which a pair at the threshold has met with chance ``recall``."""
     depth = max(0.0, math.log2(max(vectors, 1) / window))
-    meet = (1 - math.acos(cosine) / math.pi) ** (depth + 1)
+    # On either side, neighbours `window` places apart share about `depth` signs, often one more.
+    meet = (1 - math.acos(cosine) / math.pi) ** (depth + 2)
     return 1 if depth == 0 else math.ceil(math.log(1 - recall) / math.log(1 - meet))
 
 
@@ -62,6 +68,68 @@ def window_links(nodes: np.ndarray, vectors: np.ndarray, window: int, cosine: fl
     return roots
 
 
+def signs_to_meet(runs: np.ndarray, window: int) -> np.ndarray:
+    """For each of the sorted keys, how many first signs another key must share to be surely within the window; SIGNS + 1: no number is enough."""
+    need = np.zeros(len(runs), int)
+    if len(runs) > window:
+        differ = runs[window:] ^ runs[:-window]
+        high = differ >> 32
+        length = np.where(high > 0, 32 + np.frexp(high.astype(float))[1], np.frexp((differ & 0xFFFFFFFF).astype(float))[1])
+        apart = SIGNS - length + 1
+        need[:-window] = apart
+        need[window:] = np.maximum(need[window:], apart)
+    return need
+
+
+def block_links(nodes: np.ndarray, vectors: np.ndarray, left: np.ndarray, right: np.ndarray, cosine: float) -> np.ndarray:
+    """For each vector the smallest node that links between the places ``left`` and ``right`` connect it with."""
+    roots, others = nodes.copy(), vectors[right].T
+    for start in range(0, len(left), 256):
+        some = left[start:start + 256]
+        near = vectors[some] @ others >= cosine
+        for i in np.flatnonzero(near.any(1)):
+            met = np.append(roots[right[near[i]]], roots[some[i]])
+            if (met != met[0]).any():
+                roots[np.isin(roots, met)] = met.min()
+    return roots
+
+
+def all_links(classes: DataFrame, vectors: int, cosine: float) -> DataFrame:
+    """Links ``node``, ``root`` of all pairs, compared in blocks; no pair is listed."""
+    parts = math.ceil(vectors / BLOCK)
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        nodes, part = rows["node"].to_numpy(), rows["part"].to_numpy()
+        left, right = np.flatnonzero(part == rows["a"].iloc[0]), np.flatnonzero(part == rows["b"].iloc[0])
+        roots = block_links(nodes, np.stack(rows["v"].to_list()), left, right, cosine)
+        return pd.DataFrame({"node": nodes, "root": roots})[roots != nodes]
+
+    dealt = classes.select("node", "v", F.size("v").alias("size"), F.pmod(F.xxhash64("node"), F.lit(parts)).alias("part"))
+    other = F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("other")
+    pairs = dealt.select("*", other).withColumns({"a": F.least("part", "other"), "b": F.greatest("part", "other")}).drop("other")
+    return pairs.groupBy("size", "a", "b").applyInPandas(compare, "node long, root long").distinct()
+
+
+def near_links(classes: DataFrame, cosine: float, window: int, recall: float, seed: int, direct: int = 65_536) -> DataFrame:
+    """Links ``node``, ``root`` that hold each linked pair with chance ``recall`` at least, however dense its region is.
+
+    At most ``direct`` vectors are compared all with all.
+    """
+    rest, count, links = classes, classes.count(), []
+    while count > direct:
+        met = materialize(projection_links(rest, cosine, window, recall, seed + len(links)), "vector-links")
+        links.append(met.where("root != node").select("node", "root"))
+        # A pair is only open if both of its vectors are.
+        missed = met.groupBy("node").agg(F.sum("missed").alias("missed")).where(F.col("missed") > math.log(1 - recall))
+        rest = materialize(rest.join(missed.select("node"), "node"), "open-vectors")
+        before, count = count, rest.count()
+        if count > before / 2:
+            break
+    if count:
+        links.append(all_links(rest, count, cosine))
+    return reduce(DataFrame.union, links) if links else classes.selectExpr("node", "node as root").limit(0)
+
+
 def _dot(a: str, b: str) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
 
@@ -87,8 +155,13 @@ def in_blocks(rows: DataFrame, size: int, border: int) -> DataFrame:
 
 
 def projection_links(classes: DataFrame, cosine: float, window: int, recall: float, seed: int) -> DataFrame:
-    """Links ``node``, ``root`` found by the sorted passes over ``classes`` (``node`` and the unit vector ``v``)."""
-    passes = passes_needed(classes.count(), window, cosine, recall)
+    """What the sorted passes over ``classes`` (``node`` and the unit vector ``v``) find: ``node``, ``root`` and ``missed``.
+
+    There is a row for each vector and pass. ``root`` is the vector itself if
+    it links with nothing smaller there; ``missed`` is the log of the chance
+    that a vector at the threshold did not meet it.
+    """
+    passes, size = passes_needed(classes.count(), window, cosine, recall), max(BLOCK, window)
 
     def keys(vectors: pd.Series) -> pd.Series:
         out: list = [None] * len(vectors)
@@ -103,14 +176,19 @@ def projection_links(classes: DataFrame, cosine: float, window: int, recall: flo
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         out = []
         for _, run in rows.sort_values("place").groupby(["size", "pass"], sort=False):
-            nodes = run["node"].to_numpy()
+            nodes, need = run["node"].to_numpy(), signs_to_meet(run["key"].to_numpy(), window)
             roots = window_links(nodes, np.stack(run["v"].to_list()), window, cosine)
-            out.append(pd.DataFrame({"node": nodes, "root": roots})[roots != nodes])
+            chance = np.where(need > SIGNS, 0.0, (1 - math.acos(cosine) / math.pi) ** need)
+            found = pd.DataFrame({"node": nodes, "root": roots, "missed": np.log(np.maximum(1 - chance, 1e-300))})
+            # Border rows count where their own block is compared, but their links hold here too.
+            border = (run["place"] // size != run["block"]).to_numpy()
+            found.loc[border, "missed"] = 0.0
+            out.append(found[~border | (roots != nodes)])
         return pd.concat(out)
 
     keyed = classes.select("node", F.size("v").alias("size"), F.posexplode(F.pandas_udf(keys, "array<long>")("v")).alias("pass", "key"))
-    blocks = in_blocks(number_rows(keyed, ["size", "pass", "key", "node"]), max(BLOCK, window), window)
-    return (blocks.join(classes.select("node", "v"), "node").groupBy("block").applyInPandas(compare, "node long, root long").distinct())
+    blocks = in_blocks(number_rows(keyed, ["size", "pass", "key", "node"]), size, window)
+    return (blocks.join(classes.select("node", "v"), "node").groupBy("block").applyInPandas(compare, "node long, root long, missed double"))
 
 
 def count_links(members: DataFrame, cosine: float) -> DataFrame:
@@ -153,7 +231,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, window: int = 32, rec
     classes = materialize(
         rows.where(usable).groupBy("e").agg(F.min("vec_id").alias("first_id"), F.min("row").alias("node"), F.count("*").alias("copies"))
         .withColumn("norm", norm).withColumn("v", F.transform("e", lambda x: x / F.col("norm"))).drop("norm"), "vector-classes")
-    links = projection_links(classes.select("node", "v"), cosine, window, recall, seed)
+    links = near_links(classes.select("node", "v"), cosine, window, recall, seed)
     groups = connected_components(links, "node", "root")
     members = materialize(classes.join(groups, "node"), "vector-groups")
     first = members.groupBy("component").agg(F.min("first_id").alias("component_id"))

@@ -121,7 +121,7 @@ def test_vector_links_do_not_depend_on_partitions(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "60")
-        links = {(r["node"], r["root"]) for r in vectors.projection_links(classes, 0.95, 32, 0.9999, 9).collect()}
+        links = {(r["node"], r["root"]) for r in vectors.projection_links(classes, 0.95, 32, 0.9999, 9).collect() if r["root"] != r["node"]}
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert links == {(i + 15, i) for i in range(15)}
@@ -134,3 +134,20 @@ def test_blocks_hold_whole_neighbourhoods(spark):
     for r in vectors.in_blocks(rows, 100, 9).collect():
         blocks.setdefault(r["block"], set()).add(r["place"])
     assert all(set(range(max(0, x - 9), min(1000, x + 10))) <= blocks[x // 100] for x in range(1000))
+
+
+def test_dense_regions_lose_no_link(spark):
+    r = np.random.default_rng(6)
+    unit = lambda v: v / np.linalg.norm(v, axis=-1, keepdims=True)
+    centre = unit(r.normal(size=64))
+    # Background vectors have a cosine of about 0.8 with each other, pairs one of about 0.96.
+    dense = unit(centre + 0.5 * unit(r.normal(size=(1200, 64))))
+    pairs = unit(dense[:300] + 0.29 * unit(r.normal(size=(300, 64))))
+    rows = np.concatenate((dense, pairs, unit(r.normal(size=(1500, 64)))))
+    classes = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "node long, v array<double>")
+    near = rows @ rows.T >= 0.95
+    root = groups_by_links(range(len(rows)), lambda a, b: near[a, b])
+    for direct in (0, 5000):
+        links = {(r["node"], r["root"]) for r in vectors.near_links(classes, 0.95, 4, 0.9999, 9, direct).collect()}
+        assert all(root[a] == root[b] for a, b in links)
+        assert groups_by_links(range(len(rows)), lambda a, b: (a, b) in links or (b, a) in links) == root
