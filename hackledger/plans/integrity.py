@@ -243,6 +243,7 @@ def mark_repeats(df: DataFrame, keys: Sequence[Sequence[str]], order: Sequence[s
 
     Rows arrive by ``order``, ties by their other columns. Keys with a NULL never
     collide. Rows that already have a ``reason`` keep it and don't take a key.
+    Keys are taken in turn: a row rejected for one key doesn't hold the next.
     Equal rows are counted, and only the keys that repeat are joined back, so a
     value with very many rows is never gathered in one task.
     """
@@ -252,17 +253,18 @@ def mark_repeats(df: DataFrame, keys: Sequence[Sequence[str]], order: Sequence[s
     rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
     place = F.struct(*order, *[c for c in columns if c not in order])
     out = rows
-    later = []
+    accepted = F.col("reason").isNull()
     for i, key in enumerate(keys):
-        firsts = (rows.where("reason IS NULL").dropna(subset=list(key))
+        firsts = (out.where("reason IS NULL").dropna(subset=list(key))
                   .groupBy(*[F.col(c).alias(f"_{i}_{c}") for c in key])
-                  .agg(F.min(place).alias(f"_first{i}"), F.count(F.lit(1)).alias("_rows"))
+                  .agg(F.min(F.when(accepted, place)).alias(f"_first{i}"), F.count(F.lit(1)).alias("_rows"))
                   .where("_rows > 1").drop("_rows"))
         same = [F.col(c) == F.col(f"_{i}_{c}") for c in key]
-        out = out.join(firsts, same, "left").drop(*[f"_{i}_{c}" for c in key])
-        later.append(F.when(F.col(f"_first{i}").isNotNull() & ~place.eqNullSafe(F.col(f"_first{i}")),
-                            F.lit("unique:" + ",".join(key))))
-    repeated = F.nullif(F.concat_ws(";", *later), F.lit(""))
+        out = (out.join(firsts, same, "left")
+               .withColumn(f"_later{i}", F.when(place > F.col(f"_first{i}"), F.lit("unique:" + ",".join(key))))
+               .drop(f"_first{i}", *[f"_{i}_{c}" for c in key]))
+        accepted = accepted & F.col(f"_later{i}").isNull()
+    repeated = F.nullif(F.concat_ws(";", *[f"_later{i}" for i in range(len(keys))]), F.lit(""))
     return out.select(*columns, "copies", F.coalesce("reason", repeated).alias("reason"))
 
 

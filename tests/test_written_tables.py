@@ -161,6 +161,13 @@ def test_repeats_by_hand(spark):
     assert got == {1: (1, None), 2: (1, "unique:name"), 3: (2, None), 4: (1, None), 5: (1, None)}
 
 
+def test_rejected_rows_hold_no_other_key(spark):
+    # Made-up rows: the second is rejected for its id, so the third keeps the name.
+    df = spark.createDataFrame([(1, "a", None), (1, "b", None), (2, "b", None), (3, "b", 1)], "id long, name string, size int")
+    got = {(r.id, r.name): r.reason for r in I.mark_repeats(df, [("id",), ("name",)], ("id",)).collect()}
+    assert got == {(1, "a"): None, (1, "b"): "unique:id", (2, "b"): None, (3, "b"): "unique:name"}
+
+
 def test_deleted_teams_are_gone(spark, odd, scratch):
     ids = [r.id for r in read_table(spark, odd, "team").collect()]
     gone = {r.team_id for r in I.run_delete_cascade(spark, odd, ids, scratch).collect() if r.outcome == "deleted"}
