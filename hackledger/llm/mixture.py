@@ -26,6 +26,8 @@ from hackledger.sources.tables import read_table
 BLOCKS = 1024
 #: Up to this many rows of the block table are sent to every executor; a larger one is joined by shuffling.
 BROADCAST_ROWS = 200_000
+#: Words that one output shard holds at most, as far as blocks allow (about 300 MB of text).
+SHARD_WORDS = 50_000_000
 
 
 def word_count(text: Column) -> Column:
@@ -108,15 +110,19 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...], repeats: int) -
                     F.least(F.col("cap").cast("double"), F.col("weight") * F.coalesce("level", F.lit(0.0))).alias("target")))
 
 
-def mixture_plan(sized: DataFrame, levels: int = 6, weights: tuple[int, ...] = (1, 2, 3), repeats: int = 3,
+def mixture_plan(sized: DataFrame, levels: int | None = 6, weights: tuple[int, ...] = (1, 2, 3), repeats: int = 3,
                  seed: int = 20) -> DataFrame:
     """Plan the mix: for each ``source`` and ``block`` its ``source_size``, ``target`` and ``shards``.
 
     ``sized`` has ``source``, ``block`` and ``size`` of every document.
     ``shards`` lists the output shard of every draw of the block; it is empty
-    for blocks that the mix leaves out.
+    for blocks that the mix leaves out. There are 2 ** ``levels`` shards, by
+    default at least 64 and as many as keep a shard near ``SHARD_WORDS``.
     """
     blocks = materialize(sized.groupBy("source", "block").agg(F.sum("size").alias("words")), "mix-blocks")
+    if levels is None:
+        words = blocks.agg(F.sum("words")).first()[0] or 0
+        levels = max(6, (int(words) // SHARD_WORDS).bit_length())
     targets = source_targets(blocks.groupBy("source").agg(F.sum("words").alias("words")), weights, repeats)
     # Full passes first; then blocks in random order, each taken if it still fits, and last the smallest if that comes nearer.
     order = F.xxhash64(F.lit(seed), "source", "block")
@@ -171,14 +177,18 @@ def mix_sources(docs: DataFrame, seed: int = 20, levels: int = 6) -> DataFrame:
             .select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), "shards"))
 
 
-def mixed_documents(docs: DataFrame, seed: int = 20, levels: int = 6) -> DataFrame:
-    """The mix itself: every document's row once for each draw, gathered by shard and shuffled inside it."""
-    placed = docs.withColumn("block", block_of(seed))
-    sized = placed.select("source", "block", word_count(F.col("text")).alias("size"))
+def mixed_documents(docs: DataFrame, seed: int = 20, levels: int | None = None) -> DataFrame:
+    """The mix itself: every document's row once for each draw, gathered by shard and shuffled inside it.
+
+    Columns other than ``doc_id``, ``text`` and ``source`` may have any name and are kept as they are.
+    """
+    placed = docs.select("doc_id", "source", F.struct(*docs.columns).alias("doc"), block_of(seed).alias("block"))
+    sized = placed.select("source", "block", word_count(F.col("doc.text")).alias("size"))
     drawn = draw(placed, mixture_plan(sized, levels, seed=seed))
-    return (drawn.withColumn("shard", F.explode("shards"))
+    return (drawn.select("doc", "doc_id", F.explode("shards").alias("shard"))
             .withColumn("order", F.xxhash64(F.lit(seed + 2), "doc_id", "shard"))
-            .repartition("shard").sortWithinPartitions("shard", "order").select(*docs.columns))
+            # A shard is sorted in 16 slices of its order, so that a large one needs no single task.
+            .repartition("shard", F.shiftright("order", 60)).sortWithinPartitions("shard", "order").select("doc.*"))
 
 
 def run_mix_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,6 +50,8 @@ class WordTokenizer:
         self.tokenizer, self.dtype, self.known = Tokenizer.from_str(definition), dtype, {}
         # Normal lower-case words can go straight to the model, written in its own characters, if that gives the same ids.
         self.characters: dict[int, str] = {}
+        self.normal = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
+        self.lowers = self.normal("WORD") == "word"
         self.direct = all(self._plain_ids(w) == self.tokenizer.encode(w, add_special_tokens=False).ids
                           for w in ("a", "word", "counterexample", "über", "été"))
 
@@ -68,12 +70,16 @@ class WordTokenizer:
             cls.loaded = key, cls(definition, dtype)
         return cls.loaded[1]
 
-    @staticmethod
-    def _split(word: str) -> tuple[str, str]:
-        """A plain word in lower case and its closing punctuation; other words whole."""
+    def _split(self, word: str) -> tuple[str, str]:
+        """A word of letters, in lower case if that changes nothing, and its closing punctuation; other words whole.
+
+        Some letters become a letter and a mark when normalised, and marks join
+        the punctuation after them, so such words stay whole too.
+        """
         core = word.rstrip(".,;:!?")
-        return (core.lower(), word[len(core):]) if core.isascii() and core.isalpha() else (
-            (core, word[len(core):]) if core.isalpha() else (word, ""))
+        if core.isascii() and core.isalpha():
+            return core.lower() if self.lowers else core, word[len(core):]
+        return (core, word[len(core):]) if core.isalpha() and self.normal(core).isalpha() else (word, "")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids, as little-endian numbers of the chosen type."""

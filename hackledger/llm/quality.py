@@ -75,10 +75,11 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
                  for base in (_BASE, pow(_BASE, -1, 1 << 64)))
 
 
-def subword_buckets(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def subword_buckets(codes: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places and hash buckets of all words and of all three-character runs around a character of a word.
 
-    A word that repeats the one before it also counts for a bucket that all such words share.
+    A word that repeats the one before it in its text also counts for a bucket
+    that all such words share. ``numbers`` says which text a place belongs to.
     """
     codes = np.where(codes <= 32, np.uint64(32), codes.astype(np.uint64))
     inside = codes != 32
@@ -89,7 +90,7 @@ def subword_buckets(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     words = (sums[ends] - sums[starts]) * down[starts]
     middle = np.flatnonzero(inside[1:-1]) + 1
     runs = (codes[middle - 1] * np.uint64(1 << 42) + codes[middle] * np.uint64(1 << 21) + codes[middle + 1]) ^ np.uint64(_BASE)
-    again = starts[1:][words[1:] == words[:-1]]
+    again = starts[1:][(words[1:] == words[:-1]) & (numbers[starts[1:]] == numbers[starts[:-1]])]
     hashes = np.concatenate((words, runs, np.full(len(again), _BASE, np.uint64)))
     hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
     return np.concatenate((starts, middle, again)), (hashes >> np.uint64(64 - BITS)).astype(np.int64)
@@ -99,8 +100,8 @@ def _bucket_counts(texts: pd.Series) -> pd.DataFrame:
     rows = []
     for text in texts:
         total: dict[int, int] = {}
-        for _, codes in text_blocks([text]):
-            buckets, counts = np.unique(subword_buckets(codes)[1], return_counts=True)
+        for numbers, codes in text_blocks([text]):
+            buckets, counts = np.unique(subword_buckets(codes, numbers)[1], return_counts=True)
             for b, n in zip(buckets.tolist(), counts.tolist()):
                 total[b] = total.get(b, 0) + n
         rows.append((list(total), list(total.values())))
@@ -159,7 +160,7 @@ def quality_scores(docs: DataFrame, model: QualityModel, threshold: float = 0.3)
     def score(texts: pd.Series) -> pd.Series:
         total, count = np.zeros(len(texts)), np.zeros(len(texts))
         for numbers, codes in text_blocks(texts):
-            places, buckets = subword_buckets(codes)
+            places, buckets = subword_buckets(codes, numbers)
             total += np.bincount(numbers[places], model.weights[buckets], len(texts))
             count += np.bincount(numbers[places], minlength=len(texts))
         return pd.Series(1 / (1 + np.exp(-np.clip(total / np.maximum(count, 1) + model.bias, -500, 500))))

@@ -25,6 +25,9 @@ CRAWL_RULES = [
     ("block", "net", "/fr/"),
 ]
 
+#: Up to this many rules are sent to every executor; a longer list is joined by shuffling.
+BROADCAST_RULES = 100_000
+
 
 def url_host(url: Column) -> Column:
     """Host: after the first ``://`` up to ``/``, ``?``, ``#`` or the end, A-Z lower-cased; '' for null or no ``://``."""
@@ -61,7 +64,7 @@ def url_verdicts(pages: DataFrame, rules: DataFrame, blocks: int = 1024, otherwi
 
     ``rules`` has ``verdict``, ``host`` (lower case) and ``path`` ('' covers
     the whole host). A URL that no rule fits has a null rule and the verdict
-    ``otherwise``; so has a null URL. A rule listed twice counts once, with
+    ``otherwise``; so has a null URL. An empty page table gives no rows. A rule listed twice counts once, with
     the larger verdict. Of the pages only ``page_id`` and ``url`` are read;
     repeated rows give repeated results. ``blocks`` (8 bytes each) sets how
     few false positives reach the join, never the result.
@@ -82,8 +85,11 @@ def url_verdicts(pages: DataFrame, rules: DataFrame, blocks: int = 1024, otherwi
             .withColumn("keys", F.array_distinct(F.array(*possible))).withColumn("bloom", F.lit(bloom))
             .withColumn("keys", passing).drop("bloom")
             .withColumn("key", F.explode_outer("keys")).withColumn("key", F.coalesce("key", nothing)))
+    listed = keyed.select("key", "verdict")
+    # Most URLs may fit one rule, so pages are shuffled by rule only for lists too long to send around.
+    listed = F.broadcast(listed) if keyed.count() <= BROADCAST_RULES else listed
     best = F.max(F.when(F.col("verdict").isNotNull(), F.struct(F.length("key"), "key", "verdict")))
-    return (rows.join(keyed.select("key", "verdict"), "key", "left")
+    return (rows.join(listed, "key", "left")
             .groupBy("row", "page_id", "host", "path").agg(best.alias("best"))
             .select("page_id", "host", "path", F.col("best.key").alias("rule"),
                     F.coalesce("best.verdict", F.lit(otherwise)).alias("verdict")))

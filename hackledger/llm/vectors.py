@@ -6,9 +6,9 @@ close agree on a long beginning of the string in some pass and meet there;
 the number of passes follows from the number of vectors and the recall asked
 for. How many signs a vector must share with another to meet it is measured in
 every pass. Vectors in dense regions, where that is too many for the recall,
-are compared again among themselves: by new passes while these settle most of
-them, and then all with all by matrix products, as small tables are at once.
-Verified pairs are joined into groups.
+are compared again among themselves by new passes, up to a number of rounds.
+Verified pairs are joined into groups, so a pair that never met is still in
+one group if others connect it.
 
 A group's links are then counted exactly, whatever the window was: members
 are binned by their angle to the group's first vector. Two members whose
@@ -35,6 +35,8 @@ SIGNS = 63
 BLOCK = 8192
 #: Bins that the linking angle is divided into.
 BINS = 64
+#: Rounds of passes that a vector takes part in at most.
+ROUNDS = 3
 
 
 def passes_needed(vectors: int, window: int, cosine: float, recall: float) -> int:
@@ -81,53 +83,23 @@ def signs_to_meet(runs: np.ndarray, window: int) -> np.ndarray:
     return need
 
 
-def block_links(nodes: np.ndarray, vectors: np.ndarray, left: np.ndarray, right: np.ndarray, cosine: float) -> np.ndarray:
-    """For each vector the smallest node that links between the places ``left`` and ``right`` connect it with."""
-    roots, others = nodes.copy(), vectors[right].T
-    for start in range(0, len(left), 256):
-        some = left[start:start + 256]
-        near = vectors[some] @ others >= cosine
-        for i in np.flatnonzero(near.any(1)):
-            met = np.append(roots[right[near[i]]], roots[some[i]])
-            if (met != met[0]).any():
-                roots[np.isin(roots, met)] = met.min()
-    return roots
-
-
-def all_links(classes: DataFrame, vectors: int, cosine: float) -> DataFrame:
-    """Links ``node``, ``root`` of all pairs, compared in blocks; no pair is listed."""
-    parts = math.ceil(vectors / BLOCK)
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        nodes, part = rows["node"].to_numpy(), rows["part"].to_numpy()
-        left, right = np.flatnonzero(part == rows["a"].iloc[0]), np.flatnonzero(part == rows["b"].iloc[0])
-        roots = block_links(nodes, np.stack(rows["v"].to_list()), left, right, cosine)
-        return pd.DataFrame({"node": nodes, "root": roots})[roots != nodes]
-
-    dealt = classes.select("node", "v", F.size("v").alias("size"), F.pmod(F.xxhash64("node"), F.lit(parts)).alias("part"))
-    other = F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("other")
-    pairs = dealt.select("*", other).withColumns({"a": F.least("part", "other"), "b": F.greatest("part", "other")}).drop("other")
-    return pairs.groupBy("size", "a", "b").applyInPandas(compare, "node long, root long").distinct()
-
-
-def near_links(classes: DataFrame, cosine: float, window: int, recall: float, seed: int, direct: int = 65_536) -> DataFrame:
-    """Links ``node``, ``root`` that hold each linked pair with chance ``recall`` at least, however dense its region is.
+def near_links(classes: DataFrame, cosine: float, window: int, recall: float, seed: int, rounds: int = ROUNDS) -> DataFrame:
+    """Links ``node``, ``root`` that hold each linked pair with chance ``recall``.
 
-    At most ``direct`` vectors are compared all with all.
+    Vectors that one round of passes leaves below that chance go through the
+    next one; those still open after the last, in very dense regions, keep the
+    links found so far. Work grows with the number of vectors only.
     """
-    rest, count, links = classes, classes.count(), []
-    while count > direct:
-        met = materialize(projection_links(rest, cosine, window, recall, seed + len(links)), "vector-links")
+    rest, links = classes, []
+    for number in range(rounds):
+        met = materialize(projection_links(rest, cosine, window, recall, seed + number), "vector-links")
         links.append(met.where("root != node").select("node", "root"))
         # A pair is only open if both of its vectors are.
         missed = met.groupBy("node").agg(F.sum("missed").alias("missed")).where(F.col("missed") > math.log(1 - recall))
         rest = materialize(rest.join(missed.select("node"), "node"), "open-vectors")
-        before, count = count, rest.count()
-        if count > before / 2:
+        if number + 1 < rounds and rest.isEmpty():
             break
-    if count:
-        links.append(all_links(rest, count, cosine))
-    return reduce(DataFrame.union, links) if links else classes.selectExpr("node", "node as root").limit(0)
+    return reduce(DataFrame.union, links)
 
 
 def _dot(a: str, b: str) -> Column:

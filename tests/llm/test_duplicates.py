@@ -6,9 +6,11 @@ import hashlib
 import random
 
 import numpy as np
+import pandas as pd
 import xxhash
 
 from hackledger.llm import exact, simhash, vectors
+from hackledger.operators.graph import connected_components
 from tests.llm.helpers import empty_documents, groups_by_links, odd_documents
 
 
@@ -147,7 +149,23 @@ def test_dense_regions_lose_no_link(spark):
     classes = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "node long, v array<double>")
     near = rows @ rows.T >= 0.95
     root = groups_by_links(range(len(rows)), lambda a, b: near[a, b])
-    for direct in (0, 5000):
-        links = {(r["node"], r["root"]) for r in vectors.near_links(classes, 0.95, 4, 0.9999, 9, direct).collect()}
-        assert all(root[a] == root[b] for a, b in links)
-        assert groups_by_links(range(len(rows)), lambda a, b: (a, b) in links or (b, a) in links) == root
+    links = {(r["node"], r["root"]) for r in vectors.near_links(classes, 0.95, 4, 0.9999, 9).collect()}
+    assert all(root[a] == root[b] for a, b in links)
+    assert groups_by_links(range(len(rows)), lambda a, b: (a, b) in links or (b, a) in links) == root
+
+
+def test_recall_of_the_passes_on_a_large_table(spark):
+    """Among 50,000 made-up vectors, a third in one dense region, nearly all true pairs end in one group."""
+    r = np.random.default_rng(8)
+    unit = lambda v: v / np.linalg.norm(v, axis=-1, keepdims=True)
+    size, pairs = 48, 1000
+    dense = unit(unit(r.normal(size=size)) + 0.4 * unit(r.normal(size=(16_000, size))))
+    rest = unit(r.normal(size=(33_000, size)))
+    first = np.concatenate((dense[:pairs // 2], rest[:pairs // 2]))
+    rows = np.concatenate((dense, rest, unit(first + 0.3 * unit(r.normal(size=first.shape)))))
+    true = [(i if i < pairs // 2 else len(dense) + i - pairs // 2, 49_000 + i) for i in range(pairs)]
+    true = [(a, b) for a, b in true if rows[a] @ rows[b] >= 0.95]
+    table = spark.createDataFrame(pd.DataFrame({"node": np.arange(len(rows)), "v": [v.tolist() for v in rows]}), "node long, v array<double>")
+    found = connected_components(vectors.near_links(table, 0.95, 32, 0.9999, 9), "node", "root")
+    group = {x["node"]: x["component"] for x in found.collect()}
+    assert len(true) > 800 and np.mean([group.get(a, -1) == group.get(b, -2) for a, b in true]) >= 0.99

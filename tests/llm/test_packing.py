@@ -43,6 +43,16 @@ def test_pieces_hold_the_tokenizers_ids(spark):
     assert packing.packed_documents(empty_documents(spark), packing.default_tokenizer()).count() == 0
 
 
+def test_ids_of_words_with_any_letter():
+    """Every letter outside the large ideographic blocks, inside words and before punctuation."""
+    definition = open(packing.default_tokenizer(), encoding="utf-8").read()
+    letters = [chr(c) for c in range(0x80, 0x3400) if chr(c).isalpha()] + [chr(c) for c in range(0xA000, 0x1F000, 7) if chr(c).isalpha()]
+    texts = [t for c in letters for t in (f"a{c}, x", f"{c}b. {c}", f"A{c.upper()}! Y?")] + ["TARİHİ, x"]
+    want = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    got = packing.WordTokenizer.get(definition, "<u4").encode(texts)
+    assert [t for t, g, w in zip(texts, got, want) if np.frombuffer(g, "<u4").tolist() != w.ids] == []
+
+
 def _one_by_one(lengths, size):
     rooms = []
     for length in sorted(lengths, reverse=True):

@@ -31,3 +31,30 @@ def test_stages_keep_what_they_should(spark, scratch):
     assert set(distinct) <= set(single) and set(range(2, 60)) <= set(distinct)
     assert set(mixed) <= set(distinct)
     assert corpus_pipeline.run(spark, scratch).count() >= len(set(mixed))
+
+
+def test_rows_that_share_an_id_and_clashing_columns(spark):
+    """Made-up rows: the same id with different texts, a repeated row, null ids, and columns named like those used inside."""
+    r = random.Random(3)
+    text = lambda: " ".join("".join(r.choices("abcdefgh", k=6)) for _ in range(200))
+    a, b, c = text(), text(), text()
+    rows = [(5, a), (5, b), (5, b), (3, a.upper()), (None, c), (None, c), (7, None), (8, "")]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], DOCS)
+    for name in ("key", "kept_key", "number", "doc", "digest", "target", "block", "shard", "shards", "order", "source_size", "mark"):
+        docs = docs.selectExpr("*", f"'clash' AS {name}")
+    stage = dict(corpus_pipeline.STAGES)
+    left = lambda df: sorted((x["doc_id"] is None, x["doc_id"] or 0, x["text"] or "") for x in df.collect())
+    single = stage["exact dedup"](spark, docs, "")
+    assert single.columns == docs.columns
+    assert left(single) == sorted([(False, 5, a), (False, 5, b), (False, 3, a.upper()), (True, 0, c), (False, 8, "")])
+    distinct = stage["near dedup"](spark, single, "")
+    assert left(distinct) == sorted([(False, 5, b), (False, 3, a.upper()), (True, 0, c), (False, 8, "")])
+    mixed = stage["source mix"](spark, distinct, "")
+    assert mixed.columns == docs.columns and set(left(mixed)) == set(left(distinct))
+    assert {x["target"] for x in mixed.collect()} == {"clash"}
+
+
+def test_empty_table(spark, scratch):
+    spark.createDataFrame([], DOCS).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0

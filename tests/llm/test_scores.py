@@ -63,12 +63,35 @@ def test_long_texts_are_cut_between_words():
     text = "ab cde " * 300_000
     parts = list(quality.text_blocks([text]))
     assert len(parts) > 1
-    words = sum(len(b) for b in (quality.subword_buckets(c)[1] for _, c in parts))
+    words = sum(len(quality.subword_buckets(c, n)[1]) for n, c in parts)
     assert words == 600_000 + 1_500_000
 
 
-def test_denied_and_reported_insults_are_told_apart():
+def test_quality_scores_do_not_depend_on_neighbours(spark):
+    """A text scores the same alone as after one that ends with its first word."""
+    model = quality.QualityModel(np.random.default_rng(1).normal(size=1 << quality.BITS).astype(np.float32), 0.1)
+    texts = ["alpha beta", "beta gamma", "gamma gamma", "gamma", None, "", "beta"]
+    together = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    scores = {r["doc_id"]: r["score"] for r in quality.quality_scores(together, model).collect()}
+    for i in scores:
+        assert quality.quality_scores(together.where(f"doc_id = {i}"), model).first()["score"] == pytest.approx(scores[i], abs=1e-12)
+
+
+def test_the_clause_decides_what_an_insult_counts():
+    """Made-up clauses: addressing someone counts more than a bare word, denying or quoting less, aiming at nobody little."""
+    model = toxicity.ToxicityModel({"idiot": 3.0})
+    score = {t: float(model.scores(np.array([toxicity.clause_sum(t, model)]))[0]) for t in (
+        "you idiot", "an idiot", "you are not an idiot", "he said you idiot", "I will kill you", "I will not kill you",
+        "kill the process", "he said I will kill you", "", "not today. you idiot", "not so very long ago you idiot")}
+    assert score["you idiot"] > score["an idiot"] > score["he said you idiot"] > score["you are not an idiot"] > score[""]
+    assert score["I will kill you"] > score["he said I will kill you"] > score["I will not kill you"]
+    assert score["I will kill you"] > 0.5 > 0.1 > score["kill the process"]
+    assert score["not today. you idiot"] == score["not so very long ago you idiot"] == score["you idiot"]
+
+
+def test_long_texts_are_read_clause_by_clause(monkeypatch):
     model = toxicity.ToxicityModel({"idiot": 3.0})
-    states = [np.flatnonzero(toxicity.clause_sums(t, model)).tolist()
-              for t in ("you idiot", "you are not an idiot", "he said you idiot", "idiot. not you")]
-    assert all(len(s) == 1 for s in states) and len({s[0] for s in states}) == 4
+    text = "he said you idiot, not. " * 40 + "you idiot"
+    whole = toxicity.clause_sum(text, model)
+    monkeypatch.setattr(toxicity, "BLOCK", 10)
+    assert toxicity.clause_sum(text, model) == pytest.approx(whole) and whole > 0
