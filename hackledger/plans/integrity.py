@@ -16,6 +16,7 @@ reason, the row as JSON and how many copies of it there are.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from hackledger.functions.core import is_stage, utc_timestamp
 from hackledger.operators.running import global_row_number
 from hackledger.plans import sqlfrag as q
 from hackledger.schema import MAX_SCORE, SPECS, TABLE_NAMES, TableSpec
-from hackledger.session import materialize, work_dir
+from hackledger.session import materialize, run_together, work_dir
 from hackledger.sources.parquet import write_table
 from hackledger.sources.tables import read_table
 
@@ -294,14 +295,15 @@ def run_check_unique(spark: SparkSession, folder: str, target: str | None = None
     """
     target = target or work_dir(spark, "unique")
     tables = read_record_tables(spark, folder)
-    rejected = []
-    for name, df in tables.items():
+
+    def split(name: str) -> tuple[str, DataFrame]:
         spec = SPECS[name]
-        marked = materialize(mark_repeats(df, spec.keys, spec.primary_key), f"repeats-{name}")
+        marked = materialize(mark_repeats(tables[name], spec.keys, spec.primary_key), f"repeats-{name}")
         kept, others = split_repeats(marked, spec.primary_key)
         write_table(kept, target, name)
-        rejected.append((name, others))
-    write_quarantine(rejected, target)
+        return name, others
+
+    write_quarantine(run_together([partial(split, name) for name in tables]), target)
     return check_unique(tables)
 
 

@@ -5,8 +5,14 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
@@ -34,6 +40,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/hackledger-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def run_together(jobs: Iterable[Callable[[], T]], most: int = 6) -> list[T]:
+    """Results of independent jobs, up to ``most`` of them running at a time, so small ones share the executors."""
+    with ThreadPoolExecutor(most) as pool:
+        return [f.result() for f in [pool.submit(job) for job in jobs]]
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to a fresh folder in the shared checkpoint folder and read it back.
 
