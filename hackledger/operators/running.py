@@ -127,6 +127,26 @@ def previous_row(
           .alias(f"{prefix}{c}") for c in carry])
 
 
+def as_of(df: DataFrame, changes: DataFrame, key: str, time: str, change_time: str, ties: Sequence[str],
+          carry: Sequence[str], bucket_width: int) -> DataFrame:
+    """Attach to each row the values of ``carry`` from the latest change of its key at or before its time.
+
+    Changes at the same time are ranked by the columns ``ties``, the greatest
+    winning. Rows without a key, a time or an earlier change get NULLs. Both
+    sides are read once and a hot key is spread over buckets of
+    ``bucket_width`` microseconds; no pair of a row and a change is formed.
+    """
+    change = F.struct(F.unix_micros(change_time).alias("_at"), *ties, F.struct(*carry).alias("_carry"))
+    rows = df.select(F.col(key).alias("_key"), F.unix_micros(time).alias("_at"), F.struct(*df.columns).alias("_row"))
+    empty = F.lit(None).cast(rows.schema["_row"].dataType)
+    events = changes.select(F.col(key).alias("_key"), F.unix_micros(change_time).alias("_at"), empty.alias("_row"), change.alias("_change"))
+    events = events.unionByName(rows, allowMissingColumns=True).where("_at is not null")
+    found = prefix_aggregates(events.where("_key is not null"), ["_key"], "_at", {"_last": ("max", F.col("_change"))}, bucket_width, inclusive=True)
+    alone = rows.where("_key is null or _at is null").select("_row", F.lit(None).cast(found.schema["_last"].dataType).alias("_last"))
+    return (found.where("_row is not null").select("_row", "_last").unionByName(alone)
+            .select("_row.*", *[F.col(f"_last._carry.{c}").alias(c) for c in carry]))
+
+
 def global_row_number(df: DataFrame, order: str | Sequence[str], bucket_width: int,
                       name: str = "row_number", keys: Sequence[str] = ()) -> DataFrame:
     """1-based position of each row in ascending ``order`` (within ``keys``), gap-free.

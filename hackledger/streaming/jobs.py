@@ -1,21 +1,17 @@
-"""Structured Streaming versions of the write rules and live reports.
+"""Structured Streaming versions of the live reports, and what all streams share.
 
 Every job reads the request log (or the stage history) as a stream of Parquet
 files, and keeps its progress in a checkpoint, so a stopped query restarted on the same checkpoint
 neither loses nor repeats output. The final result after the whole stream
 equals the batch result however the input is split into micro-batches.
 
-Arrival order is ``seq``. A request may still reach the stream after others
-with a higher ``seq``: the write rules then judge its group again, so late
-requests get an outcome and later ones a corrected one. Redelivered copies
-repeat a ``seq`` and are dropped.
+Redelivered requests repeat a ``seq`` and are dropped. The write rules over the
+request stream are in ``streaming.live``.
 
 Sinks:
 
 * the copy of the request log uses the Parquet file sink, whose commit log
   makes each micro-batch visible exactly once;
-* outcomes of the write rules are appended with their micro-batch's number,
-  and readers take the newest one of each request;
 * keyed tables (daily counts, latest stage, project snapshot) are upserted
   with ``foreachBatch`` into versioned folders: batch ``n`` writes version
   ``n`` from the last committed version, so a replayed batch rewrites the
@@ -32,19 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hackledger.functions.core import is_stage, utc_date
-from hackledger.plans.write_path import (
-    ADMIT_MENTOR_ASSIGNMENTS_SQL,
-    ADMIT_TEAM_MEMBERS_SQL,
-    SUBMIT_EVALUATIONS_SQL,
-    admit_mentor_assignments,
-    admit_team_members,
-    apply_status_updates,
-    evaluation_tables,
-    history_rows,
-    submit_evaluations,
-)
 from hackledger.session import work_dir
-from hackledger.sources.parquet import append_table, write_table
 from hackledger.sources.tables import read_table, table_path
 
 # ---------------------------------------------------------------------------
@@ -253,132 +237,6 @@ def run_stream_project_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return snap.select("id", "team_id", "current_status", "updated_at", "updates")
 
 
-# ---------------------------------------------------------------------------
-# Write rules over the request stream
-# ---------------------------------------------------------------------------
-
-
-def judge_requests(requests: DataFrame, groups: dict[str, str], rule: Callable[[DataFrame], DataFrame],
-                   target: str, checkpoint: str) -> None:
-    """Apply a batch rule to the request stream, keeping earlier outcomes right when requests arrive late.
-
-    ``groups`` maps each request kind to the column whose requests influence
-    one another. Every micro-batch is stored at ``target``; then ``rule``
-    judges all stored requests of the groups that it touched, and the
-    outcomes (one row for each ``seq``) are stored as the newest ones. A
-    request of a null group influences no other and is judged alone.
-    Redelivered requests and replayed micro-batches change nothing.
-    """
-    group = F.coalesce(*[F.when(F.col("kind") == kind, F.col(column)) for kind, column in groups.items()])
-
-    def judge(batch: DataFrame, epoch: int) -> None:
-        rows = batch.where(F.col("kind").isin(*groups)).withColumn("grp", group)
-        rows.write.mode("append").parquet(f"{target}/requests/epoch={epoch}")
-        stored = batch.sparkSession.read.schema(rows.schema.add("epoch", "long")).parquet(f"{target}/requests")
-        new = stored.where(F.col("epoch") == epoch)
-        touched = new.select("kind", "grp").distinct()
-        again = (stored.join(touched, ["kind", "grp"], "left_semi").unionByName(new.where("grp IS NULL"))
-                 .drop("epoch", "grp").dropDuplicates(["seq"]))
-        rule(again).write.mode("append").parquet(f"{target}/outcomes/epoch={epoch}")
-
-    run_available(requests.writeStream.foreachBatch(judge).option("checkpointLocation", checkpoint))
-
-
-def latest_outcomes(spark: SparkSession, target: str) -> DataFrame:
-    """The newest outcome of every request judged by ``judge_requests``."""
-    stored = spark.read.parquet(f"{target}/outcomes")
-    row = F.struct(*[c for c in stored.columns if c != "epoch"])
-    return stored.groupBy("seq").agg(F.max_by(row, "epoch").alias("o")).select("o.*")
-
-
-def stream_status_log(requests: DataFrame, project: DataFrame, target: str, checkpoint: str) -> None:
-    """Judge stage updates per project; ``status_log`` reads the resulting history rows."""
-    def rule(rows: DataFrame) -> DataFrame:
-        return apply_status_updates(rows, project).select(
-            "seq", "project_id", "status", F.col("requested_at").alias("changed_at"), "changed_by", "logged")
-
-    judge_requests(requests, {"set_status": "project_id"}, rule, target, checkpoint)
-
-
-def status_log(spark: SparkSession, target: str) -> DataFrame:
-    """One history row for each real stage change, per project, in arrival order."""
-    return latest_outcomes(spark, target).where("logged").drop("logged")
-
-
-def run_stream_status_log(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Stream the stage updates, then append their log rows to the status history in ``target``."""
-    base = work_dir(spark, "status-log")
-    stream_status_log(stream_table(spark, folder, "change_request"), read_table(spark, folder, "project"),
-                      f"{base}/log", f"{base}/ck")
-    log = status_log(spark, f"{base}/log")
-    append_table(history_rows(log.withColumnRenamed("changed_at", "requested_at"), F.col("status"),
-                              read_table(spark, folder, "project_status_history")),
-                 target or f"{base}/tables", "project_status_history")
-    return log
-
-
-ADMISSION_TABLES = ("team", "hackathon", "participant", "team_participant", "mentor", "team_mentor")
-
-
-def stream_admission(requests: DataFrame, tables: dict[str, DataFrame], target: str, checkpoint: str) -> None:
-    """Membership quotas per team and mentor quotas per mentor over the request stream."""
-    def rule(rows: DataFrame) -> DataFrame:
-        t = tables
-        members = admit_team_members(rows, t["team_participant"], t["team"], t["hackathon"], t["participant"])
-        mentors = admit_mentor_assignments(rows, t["team_mentor"], t["mentor"], t["team"])
-        return members.select("seq", F.lit("join_team").alias("kind"), "team_id",
-                              F.col("participant_id").alias("member_id"), "role", "outcome").unionByName(
-            mentors.select("seq", F.lit("assign_mentor").alias("kind"), "team_id",
-                           F.col("mentor_id").alias("member_id"), F.lit(None).cast("string").alias("role"), "outcome"))
-
-    judge_requests(requests, {"join_team": "team_id", "assign_mentor": "mentor_id"}, rule, target, checkpoint)
-
-
-def run_stream_admission(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Stream the quota requests, then append the admitted ones to the two bridge tables in ``target``.
-
-    Tables are appended to after the stream has caught up, since a late request can still change an outcome.
-    """
-    base = work_dir(spark, "admission")
-    tables = {n: read_table(spark, folder, n) for n in ADMISSION_TABLES}
-    stream_admission(stream_table(spark, folder, "change_request"), tables, f"{base}/outcomes", f"{base}/ck")
-    out = latest_outcomes(spark, f"{base}/outcomes")
-    admitted, target = out.where("outcome = 'admitted'"), target or f"{base}/tables"
-    append_table(admitted.where("kind = 'join_team'").select(
-        "team_id", F.col("member_id").alias("participant_id"), "role"), target, "team_participant")
-    append_table(admitted.where("kind = 'assign_mentor'").select(
-        "team_id", F.col("member_id").alias("mentor_id")), target, "team_mentor")
-    return out.drop("role")
-
-
-def stream_evaluation_submissions(requests: DataFrame, project: DataFrame, judge: DataFrame,
-                                  evaluation: DataFrame, target: str, checkpoint: str) -> None:
-    """Score submissions over the request stream.
-
-    Accepted outcomes are the scores to append and the Delivered-to-Evaluated
-    changes to log. A project has one team, so submissions group by team.
-    """
-    def rule(rows: DataFrame) -> DataFrame:
-        return submit_evaluations(rows, project, judge, evaluation).select(
-            "seq", "project_id", "judge_id", "score", "outcome", "feedback", "requested_at", "changed_by")
-
-    judge_requests(requests, {"submit_evaluation": "team_id"}, rule, target, checkpoint)
-
-
-def run_stream_evaluation_submissions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Stream the score submissions, then write accepted scores, their log rows and the new project table."""
-    base = work_dir(spark, "submissions")
-    t = {n: read_table(spark, folder, n) for n in ("project", "judge", "evaluation", "project_status_history")}
-    stream_evaluation_submissions(stream_table(spark, folder, "change_request"), t["project"],
-                                  t["judge"], t["evaluation"], f"{base}/outcomes", f"{base}/ck")
-    out, target = latest_outcomes(spark, f"{base}/outcomes"), target or f"{base}/tables"
-    tables = evaluation_tables(out, t["project"], t["evaluation"], t["project_status_history"])
-    write_table(tables["project"], target, "project")
-    append_table(tables["project_status_history"], target, "project_status_history")
-    append_table(tables["evaluation"], target, "evaluation")
-    return out.select("seq", "project_id", "judge_id", "score", "outcome")
-
-
 # DuckDB statements of the final results, for the tests: each stream must end
 # where the batch rule applied to the whole log ends.
 
@@ -408,22 +266,3 @@ SELECT p.id, p.team_id, COALESCE(l.status, p.current_status) AS current_status,
        COALESCE(l.updates, 0) AS updates
 FROM project p LEFT JOIN latest l ON l.project_id = p.id
 """
-
-STREAM_STATUS_LOG_SQL = """
-WITH v AS (SELECT DISTINCT seq, project_id, status, requested_at, changed_by FROM change_request
-           WHERE kind = 'set_status' AND requested_at IS NOT NULL
-             AND status IN ('Idea', 'Approved', 'In Development', 'Delivered', 'Evaluated')
-             AND project_id IN (SELECT id FROM project)),
-     a AS (SELECT v.*, LAG(status) OVER (PARTITION BY project_id ORDER BY seq) AS prev FROM v)
-SELECT seq, project_id, status, requested_at AS changed_at, changed_by FROM a
-WHERE (CASE WHEN prev IS NULL THEN (SELECT x.current_status FROM project x WHERE x.id = a.project_id)
-            ELSE prev END) IS DISTINCT FROM status
-"""
-
-STREAM_EVALUATION_SUBMISSIONS_SQL = SUBMIT_EVALUATIONS_SQL
-
-STREAM_ADMISSION_SQL = f"""
-SELECT seq, 'join_team' AS kind, team_id, participant_id AS member_id, outcome FROM ({ADMIT_TEAM_MEMBERS_SQL})
-UNION ALL
-SELECT seq, 'assign_mentor' AS kind, team_id, mentor_id AS member_id, outcome FROM ({ADMIT_MENTOR_ASSIGNMENTS_SQL})
-"""

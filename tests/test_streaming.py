@@ -100,50 +100,3 @@ def test_project_snapshot_equals_batch(spark, odd, streams):
             .select("id", "team_id", "current_status", "updated_at",
                     F.coalesce("updates", F.lit(0)).alias("updates")))
     assert _sorted(rows_of(got.select(*want.columns))) == _sorted(rows_of(want))
-
-
-def test_status_log_equals_batch(spark, odd, streams):
-    project = read_table(spark, odd, "project")
-    streams("change_request", lambda s: S.stream_status_log(s, project, out_dir[0], out_dir[1]))
-    got = S.status_log(spark, out_dir[0])
-    batch = W.apply_status_updates(read_table(spark, odd, "change_request"), project)
-    want = batch.where("logged").select("seq", "project_id", "status",
-                                        F.col("requested_at").alias("changed_at"), "changed_by")
-    assert _sorted(rows_of(got.select(*want.columns))) == _sorted(rows_of(want))
-
-
-def test_admission_equals_batch(spark, odd, streams):
-    t = {n: read_table(spark, odd, n) for n in S.ADMISSION_TABLES}
-    streams("change_request", lambda s: S.stream_admission(s, t, out_dir[0], out_dir[1]))
-    got = {r.seq: r.outcome for r in S.latest_outcomes(spark, out_dir[0]).collect()}
-    cr = read_table(spark, odd, "change_request")
-    members = W.admit_team_members(cr, t["team_participant"], t["team"], t["hackathon"], t["participant"])
-    mentors = W.admit_mentor_assignments(cr, t["team_mentor"], t["mentor"], t["team"])
-    want = {r.seq: r.outcome for r in members.select("seq", "outcome").union(
-        mentors.select("seq", "outcome")).collect()}
-    assert got == want
-
-
-def test_submissions_equal_batch(spark, odd, streams):
-    t = {n: read_table(spark, odd, n) for n in ("project", "judge", "evaluation")}
-    streams("change_request", lambda s: S.stream_evaluation_submissions(
-        s, t["project"], t["judge"], t["evaluation"], out_dir[0], out_dir[1]))
-    got = S.latest_outcomes(spark, out_dir[0])
-    want = W.submit_evaluations(read_table(spark, odd, "change_request"), t["project"], t["judge"],
-                                t["evaluation"]).select("seq", "project_id", "judge_id", "score", "outcome")
-    assert _sorted(rows_of(got.select(*want.columns))) == _sorted(rows_of(want))
-
-
-def test_late_requests_get_outcomes_and_correct_later_ones(spark, odd, scratch):
-    """Files hold the requests in shuffled order, and the query stops and restarts between them."""
-    requests = read_table(spark, odd, "change_request").dropDuplicates(["seq"])
-    project = read_table(spark, odd, "project")
-    folder = os.path.join(scratch, "late")
-    for i in (2, 0, 1):
-        requests.where(F.pmod(F.hash("seq"), F.lit(3)) == i).coalesce(1).write.mode("append").parquet(folder)
-        stream = spark.readStream.schema(requests.schema).option("maxFilesPerTrigger", "1").parquet(folder)
-        S.stream_status_log(stream, project, out_dir[0], out_dir[1])
-    want = W.apply_status_updates(requests, project).where("logged").select(
-        "seq", "project_id", "status", F.col("requested_at").alias("changed_at"), "changed_by")
-    got = S.status_log(spark, out_dir[0]).select(*want.columns)
-    assert _sorted(rows_of(got)) == _sorted(rows_of(want))

@@ -11,8 +11,9 @@ from hackledger.plans import analytics as A
 from hackledger.plans import integrity as I
 from hackledger.plans import write_path as W
 from hackledger.schema import SPECS, STAGES, TABLE_NAMES
+from hackledger.sources.store import TableStore
 from hackledger.sources.tables import read_table
-from hackledger.streaming import jobs as S
+from hackledger.streaming import live as LV
 
 
 def _requests(spark, folder, kind):
@@ -77,19 +78,22 @@ def test_scores_are_written(spark, sf001, scratch):
 
 
 @pytest.mark.parametrize("stream,batch,tables", [
-    (S.run_stream_admission, (W.run_admit_team_members, W.run_admit_mentor_assignments),
+    (LV.run_stream_admission, (W.run_admit_team_members, W.run_admit_mentor_assignments),
      ("team_participant", "team_mentor")),
-    (S.run_stream_status_log, (W.run_apply_status_updates,), ("project_status_history",)),
-    (S.run_stream_evaluation_submissions, (W.run_submit_evaluations,),
-     ("evaluation", "project_status_history", "project"))])
-def test_streams_write_what_the_batch_rules_write(spark, odd, scratch, stream, batch, tables):
+    (LV.run_stream_status_log, (W.run_apply_status_updates,), ("project_status_history",)),
+    (LV.run_stream_evaluation_submissions, (W.run_submit_evaluations,), ("evaluation", "project_status_history"))])
+def test_streams_add_what_the_batch_rules_write(spark, odd, scratch, stream, batch, tables):
     stream(spark, odd, f"{scratch}/stream")
     for job in batch:
         job(spark, odd, target=f"{scratch}/batch")
     for name in tables:
-        got, want = (read_table(spark, f"{scratch}/{side}", name) for side in ("stream", "batch"))
-        assert got.columns == want.columns
+        want = read_table(spark, odd, name).unionByName(read_table(spark, f"{scratch}/batch", name))
+        got = TableStore(spark, f"{scratch}/stream").read(name, SPECS[name].schema)
         assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0, name
+    if "project_status_history" in tables:
+        stages = [df.select("id", "current_status") for df in (
+            LV.current_projects(TableStore(spark, f"{scratch}/stream")), read_table(spark, f"{scratch}/batch", "project"))]
+        assert stages[0].exceptAll(stages[1]).count() == 0
 
 
 def test_initial_stages_are_appended(spark, odd, scratch):
