@@ -14,8 +14,11 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import struct
 from collections import ChainMap
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -34,6 +37,21 @@ LENGTH_GROUPS = 256
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
+#: Latin letters that normalisation only lower-cases, as Python does.
+_LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-įıĲ-ſ]+")
+
+
+class ModelCharacters(dict):
+    """How a tokenizer's model writes each character."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+
+    def __missing__(self, code: int) -> str:
+        self[code] = "".join(p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(chr(code)))
+        return self[code]
+
+
 class WordTokenizer:
     """Token ids of texts by a tokenizer that treats white-space separated words independently.
 
@@ -47,9 +65,9 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer, self.dtype, self.known = Tokenizer.from_str(definition), dtype, {}
+        self.tokenizer, self.code, self.known = Tokenizer.from_str(definition), {"<u2": "H", "<u4": "I"}[dtype], {}
         # Normal lower-case words can go straight to the model, written in its own characters, if that gives the same ids.
-        self.characters: dict[int, str] = {}
+        self.characters = ModelCharacters(self.tokenizer)
         self.normal = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
         self.lowers = self.normal("WORD") == "word"
         self.direct = all(self._plain_ids(w) == self.tokenizer.encode(w, add_special_tokens=False).ids
@@ -57,9 +75,6 @@ class WordTokenizer:
 
     def _plain_ids(self, word: str) -> list[int]:
         """Ids of a word of lower-case letters in composed form."""
-        for c in word:
-            if ord(c) not in self.characters:
-                self.characters[ord(c)] = "".join(p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(c))
         return [t.id for t in self.tokenizer.model.tokenize(word.translate(self.characters))]
 
     @classmethod
@@ -77,31 +92,35 @@ class WordTokenizer:
         the punctuation after them, so such words stay whole too.
         """
         core = word.rstrip(".,;:!?")
-        if core.isascii() and core.isalpha():
+        if _LATIN.fullmatch(core):
             return core.lower() if self.lowers else core, word[len(core):]
         return (core, word[len(core):]) if core.isalpha() and self.normal(core).isalpha() else (word, "")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids, as little-endian numbers of the chosen type."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        known, fresh = self.known, {}
-        found = [list(map(known.get, words)) for words in split]
-        parts = {w: self._split(w) for words, ids in zip(split, found) for w, i in zip(words, ids) if i is None}
+        # Every word of the batch is looked up once; the texts are then put together from this small table.
+        words = list(dict.fromkeys(chain.from_iterable(split)))
+        known, table, fresh = self.known, dict(zip(words, map(self.known.get, words))), {}
+        parts = {w: self._split(w) for w, ids in table.items() if ids is None}
         new = {p for both in parts.values() for p in both if p not in known}
-        # Up to U+017F, letters that are their own lower case are left alone by the tokenizer's normalisation.
-        plain = {p for p in new if self.direct and p.isalpha() and max(p) < "\u0180" and p == p.lower()}
+        plain = {p for p in new if self.direct and _LATIN.fullmatch(p) and p == p.lower()}
         for p in plain:
-            fresh[p] = np.array(self._plain_ids(p), self.dtype).tobytes()
+            fresh[p] = self.pack(*self._plain_ids(p))
         rest = list(new - plain)
         for p, e in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            fresh[p] = np.array(e.ids, self.dtype).tobytes()
+            fresh[p] = self.pack(*e.ids)
         either = ChainMap(fresh, known)
-        for word, (core, mark) in parts.items():
-            if word not in fresh:
-                fresh[word] = either[core] + either[mark]
-        if len(known) + len(fresh) <= CACHED_WORDS:
+        joined = {word: either[core] + either[mark] for word, (core, mark) in parts.items()}
+        table |= joined
+        if len(known) + len(fresh) + len(joined) <= CACHED_WORDS:
             known.update(fresh)
-        return [b"".join([fresh[w] if i is None else i for w, i in zip(words, ids)]) for words, ids in zip(split, found)]
+            known.update(joined)
+        return [b"".join(map(table.__getitem__, words)) for words in split]
+
+    def pack(self, *ids: int) -> bytes:
+        """Ids as little-endian numbers of the chosen type."""
+        return struct.pack(f"<{len(ids)}{self.code}", *ids)
 
 
 def default_tokenizer() -> str:
