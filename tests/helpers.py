@@ -6,6 +6,7 @@ import datetime as dt
 import glob
 import math
 import os
+import re
 from decimal import Decimal
 
 import duckdb
@@ -23,6 +24,15 @@ def duck(folder: str, sql: str):
     return cols, cur.fetchall()
 
 
+def array_items(text):
+    """Elements of an array literal without null ones; none if it does not read."""
+    token = r'(?:"(?:[^"\\]|\\.)*"|[^",{}\\\s]+(?:\s+[^",{}\\\s]+)*)'
+    if text is None or not re.fullmatch(rf"\s*\{{\s*(?:{token}\s*(?:,\s*{token}\s*)*)?\}}\s*", text, re.S):
+        return []
+    found = re.findall(token, text.strip()[1:-1], re.S)
+    return [re.sub(r"\\(.)", r"\1", t[1:-1], flags=re.S) if t[0] == '"' else t for t in found if t.upper() != "NULL"]
+
+
 def norm_value(v, places: int | None = None):
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:

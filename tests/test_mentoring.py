@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-import re
 from collections import Counter
 
 import pytest
@@ -11,6 +10,7 @@ import pytest
 from hackledger.operators.matching import match_by_label
 from hackledger.plans.mentoring import run_plan_mentor_assignments
 from hackledger.sources.tables import read_table
+from tests.helpers import array_items
 
 
 def check_matching(pairs, left, right, room):
@@ -45,12 +45,7 @@ def test_one_label_for_all(spark):
 
 
 def _items(text):
-    """Elements of a plain array literal, lower-cased; None if it does not read."""
-    token = r'(?:"(?:[^"\\]|\\.)*"|[^",{}\\\s]+(?:\s+[^",{}\\\s]+)*)'
-    if text is None or not re.fullmatch(rf"\s*\{{\s*(?:{token}\s*(?:,\s*{token}\s*)*)?\}}\s*", text, re.S):
-        return set()
-    found = re.findall(token, text.strip()[1:-1], re.S)
-    return {(re.sub(r"\\(.)", r"\1", t[1:-1]) if t[0] == '"' else t).strip().lower() for t in found if t.upper() != "NULL"}
+    return {x.strip().lower() for x in array_items(text)}
 
 
 @pytest.mark.parametrize("which", ["odd", "sf0001"])

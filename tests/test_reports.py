@@ -6,7 +6,8 @@ import pytest
 
 from hackledger.plans import analytics as A
 from hackledger.plans import reports as R
-from tests.helpers import assert_same_rows, duck
+from hackledger.sources.tables import read_table
+from tests.helpers import array_items, assert_same_rows, duck
 
 CASES = [
     (R.run_stage_duration, R.STAGE_DURATION_SQL),
@@ -64,3 +65,35 @@ ANALYTICS = [
 def test_analytics_matches_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same_rows(job(spark, folder), duck(folder, sql))
+
+
+@pytest.mark.parametrize("which", ["odd", "sf001"])
+def test_estimated_counts_are_close(spark, request, which):
+    folder = request.getfixturevalue(which)
+    rows = {n: read_table(spark, folder, n).collect() for n in ("track", "team", "team_participant", "participant")}
+    names, tracks, people = {t["id"]: t["name"] for t in rows["track"]}, {t["id"]: t["track_id"] for t in rows["team"]}, {}
+    for m in rows["team_participant"]:
+        if tracks.get(m["team_id"]) in names:
+            people.setdefault(names[tracks[m["team_id"]]], set()).add(m["participant_id"])
+    got = dict(map(tuple, R.run_approx_distinct_participants_by_track(spark, folder).collect()))
+    assert got.keys() == people.keys() and all(abs(got[k] - len(v)) <= 0.05 * len(v) for k, v in people.items())
+    events = {None: set()}
+    for p in rows["participant"]:
+        for event in (None, p["hackathon_id"]):
+            events.setdefault(event, set()).add(p["email"].strip().lower())
+    got = dict(map(tuple, A.run_approx_distinct_people(spark, folder).collect()))
+    assert got.keys() == events.keys() and all(abs(got[k] - len(v)) <= 0.03 * len(v) for k, v in events.items())
+
+
+@pytest.mark.parametrize("which", ["odd", "sf001"])
+def test_skill_demand_counts_members(spark, request, which):
+    folder = request.getfixturevalue(which)
+    rows = {n: read_table(spark, folder, n).collect() for n in ("track", "team", "team_participant", "participant")}
+    names, tracks = {t["id"]: t["name"] for t in rows["track"]}, {t["id"]: t["track_id"] for t in rows["team"]}
+    skills, want = {p["id"]: set(array_items(p["skills"])) for p in rows["participant"]}, {}
+    for m in rows["team_participant"]:
+        if tracks.get(m["team_id"]) in names:
+            for skill in skills.get(m["participant_id"], ()):
+                want.setdefault((names[tracks[m["team_id"]]], skill), set()).add(m["participant_id"])
+    got = {(r["track_name"], r["skill"]): r["members"] for r in A.run_skill_demand_by_track(spark, folder).collect()}
+    assert got == {k: len(v) for k, v in want.items()}
