@@ -75,7 +75,7 @@ def tag_rows(raw: DataFrame, spec: TableSpec, accepted: dict[str, DataFrame], no
     return mark_repeats(df.withColumn("reason", reason).drop("dangling"), spec.keys, spec.primary_key)
 
 
-def _quota(df: DataFrame, spec: TableSpec, accepted: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+def split_by_quota(df: DataFrame, spec: TableSpec, accepted: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Bridge rows admitted in key order under the team-size or mentor quota.
 
     Within a group the rows arrive in the order of the pair's other id, which
@@ -128,7 +128,7 @@ def load_dataset(spark: SparkSession, source: str, target: str, now: str | None
         ok, bad = split_repeats(tagged, spec.primary_key)
         rejected.append((spec.name, bad))
         if spec.name in ("team_participant", "team_mentor"):
-            ok, bad = _quota(ok, spec, accepted)
+            ok, bad = split_by_quota(ok, spec, accepted)
             rejected.append((spec.name, bad))
         write_table(ok, base, spec.name)
         accepted[spec.name] = read_table(spark, base, spec.name)

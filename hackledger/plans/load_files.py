@@ -44,7 +44,7 @@ _FORMATS = {
 }
 _KEY = "kind string, value string, load_id long"
 _OUTCOME = "load_id long, outcome string, failed_table string, row_count long"
-_FAILURE = "load_id long, table_name string, reason string, records long"
+FAILURE = "load_id long, table_name string, reason string, records long"
 PUBLISHED, REJECTED = "published", "rejected"
 
 
