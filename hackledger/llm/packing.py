@@ -16,12 +16,12 @@ import json
 import os
 import re
 import struct
-from collections import ChainMap
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -32,13 +32,17 @@ from hackledger.sources.tables import read_table
 SEQUENCE = 2048
 #: Words whose ids a Python worker remembers (about 200 bytes each).
 CACHED_WORDS = 1_000_000
+#: Text that is tokenised at once, or a single longer text.
+BLOCK_BYTES = 8 << 20
 #: Groups that the pieces of one length are numbered in.
 LENGTH_GROUPS = 256
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
+_PIECE_TYPES = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 
 
 #: Latin letters that normalisation only lower-cases, as Python does.
 _LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-įıĲ-ſ]+")
+_LATIN_WORD = rf"\A(?P<core>{_LATIN.pattern})(?P<mark>[.,;:!?]*)\z"
 
 
 class ModelCharacters(dict):
@@ -85,38 +89,52 @@ class WordTokenizer:
             cls.loaded = key, cls(definition, dtype)
         return cls.loaded[1]
 
-    def _split(self, word: str) -> tuple[str, str]:
-        """A word of letters, in lower case if that changes nothing, and its closing punctuation; other words whole.
+    def _split(self, words: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """Letters of each word, in lower case if that changes nothing, and its closing punctuation; other words whole.
 
         Some letters become a letter and a mark when normalised, and marks join
         the punctuation after them, so such words stay whole too.
         """
-        core = word.rstrip(".,;:!?")
-        if _LATIN.fullmatch(core):
-            return core.lower() if self.lowers else core, word[len(core):]
-        return (core, word[len(core):]) if core.isalpha() and self.normal(core).isalpha() else (word, "")
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids, as little-endian numbers of the chosen type."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        # Every word of the batch is looked up once; the texts are then put together from this small table.
-        words = list(dict.fromkeys(chain.from_iterable(split)))
-        known, table, fresh = self.known, dict(zip(words, map(self.known.get, words))), {}
-        parts = {w: self._split(w) for w, ids in table.items() if ids is None}
-        new = {p for both in parts.values() for p in both if p not in known}
-        plain = {p for p in new if self.direct and _LATIN.fullmatch(p) and p == p.lower()}
-        for p in plain:
-            fresh[p] = self.pack(*self._plain_ids(p))
-        rest = list(new - plain)
+        latin = pc.extract_regex(words, _LATIN_WORD)
+        core, mark, others = pc.struct_field(latin, [0]), pc.struct_field(latin, [1]), pc.is_null(latin)
+        parts = []
+        for word in words.filter(others).to_pylist():
+            letters = word.rstrip(".,;:!?")
+            apart = letters.isalpha() and self.normal(letters).isalpha()
+            parts.append((letters, word[len(letters):]) if apart else (word, ""))
+        return (pc.replace_with_mask(pc.utf8_lower(core) if self.lowers else core, others, pa.array([p[0] for p in parts], words.type)),
+                pc.replace_with_mask(mark, others, pa.array([p[1] for p in parts], words.type)))
+
+    def _ids(self, parts: list[str]) -> list[bytes]:
+        """Ids of each of the distinct parts, remembered for later calls."""
+        fresh = {p: b"" for p in parts if p not in self.known}
+        rest = []
+        for p in fresh:
+            if self.direct and _LATIN.fullmatch(p) and p == p.lower():
+                fresh[p] = self.pack(*self._plain_ids(p))
+            else:
+                rest.append(p)
         for p, e in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             fresh[p] = self.pack(*e.ids)
-        either = ChainMap(fresh, known)
-        joined = {word: either[core] + either[mark] for word, (core, mark) in parts.items()}
-        table |= joined
-        if len(known) + len(fresh) + len(joined) <= CACHED_WORDS:
-            known.update(fresh)
-            known.update(joined)
-        return [b"".join(map(table.__getitem__, words)) for words in split]
+        ids = [fresh[p] if p in fresh else self.known[p] for p in parts]
+        if len(self.known) + len(fresh) <= CACHED_WORDS:
+            self.known.update(fresh)
+        return ids
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Each text's ids, as little-endian numbers of the chosen type. Texts must not be null."""
+        split = pc.split_pattern(pc.replace_substring(texts.cast(pa.large_string()), "\n", " "), " ")
+        # Every word and part is looked up once; the texts are then put together from the numbers of their parts.
+        words = split.flatten().dictionary_encode()
+        both = pa.chunked_array(self._split(words.dictionary)).combine_chunks().dictionary_encode()
+        ids = self._ids(both.dictionary.to_pylist())
+        part_of_word = both.indices.to_numpy().reshape(2, -1).T
+        parts = part_of_word[words.indices.to_numpy()].ravel()
+        table = pa.array(ids, pa.large_binary())
+        joined = table.take(pa.array(parts))
+        ends = np.frombuffer(joined.buffers()[1], "<i8")[2 * split.offsets.to_numpy()]
+        data = memoryview(joined.buffers()[2] or b"")
+        return [bytes(data[i:j]) for i, j in zip(ends[:-1].tolist(), ends[1:].tolist())]
 
     def pack(self, *ids: int) -> bytes:
         """Ids as little-endian numbers of the chosen type."""
@@ -147,22 +165,23 @@ def token_pieces(docs: DataFrame, tokenizer: str, dtype: str = "<u4", size: int
         definition = f.read()
     width, end = np.dtype(dtype).itemsize, np.array([end_id], dtype).tobytes()
 
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordTokenizer.get(definition, dtype)
-        for batch in batches:
-            for at in range(0, len(batch), 512):
-                part = batch.iloc[at:at + 512]
+        for batch in filter(len, batches):
+            blocks = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False), dtype="int64") // BLOCK_BYTES
+            cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), batch.num_rows]
+            for at, to in zip(cuts[:-1], cuts[1:]):
+                part = batch.slice(at, to - at)
                 rows = []
-                for doc, ids in zip(part["doc_id"], words.encode(part["text"].tolist())):
+                for doc, ids in zip(part["doc_id"].to_pylist(), words.encode(part["text"])):
                     ids += end
                     for n, i in enumerate(range(0, len(ids), size * width)):
                         cut = ids[i:i + size * width]
                         rows.append((doc, n, i // width, len(cut) // width, cut))
-                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _PIECE_TYPES.values())], [*_PIECE_TYPES])
 
-    # Ids travel as text: pandas would turn whole numbers with nulls into floating point.
-    texts = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInPandas(pieces, _PIECES.replace("doc_id long", "doc_id string")).withColumn("doc_id", F.col("doc_id").cast("long"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    return texts.mapInArrow(pieces, _PIECES)
 
 
 class OpenSequences:

@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from hackledger.llm import packing, sequences
@@ -49,7 +50,7 @@ def test_ids_of_words_with_any_letter():
     letters = [chr(c) for c in range(0x80, 0x3400) if chr(c).isalpha()] + [chr(c) for c in range(0xA000, 0x1F000, 7) if chr(c).isalpha()]
     texts = [t for c in letters for t in (f"a{c}, x", f"{c}b. {c}", f"A{c.upper()}! Y?")] + ["TARİHİ, x"]
     want = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
-    got = packing.WordTokenizer.get(definition, "<u4").encode(texts)
+    got = packing.WordTokenizer.get(definition, "<u4").encode(pa.array(texts))
     assert [t for t, g, w in zip(texts, got, want) if np.frombuffer(g, "<u4").tolist() != w.ids] == []
 
 
