@@ -339,8 +339,12 @@ def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
 
 
 def run_personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts of each kind and digests of the spans for every document of the folder."""
+    """Standard spans of each kind counted, their digest, and all spans, for every document of the folder.
+
+    ``n_spans`` counts all spans, so it also has those in other notations.
+    """
     docs = read_table(spark, folder, "documents")
     found = find_personal_data(docs, fit_spans(docs))
-    counts = [F.regexp_count("spans", F.lit(f"{k}:")).cast("long").alias(f"n_{k}") for k in KINDS]
-    return found.select("doc_id", *counts, F.sha2("base", 256).alias("base_sha256"), "spans")
+    counts = [F.regexp_count("base", F.lit(f"{k}:")).cast("long").alias(f"n_{k}") for k in KINDS]
+    return found.select("doc_id", *counts, F.sha2("base", 256).alias("base_sha256"), "spans",
+                        F.regexp_count("spans", F.lit("[a-z]:")).cast("long").alias("n_spans"))

@@ -119,3 +119,12 @@ def test_odd_rows_and_redaction(spark):
     assert {r["text"] for r in pii.redact(docs, model).collect()} == {"", "[email] [phone]", "é [ip]", "no id"}
     assert pii.find_personal_data(docs, model).count() == docs.count()
     assert pii.find_personal_data(empty_documents(spark), pii.fit_spans(empty_documents(spark))).count() == 0
+
+
+def test_counts_are_of_standard_spans(spark, tmp_path):
+    # Made-up numbers; the second one lacks its country sign.
+    texts = ["call +1 (017) 555-7713 now", "call (017) 555-7713 now"] * 20
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: r for r in pii.run_personal_data(spark, str(tmp_path)).collect()}
+    assert [(found[i]["n_phone"], found[i]["n_spans"]) for i in (0, 1)] == [(1, 1), (0, 1)]
+    assert found[1]["spans"].startswith("phone:")
