@@ -47,6 +47,8 @@ _GAP_AFTER = re.compile(r"[ ().,/-]{1,3}(?=[0-9])")
 _CASES = "array<array<double>>"
 #: Answers of known cases: the value itself, something else that looks like it, or a wrong piece of digits.
 RIGHT, LOOKALIKE, CUT = 1.0, 0.0, -1.0
+#: Largest size told apart; numbers are shorter, so only addresses have more digits.
+_MOST = 20
 #: Place of the check's outcome among the features.
 _CHECKED = 10
 _HINTS = {
@@ -149,7 +151,8 @@ def features(text: str, span: Span) -> list[float]:
     gaps = re.split("[0-9]+", value)[1:-1]
     before, after = _GAP_BEFORE.search(text, max(0, start - 4), start), _GAP_AFTER.match(text, end)
     return [
-        *(float(kind == k) for k in KINDS), len(digits), len(groups), max(sizes), min(sizes), sizes[0], sizes[-1],
+        *(float(kind == k) for k in KINDS),
+        *(min(size, _MOST) for size in (len(digits), len(groups), max(sizes), min(sizes), sizes[0], sizes[-1])),
         float(_passes(digits, groups, re.split("[^A-Za-z0-9-]+", value)[-1], kind)),
         float(_glued(text, start - 1)), float(_glued(text, end)), float(bool(_HINTS[kind].search(text, max(0, start - 30), start))),
         float(any(map(_in_list, gaps))), float(all("." in g or "-" in g for g in gaps)),
@@ -272,18 +275,17 @@ def precise_threshold(chances: np.ndarray, known: np.ndarray, count: np.ndarray,
     return float(steps[np.argmax(reached >= min(precision, reached.max()))])
 
 
-def fit_spans(docs: DataFrame, limit: int = 20_000, precision: float = 0.95, most_cases: int = 100_000) -> SpanModel:
-    """Learn from the known cases of at most ``limit`` documents, taken in a fixed pseudo-random order.
+def fit_spans(docs: DataFrame, precision: float = 0.95) -> SpanModel:
+    """Learn from the known cases of all documents.
 
     A quarter of the documents is held out to set each kind's threshold. Equal
-    cases are counted in Spark; at most ``most_cases`` different ones, in a
-    fixed pseudo-random order, are fetched with their counts.
+    cases are counted in Spark and fetched once with their count. Features are
+    small whole numbers, so there are few different cases however many
+    documents there are.
     """
-    picked = docs.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     found = F.pandas_udf(lambda texts: texts.map(lambda t: list(known_cases(t))), _CASES)(F.coalesce("text", F.lit("")))
-    rows = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-            .select((F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0).alias("held"), F.explode(found).alias("x"))
-            .groupBy("held", "x").agg(F.count("*").alias("n")).orderBy(F.xxhash64("x"), "x", "held").limit(most_cases).toPandas())
+    rows = (docs.select((F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0).alias("held"), F.explode(found).alias("x"))
+            .groupBy("held", "x").agg(F.count("*").alias("n")).orderBy("x", "held").toPandas())
     made, times = np.unique(np.array(list(_made_cases())), axis=0, return_counts=True)
     x = np.array(rows["x"].tolist() + made.tolist(), float)
     held = np.append(rows["held"].to_numpy(bool), np.arange(len(made)) % 4 == 0)

@@ -128,3 +128,15 @@ def test_counts_are_of_standard_spans(spark, tmp_path):
     found = {r["doc_id"]: r for r in pii.run_personal_data(spark, str(tmp_path)).collect()}
     assert [(found[i]["n_phone"], found[i]["n_spans"]) for i in (0, 1)] == [(1, 1), (0, 1)]
     assert found[1]["spans"].startswith("phone:")
+
+
+def test_every_document_teaches(spark, monkeypatch):
+    # Made-up addresses in a few of very many documents.
+    texts = [f"host 10.1.2.3 {'x' * i} up" if i % 2 else f"mail b{'7' * i}@m.example.com" for i in range(1, 13)]
+    some = spark.createDataFrame([(5000 * i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    empty = spark.range(60_000).selectExpr("id AS doc_id", "'' AS text").where("doc_id % 5000 != 0")
+    sizes, fit = [], pii.boost
+    monkeypatch.setattr(pii, "boost", lambda x, y, **more: sizes.append(len(x)) or fit(x, y, **more))
+    for docs in (some, some.union(empty)):
+        pii.fit_spans(docs)
+    assert sizes[0] == sizes[1]
