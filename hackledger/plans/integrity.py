@@ -16,7 +16,7 @@ reason, the row as JSON and how many copies of it there are.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -216,27 +216,45 @@ CONFORM_TYPES_SQL = _conform_sql()
 # ---------------------------------------------------------------------------
 
 
+def mark_shared(df: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
+    """``df`` with ``_shared``: for each key, whether other rows may have its value; NULL if the key has a NULL.
+
+    Values are compared by their hashes, so only hashes are shuffled and not
+    whole rows. Two values with one hash count as shared: whoever needs to know
+    compares the values themselves, which are few.
+    """
+    if "_shared" in df.columns:
+        return df
+    hashes = [F.when(reduce(Column.__and__, [F.col(c).isNotNull() for c in key]), F.xxhash64(*key)) for key in keys]
+    shared = materialize(df.select(F.posexplode(F.array(*hashes)).alias("_key", "_hash")).where("_hash IS NOT NULL")
+                         .groupBy("_key", "_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n"), "shared-keys")
+    out = df
+    for i, value in enumerate(hashes):
+        out = out.join(shared.where(F.col("_key") == i).select(F.col("_hash").alias(f"_hash{i}")), value == F.col(f"_hash{i}"), "left")
+    return out.select(*df.columns, F.array(*[F.when(value.isNotNull(), F.col(f"_hash{i}").isNotNull())
+                                             for i, value in enumerate(hashes)]).alias("_shared"))
+
+
+def _any_key(shared: bool) -> Column:
+    return F.coalesce(F.array_contains("_shared", F.lit(shared)), F.lit(False))
+
+
 def check_unique(tables: Tables) -> DataFrame:
     """Rows repeating a key value, for every primary and unique key; NULL keys never collide."""
-    parts = []
-    for name in TABLE_NAMES:
+    def count(name: str) -> DataFrame:
         spec = SPECS[name]
-        df = tables[name]
         aggs = []
         for i, key in enumerate(spec.keys):
-            complete = F.lit(True)
-            for c in key:
-                complete = complete & F.col(c).isNotNull()
-            tup = F.struct(*key) if len(key) > 1 else F.col(key[0])
-            aggs.append((F.count(F.when(complete, 1)) - F.count_distinct(F.when(complete, tup)))
-                        .alias(f"k{i}"))
-        counts = df.agg(*aggs)
+            tup, shared = F.struct(*key) if len(key) > 1 else F.col(key[0]), F.col("_shared")[i]
+            aggs.append((F.count(F.when(shared, 1)) - F.count_distinct(F.when(shared, tup))).alias(f"k{i}"))
+        counts = mark_shared(tables[name], spec.keys).where(_any_key(True)).agg(*aggs)
         stack = ", ".join(f"'{','.join(k)}', k{i}" for i, k in enumerate(spec.keys))
-        parts.append(counts.selectExpr(
+        return counts.selectExpr(
             f"'{name}' AS table_name",
-            f"stack({len(spec.keys)}, {stack}) AS (key_columns, duplicate_rows)"))
-    return _union_all(parts).select("table_name", "key_columns",
-                                    F.col("duplicate_rows").cast("long"))
+            f"stack({len(spec.keys)}, {stack}) AS (key_columns, duplicate_rows)")
+
+    return _union_all(run_together([partial(count, name) for name in TABLE_NAMES])).select(
+        "table_name", "key_columns", F.col("duplicate_rows").cast("long"))
 
 
 def mark_repeats(df: DataFrame, keys: Sequence[Sequence[str]], order: Sequence[str]) -> DataFrame:
@@ -246,12 +264,16 @@ def mark_repeats(df: DataFrame, keys: Sequence[Sequence[str]], order: Sequence[s
     collide. Rows that already have a ``reason`` keep it and don't take a key.
     Keys are taken in turn: a row rejected for one key doesn't hold the next.
     Equal rows are counted, and only the keys that repeat are joined back, so a
-    value with very many rows is never gathered in one task.
+    value with very many rows is never gathered in one task. Rows that share no
+    key value are accepted where they are, without being shuffled. ``df`` is
+    read several times.
     """
     if "reason" not in df.columns:
         df = df.withColumn("reason", F.lit(None).cast("string"))
-    columns = [c for c in df.columns if c != "reason"]
-    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    df = mark_shared(df, keys)
+    columns = [c for c in df.columns if c not in ("reason", "_shared")]
+    alone = F.col("reason").isNull() & _any_key(False) & ~_any_key(True)
+    rows = df.where(~alone).groupBy(*columns, "reason").agg(F.count(F.lit(1)).alias("copies"))
     place = F.struct(*order, *[c for c in columns if c not in order])
     out = rows
     accepted = F.col("reason").isNull()
@@ -266,7 +288,8 @@ def mark_repeats(df: DataFrame, keys: Sequence[Sequence[str]], order: Sequence[s
                .drop(f"_first{i}", *[f"_{i}_{c}" for c in key]))
         accepted = accepted & F.col(f"_later{i}").isNull()
     repeated = F.nullif(F.concat_ws(";", *[f"_later{i}" for i in range(len(keys))]), F.lit(""))
-    return out.select(*columns, "copies", F.coalesce("reason", repeated).alias("reason"))
+    marked = materialize(out.select(*columns, "copies", F.coalesce("reason", repeated).alias("reason")), "repeats")
+    return marked.unionByName(df.where(alone).select(*columns, F.lit(1).cast("long").alias("copies"), "reason"))
 
 
 def split_repeats(marked: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -296,15 +319,16 @@ def run_check_unique(spark: SparkSession, folder: str, target: str | None = None
     target = target or work_dir(spark, "unique")
     tables = read_record_tables(spark, folder)
 
-    def split(name: str) -> tuple[str, DataFrame]:
+    def split(name: str) -> tuple[DataFrame, DataFrame]:
         spec = SPECS[name]
-        marked = materialize(mark_repeats(tables[name], spec.keys, spec.primary_key), f"repeats-{name}")
-        kept, others = split_repeats(marked, spec.primary_key)
+        shared = mark_shared(tables[name], spec.keys)
+        kept, others = split_repeats(mark_repeats(shared, spec.keys, spec.primary_key), spec.primary_key)
         write_table(kept, target, name)
-        return name, others
+        return shared, others
 
-    write_quarantine(run_together([partial(split, name) for name in tables]), target)
-    return check_unique(tables)
+    done = dict(zip(tables, run_together([partial(split, name) for name in tables])))
+    write_quarantine([(name, others) for name, (_, others) in done.items()], target)
+    return check_unique({name: shared for name, (shared, _) in done.items()})
 
 
 def _unique_sql() -> str:

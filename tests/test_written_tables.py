@@ -186,3 +186,10 @@ def test_history_tables_are_written(spark, odd, scratch):
     assert rows.count() == read_table(spark, scratch, "project_status_history").select("id").distinct().count()
     snapshot = A.run_rebuild_project_snapshot(spark, odd, scratch)
     assert snapshot.count() == read_table(spark, scratch, "project_snapshot").count() > 0
+
+
+def test_rows_that_share_no_key_are_not_shuffled(spark):
+    df = spark.range(1000).selectExpr("id", "concat('n', greatest(id, 1)) AS name")
+    marked = I.mark_repeats(df, [("id",), ("name",)], ("id",))
+    assert "hashpartitioning" not in marked._jdf.queryExecution().executedPlan().toString()
+    assert [(r.id, r.reason) for r in marked.where("reason IS NOT NULL").collect()] == [(1, "unique:name")]
