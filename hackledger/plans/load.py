@@ -72,7 +72,8 @@ def tag_rows(raw: DataFrame, spec: TableSpec, accepted: dict[str, DataFrame], no
     rules += [(f"check:{c.name}", ~F.coalesce(F.expr(c.sql), F.lit(True))) for c in spec.checks]
     df = tag_references(df, spec, accepted)
     reason = F.coalesce("reason", *[F.when(failed, F.lit(name)) for name, failed in rules], "dangling")
-    return mark_repeats(df.withColumn("reason", reason).drop("dangling"), spec.keys, spec.primary_key)
+    tagged = materialize(df.withColumn("reason", reason).drop("dangling"), f"load-{spec.name}")
+    return mark_repeats(tagged, spec.keys, spec.primary_key)
 
 
 def split_by_quota(df: DataFrame, spec: TableSpec, accepted: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
@@ -124,7 +125,7 @@ def load_dataset(spark: SparkSession, source: str, target: str, now: str | None
     accepted: dict[str, DataFrame] = {}
     rejected, counts = [], []
     for spec in TABLES:
-        tagged = materialize(tag_rows(read_raw(spark, source, spec.name), spec, accepted, now), f"load-{spec.name}")
+        tagged = tag_rows(read_raw(spark, source, spec.name), spec, accepted, now)
         ok, bad = split_repeats(tagged, spec.primary_key)
         rejected.append((spec.name, bad))
         if spec.name in ("team_participant", "team_mentor"):

@@ -6,7 +6,7 @@ import datetime as dt
 import os
 from decimal import Decimal
 
-from hackledger.plans.load import load_dataset, published_version
+from hackledger.plans.load import load_dataset, published_version, tag_rows
 from hackledger.schema import SPECS
 from hackledger.sources.parquet import write_csv_tables, write_parquet
 from hackledger.sources.tables import read_table, table_path
@@ -98,3 +98,10 @@ def test_csv_files_load_and_an_unparsable_value_blocks_publishing(spark, scratch
     assert out["judge"].rejected == 1 and published_version(spark, target) == first
     bad = spark.read.parquet(f"{target}/versions/*/quarantine.parquet").collect()
     assert [(r.table_name, r.reason) for r in bad] == [("judge", "type:id")]
+
+
+def test_tagged_rows_are_not_shuffled_again(spark):
+    rows = spark.range(1000).selectExpr("id", "concat('Judge ', id) AS full_name", "concat(id, '@example.com') AS email")
+    tagged = tag_rows(rows, SPECS["judge"], {}, "2026-01-01 00:00:00")
+    assert "hashpartitioning" not in tagged._jdf.queryExecution().executedPlan().toString()
+    assert tagged.where("reason IS NULL AND copies = 1").count() == 1000
