@@ -47,8 +47,8 @@ def judge_rows(rows: DataFrame, spec: TableSpec, kept: Mapping[str, DataFrame])
     faults += [(f"check:{c.name}", ~F.coalesce(F.expr(c.sql), F.lit(True))) for c in spec.checks]
     faults += [(f"array:{c}", decode_text_array(c)["malformed"]) for c in _ARRAYS if c in rows.columns]
     tagged = tag_references(rows, spec, kept).withColumn("reason", F.coalesce(*[F.when(failed, F.lit(rule)) for rule, failed in faults], "dangling"))
-    marked = materialize(mark_repeats(tagged.drop("dangling"), spec.keys, spec.primary_key), f"publish-{spec.name}")
-    stay, others = split_repeats(marked, spec.primary_key)
+    tagged = materialize(tagged.drop("dangling"), f"publish-{spec.name}")
+    stay, others = split_repeats(mark_repeats(tagged, spec.keys, spec.primary_key), spec.primary_key)
     parts = [others]
     if spec.name in _BRIDGES:
         stay, full = split_by_quota(stay, spec, kept)

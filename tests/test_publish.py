@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from hackledger.plans.load import load_dataset
-from hackledger.plans.publish import RowRejected, publish_clean_tables, run_publish_clean_tables
+from hackledger.plans.publish import RowRejected, judge_rows, publish_clean_tables, run_publish_clean_tables
 from hackledger.schema import SPECS, STAGES, TABLES
 from hackledger.sources.parquet import export_tables
 from hackledger.sources.store import TableStore
@@ -87,3 +87,10 @@ def test_empty_tables(spark, scratch):
     none = {s.name: spark.createDataFrame([], SPECS[s.name].schema) for s in TABLES}
     assert publish_clean_tables(none, scratch).isEmpty()
     assert TableStore(spark, scratch).read("team", SPECS["team"].schema).isEmpty()
+
+
+def test_judged_rows_are_not_shuffled_again(spark):
+    rows = spark.range(1000).selectExpr("id", "concat('Judge ', id) AS full_name", "concat(id, '@example.com') AS email")
+    judged = judge_rows(rows, SPECS["judge"], {})
+    assert "hashpartitioning" not in judged._jdf.queryExecution().executedPlan().toString()
+    assert judged.where("outcome = 'kept'").count() == 1000
