@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from hackledger.functions.core import MICROS_PER_HOUR
 from hackledger.operators.running import prefix_aggregates
+from hackledger.session import materialize
 
 
 def pair_gaps_per_end(
@@ -80,43 +81,26 @@ def _rank_counts(starts: DataFrame, ends: DataFrame, keys: Sequence[str], thresh
                  bucket_width: int) -> dict[int, tuple[int, int]]:
     """For each threshold x: (pairs with gap < x, pairs with gap <= x), counted exactly.
 
-    For an end at time e, the starts strictly before it with gap < x are
-    those in [e - x + 1, e), so the count is N(< e) - N(< e - x + 1), where
-    N(< t) is the number of starts of the key before t; likewise gap <= x
-    uses e - x. Every probe time is a row carrying a zero weight; one running
-    count over starts and probes gives every N(< t).
+    ``ends`` has the ``pairs``, ``gap_min`` and ``gap_max`` of each end. They
+    tell the count for every x outside its gaps. For an x inside, the starts
+    before an end at time e with gap <= x are its pairs less N(< e - x), the
+    number of starts of the key before e - x. Only these probe times become
+    rows, with a zero weight, in one running count over starts and probes.
     """
     keys = list(keys)
-    xs = F.array(*[F.lit(int(x)).cast("long") for x in thresholds])
-    probes = ends.select(*keys, F.col("_t").alias("_e"), F.posexplode(xs).alias("_i", "_x"))
-    probe_rows = probes.select(
-        *keys, F.explode(F.array(
-            F.struct(F.col("_e").alias("_t"), F.lit(-1).alias("_i"), F.lit(0).alias("_kind")),
-            F.struct((F.col("_e") - F.col("_x") + 1).alias("_t"), F.col("_i"), F.lit(1).alias("_kind")),
-            F.struct((F.col("_e") - F.col("_x")).alias("_t"), F.col("_i"), F.lit(2).alias("_kind")),
-        )).alias("_p"), F.col("_e"))
-    # One row per probe; the end itself is probed once per threshold (kind 0) to pair with kinds 1, 2.
-    probe_rows = probe_rows.select(*keys, "_e", F.col("_p._t").alias("_t"), F.col("_p._i").alias("_i"),
-                                   F.col("_p._kind").alias("_kind"))
-    base = ends.select(*keys, F.col("_t").alias("_e")).withColumn("_i", F.lit(-1))
-    rows = (starts.select(*keys, "_t", F.lit(1).alias("_w"), F.lit(None).cast("long").alias("_e"),
-                          F.lit(None).cast("int").alias("_i"), F.lit(None).cast("int").alias("_kind"))
-            .unionByName(probe_rows.where(F.col("_kind") > 0).withColumn("_w", F.lit(0)))
-            .unionByName(base.select(*keys, F.col("_e").alias("_t"), F.lit(0).alias("_w"), "_e",
-                                     F.lit(-1).alias("_i"), F.lit(0).alias("_kind"))))
-    counted = prefix_aggregates(rows, keys, "_t", {"_n": ("sum", F.col("_w").cast("long"))},
-                                bucket_width)
-    probes_n = counted.where(F.col("_w") == 0)
-    before_end = (probes_n.where(F.col("_kind") == 0)
-                  .groupBy().agg(F.sum("_n").alias("_all")))
-    by_threshold = (probes_n.where(F.col("_kind") > 0).groupBy("_i", "_kind")
-                    .agg(F.sum("_n").alias("_m")))
-    total = before_end.first()["_all"] or 0
-    out = {int(x): [0, 0] for x in thresholds}
-    for r in by_threshold.collect():
-        x = int(thresholds[r["_i"]])
-        out[x][r["_kind"] - 1] = total - r["_m"]
-    return {x: (v[0], v[1]) for x, v in out.items()}
+    xs = sorted({int(x) - d for x in thresholds for d in (0, 1)})
+    asked = (ends.select(*keys, "_t", "pairs", "gap_min", "gap_max",
+                         F.posexplode(F.array(*[F.lit(x).cast("long") for x in xs])).alias("_i", "_x"))
+             .where(F.col("gap_min") <= F.col("_x")))
+    upto = dict.fromkeys(range(len(xs)), 0)
+    upto |= {r["_i"]: r["_m"] for r in asked.groupBy("_i").agg(F.sum("pairs").alias("_m")).collect()}
+    probes = asked.where(F.col("_x") < F.col("gap_max")).select(*keys, (F.col("_t") - F.col("_x")).alias("_t"), "_i")
+    rows = starts.select(*keys, "_t", F.lit(None).cast("int").alias("_i")).unionByName(probes)
+    counted = prefix_aggregates(rows, keys, "_t", {"_n": ("sum", F.col("_i").isNull().cast("long"))}, bucket_width)
+    for r in counted.where("_i IS NOT NULL").groupBy("_i").agg(F.sum("_n").alias("_m")).collect():
+        upto[r["_i"]] -= r["_m"]
+    found = dict(zip(xs, upto.values()))
+    return {int(x): (found[int(x) - 1], found[int(x)]) for x in thresholds}
 
 
 def pair_gap_quantiles(events: DataFrame, keys: Sequence[str], micros: str, is_start: Column,
@@ -134,10 +118,13 @@ def pair_gap_quantiles(events: DataFrame, keys: Sequence[str], micros: str, is_s
     one pass over the events. Returns {} when there are no pairs.
     """
     keys = list(keys)
-    ev = events.select(*keys, F.col(micros).alias("_t"), is_start.alias("_s"), is_end.alias("_en"))
-    starts = ev.where("_s").select(*keys, "_t")
-    ends = ev.where("_en").select(*keys, "_t")
-    totals = pair_gap_totals(pair_gaps_per_end(events, keys, micros, is_start, is_end)).first()
+    ev = events.select(*keys, F.col(micros).alias("_t"), is_start.alias("_start"), is_end.alias("_end"))
+    ends = materialize(pair_gaps_per_end(ev, keys, "_t", F.col("_start"), F.col("_end"), bucket_width)
+                       .select(*keys, "_t", "pairs", "gap_sum", "gap_min", "gap_max"), "pair-ends")
+    # Starts of keys where every end has one gap are never probed.
+    several = ends.where("gap_min < gap_max").select(*keys).distinct()
+    starts = materialize(ev.where("_start").select(*keys, "_t").join(several, keys, "left_semi"), "pair-starts")
+    totals = pair_gap_totals(ends).first()
     pairs = totals["pairs"] or 0
     if pairs == 0:
         return {}

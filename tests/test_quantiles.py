@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from hackledger.operators import pairs
 from hackledger.plans import reports as R
 from tests.helpers import duck
 
@@ -29,3 +30,13 @@ def test_no_pairs_gives_no_rows(spark):
                               "id long, project_id long, status string, changed_at string") \
         .selectExpr("id", "project_id", "status", "CAST(changed_at AS timestamp) AS changed_at")
     assert R.approx_stage_duration_quantiles(h).count() == 0
+
+
+def test_ends_with_one_start_need_no_probes(spark, monkeypatch):
+    times = "timestamp_seconds(1700000000 + id + {} * 3600 * (1 + id % 97)) AS changed_at"
+    h = spark.range(300).selectExpr("id", "id AS project_id", "'Approved' AS status", times.format(0)).unionByName(
+        spark.range(300).selectExpr("id + 300 AS id", "id AS project_id", "'Delivered' AS status", times.format(1)))
+    sizes, count = [], pairs.prefix_aggregates
+    monkeypatch.setattr(pairs, "prefix_aggregates", lambda df, *a, **k: sizes.append(df.count()) or count(df, *a, **k))
+    assert R.approx_stage_duration_quantiles(h).count() == 3
+    assert sizes[0] == 600 and sum(sizes[1:]) == 0
