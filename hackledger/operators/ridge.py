@@ -11,6 +11,7 @@ follows:
   expressions, not joins;
 * a product ``A p`` is one pass over the observations: each observation
   joins the direction of its two keys, and sums per key give ``X'X p``;
+  the parameters are never broadcast, as there may be very many;
 * the three scalars an iteration needs come from one aggregation;
 * the parameter table is written to the shared checkpoint folder and read
   back every iteration, so lineage stays one iteration long and a lost
@@ -36,14 +37,14 @@ def _product(obs: DataFrame, v: DataFrame, a_key: str, b_key: str, lam: float) -
     pa = v.where(F.col("kind") == "a").select(F.col("id").alias(a_key), F.col("p").alias("_pa"))
     pb = v.where(F.col("kind") == "b").select(F.col("id").alias(b_key), F.col("p").alias("_pb"))
     pmu = v.where(F.col("kind") == "mu").select("p").scalar()
-    u = obs.join(pa, a_key).join(pb, b_key).select(a_key, b_key, (pmu + F.col("_pa") + F.col("_pb")).alias("_u"))
-    sums = (u.groupBy(F.col(a_key).alias("id")).agg(F.sum("_u").alias("_s")).withColumn("kind", F.lit("a"))
-            .unionByName(u.groupBy(F.col(b_key).alias("id")).agg(F.sum("_u").alias("_s"))
-                         .withColumn("kind", F.lit("b")))
-            .unionByName(u.agg(F.sum("_u").alias("_s")).withColumn("id", F.lit(0).cast("long"))
-                         .withColumn("kind", F.lit("mu"))))
+    # Merge joins: a broadcast would send the parameters through the driver in every round.
+    u = (obs.join(pb.hint("merge"), b_key).join(pa.hint("merge"), a_key)
+         .select(a_key, b_key, (pmu + F.col("_pa") + F.col("_pb")).alias("_u")))
+    places = F.array(*[F.struct(F.lit(kind).alias("kind"), key.cast("long").alias("id"))
+                       for kind, key in (("a", F.col(a_key)), ("b", F.col(b_key)), ("mu", F.lit(0)))])
+    sums = u.select(F.explode(places).alias("_at"), "_u").groupBy("_at.kind", "_at.id").agg(F.sum("_u").alias("_s"))
     pen = F.when(F.col("kind") == "mu", F.lit(0.0)).otherwise(F.lit(lam))
-    return (v.join(sums, ["kind", "id"], "left")
+    return (v.join(sums.hint("merge"), ["kind", "id"], "left")
             .withColumn("ap", F.coalesce("_s", F.lit(0.0)) + pen * F.col("p")).drop("_s"))
 
 

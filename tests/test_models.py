@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from hackledger.operators import ridge
 from hackledger.plans import analytics as A
 from hackledger.sources.tables import read_table
 
@@ -81,3 +82,12 @@ def test_leniency_matches_dense_solution(spark, sf001):
         lenient = beta[1 + ji[j]]
         assert abs(got[j].leniency - lenient) < 0.01
         assert abs(got[j].mean_score - (beta[0] + lenient)) <= 0.01 + 1e-9
+
+
+def test_parameters_are_not_broadcast(spark):
+    obs = spark.range(100).selectExpr("id % 10 AS a", "id % 7 AS b")
+    v = spark.range(10).selectExpr("'a' AS kind", "id", "1.0D AS p").union(
+        spark.range(7).selectExpr("'b'", "id", "2.0D")).union(spark.range(1).selectExpr("'mu'", "id", "3.0D"))
+    out = ridge._product(obs, v, "a", "b", 1.0)
+    assert "BroadcastHashJoin" not in out._jdf.queryExecution().executedPlan().toString()
+    assert {(r.kind, r.ap) for r in out.collect()} >= {("a", 61.0), ("mu", 600.0)}
