@@ -49,11 +49,11 @@ TABLES = ("change_request", "hackathon", "team", "participant", "team_participan
 
 
 def _events(change_request: DataFrame, project: DataFrame, judge: DataFrame,
-            evaluation: DataFrame) -> DataFrame:
+            evaluation: DataFrame, distinct: bool) -> DataFrame:
     """Stage updates and submissions on one timeline: one row per request with its project."""
     stored = project.select(F.col("id").alias("project_id"),
                             F.col("current_status").alias("stored")).dropDuplicates(["project_id"])
-    updates = (requests_of(change_request, "set_status")
+    updates = (requests_of(change_request, "set_status", distinct)
                .select("seq", "project_id", "status", "requested_at", "changed_by")
                .join(stored.withColumn("known", F.lit(True)), "project_id", "left")
                .withColumn("outcome", F.when(~F.coalesce(is_stage("status"), F.lit(False))
@@ -71,7 +71,7 @@ def _events(change_request: DataFrame, project: DataFrame, judge: DataFrame,
                  "id").alias("_p")).select("team_id", "_p.project_id", "_p.stored")
     judges = judge.select(F.col("id").alias("judge_id")).distinct().withColumn("judge_ok", F.lit(True))
     pairs = evaluation.select("project_id", "judge_id").dropna().distinct().withColumn("stored_pair", F.lit(True))
-    subs = (requests_of(change_request, "submit_evaluation")
+    subs = (requests_of(change_request, "submit_evaluation", distinct)
             .select("seq", "team_id", "judge_id", bad.alias("bad"), score.alias("score"), "feedback",
                     "requested_at", "changed_by")
             .join(owner, "team_id", "left").join(judges, "judge_id", "left")
@@ -85,92 +85,65 @@ def _events(change_request: DataFrame, project: DataFrame, judge: DataFrame,
 
 
 def stage_and_score_outcomes(change_request: DataFrame, project: DataFrame, judge: DataFrame,
-                             evaluation: DataFrame) -> DataFrame:
+                             evaluation: DataFrame, distinct: bool = False) -> DataFrame:
     """Outcomes of stage updates and submissions applied together in arrival order.
 
     Returns seq, kind, project_id, judge_id, status, score, outcome, logged
-    (for updates), requested_at, changed_by and feedback.
+    (for updates), requested_at, changed_by and feedback. ``distinct``: no ``seq`` repeats.
     """
-    ev = _events(change_request, project, judge, evaluation)
+    # Several steps below read the timeline, so it is joined together and ordered once, and kept.
+    ev = materialize(_events(change_request, project, judge, evaluation, distinct), "change-log-events")
     applied = F.col("outcome") == "applied"
-    # Segment of each row: the last applied update at or before it (0 = before any).
-    timed = prefix_aggregates(ev.where(F.col("project_id").isNotNull()), ["project_id"], "seq",
-                              {"segment": ("max", F.when(applied, F.col("seq")))}, SEQ_BUCKET,
-                              inclusive=True)
-    timed = timed.withColumn("segment", F.coalesce("segment", F.lit(0).cast("long")))
-    starts = (ev.where(applied).select("project_id", F.col("seq").alias("segment"),
-                                       F.col("status").alias("seg_status")))
-    timed = (timed.join(starts, ["project_id", "segment"], "left")
+    # Submissions have no outcome yet; those of a project are on its timeline.
+    on_timeline = F.coalesce(applied, F.col("project_id").isNotNull())
+    # Segment of each row: the last applied update before it (0 = before any), with the stage it set.
+    timed = prefix_aggregates(ev.where(on_timeline), ["project_id"], "seq",
+                              {"_last": ("max", F.when(applied, F.struct("seq", "status")))}, SEQ_BUCKET)
+    timed = (timed.withColumn("segment", F.coalesce("_last.seq", F.lit(0).cast("long")))
              .withColumn("seg_status", F.when(F.col("segment") == 0, F.col("stored"))
-                         .otherwise(F.col("seg_status"))))
-    subs = timed.where(F.col("kind") == "submit_evaluation")
+                         .otherwise(F.col("_last.status"))).drop("_last"))
     basic = (~F.col("bad") & F.col("score").isNotNull() & (F.col("score") >= 0) & F.col("judge_ok")
              & ~F.col("stored_pair") & (F.col("seg_status") == "Delivered"))
-    subs = materialize(subs.withColumn("basic", F.coalesce(basic, F.lit(False))), "change-log-submissions")
+    timed = materialize(timed.withColumn("basic", F.coalesce(basic, F.lit(False))), "change-log-timeline")
 
     # Fixed point over acceptances: a pair accepted in an earlier segment makes later ones duplicates.
     # Each round settles at least the next segment of every project, so the loop ends.
-    accepted = None
+    tries = timed.where("basic").select("project_id", "judge_id", "segment", "seq")
+    accepted = pairs = None
     while True:
-        cand = subs
+        open_tries = tries
         if accepted is not None:
-            earlier = accepted.select("project_id", "judge_id", F.col("segment").alias("_acc_seg"))
-            cand = (subs.join(earlier, ["project_id", "judge_id"], "left")
-                    .withColumn("_dup", F.col("_acc_seg") < F.col("segment"))
-                    .groupBy(*subs.columns).agg(F.max(F.coalesce("_dup", F.lit(False))).alias("_dup")))
-        else:
-            cand = subs.withColumn("_dup", F.lit(False))
-        first = (cand.where(F.col("basic") & ~F.col("_dup")).groupBy("project_id", "segment")
-                 .agg(F.min("seq").alias("seq")))
-        nxt = materialize(first.join(subs.select("project_id", "segment", "seq", "judge_id"),
-                                     ["project_id", "segment", "seq"]), "change-log-accepted")
-        if accepted is not None and nxt.exceptAll(accepted).limit(1).count() == 0 \
-                and accepted.exceptAll(nxt).limit(1).count() == 0:
+            open_tries = (tries.join(pairs, ["project_id", "judge_id"], "left")
+                          .where(F.col("_pair_seg").isNull() | (F.col("_pair_seg") >= F.col("segment"))))
+        nxt = materialize(open_tries.groupBy("project_id", "segment")
+                          .agg(F.min(F.struct("seq", "judge_id")).alias("_first"))
+                          .select("project_id", "segment", "_first.*"), "change-log-accepted")
+        if accepted is not None and nxt.count() == accepted.count() and nxt.exceptAll(accepted).isEmpty():
             break
         accepted = nxt
-    acc = accepted.select("project_id", "segment", F.col("seq").alias("_acc_seq"),
-                          F.col("judge_id").alias("_acc_judge"))
-    earlier_pairs = accepted.select("project_id", "judge_id", F.col("segment").alias("_pair_seg"))
-    s = (subs.join(acc, ["project_id", "segment"], "left")
-         .join(earlier_pairs, ["project_id", "judge_id"], "left")
-         .withColumn("_pair_dup", F.coalesce(F.col("_pair_seg") < F.col("segment"), F.lit(False)))
-         .groupBy(*subs.columns, "_acc_seq").agg(F.max("_pair_dup").alias("_pair_dup")))
+        pairs = accepted.groupBy("project_id", "judge_id").agg(F.min("segment").alias("_pair_seg"))
+    timed = timed.join(accepted.select("project_id", "segment", F.col("seq").alias("_acc_seq")),
+                       ["project_id", "segment"], "left")
+    subs = timed.where(F.col("kind") == "submit_evaluation").join(pairs, ["project_id", "judge_id"], "left")
     seen = F.when(F.col("_acc_seq") < F.col("seq"), F.lit("Evaluated")).otherwise(F.col("seg_status"))
     sub_outcome = (F.when(F.col("bad"), F.lit("bad_score"))
-                   .when(F.col("project_id").isNull(), F.lit("no_project"))
                    .when(~seen.eqNullSafe(F.lit("Delivered")), F.lit("wrong_status"))
                    .when(F.col("score").isNull() | (F.col("score") < 0), F.lit("invalid_score"))
                    .when(~F.col("judge_ok"), F.lit("unknown_judge"))
-                   .when(F.col("stored_pair") | F.col("_pair_dup"), F.lit("duplicate"))
+                   .when(F.col("stored_pair") | (F.col("_pair_seg") < F.col("segment")), F.lit("duplicate"))
                    .otherwise(F.lit("accepted")))
-    subs_out = s.withColumn("outcome", sub_outcome).withColumn("logged", F.col("outcome") == "accepted") \
+    subs = subs.withColumn("outcome", sub_outcome).withColumn("logged", F.col("outcome") == "accepted") \
         .withColumn("status", F.when(F.col("outcome") == "accepted", F.lit("Evaluated")))
-    no_project = (ev.where((F.col("kind") == "submit_evaluation") & F.col("project_id").isNull())
-                  .withColumn("outcome", F.when(F.col("bad"), F.lit("bad_score"))
-                              .otherwise(F.lit("no_project")))
-                  .withColumn("logged", F.lit(False)))
-
-    # Updates: the stage just before = Evaluated if the previous segment accepted, else its start.
-    ups = timed.where((F.col("kind") == "set_status") & applied)
-    prev_seg = prefix_aggregates(ups.select("project_id", "seq"), ["project_id"], "seq",
-                                 {"prev_segment": ("max", F.col("seq"))}, SEQ_BUCKET)
-    ups = (ups.join(prev_seg.select("project_id", "seq", "prev_segment"), ["project_id", "seq"])
-           .withColumn("prev_segment", F.coalesce("prev_segment", F.lit(0).cast("long"))))
-    prev_status = starts.select("project_id", F.col("segment").alias("prev_segment"),
-                                F.col("seg_status").alias("_prev_start"))
-    prev_acc = acc.select("project_id", F.col("segment").alias("prev_segment"), F.lit(True).alias("_prev_acc"))
-    ups = (ups.join(prev_status, ["project_id", "prev_segment"], "left")
-           .join(prev_acc, ["project_id", "prev_segment"], "left")
-           .withColumn("_before", F.when(F.col("_prev_acc").isNotNull(), F.lit("Evaluated"))
-                       .when(F.col("prev_segment") == 0, F.col("stored"))
-                       .otherwise(F.col("_prev_start")))
-           .withColumn("logged", ~F.col("status").eqNullSafe(F.col("_before"))))
-    other_ups = (ev.where((F.col("kind") == "set_status") & ~applied)
-                 .withColumn("logged", F.lit(False)))
+
+    # Updates: the stage just before = Evaluated if the segment that they end accepted, else its start.
+    before = F.when(F.col("_acc_seq").isNotNull(), F.lit("Evaluated")).otherwise(F.col("seg_status"))
+    ups = timed.where(applied).withColumn("logged", ~F.col("status").eqNullSafe(before))
+    rest = (ev.where(~on_timeline).withColumn("logged", F.lit(False))
+            .withColumn("outcome", F.coalesce("outcome", F.when(F.col("bad"), F.lit("bad_score"))
+                                              .otherwise(F.lit("no_project")))))
     cols = ["seq", "kind", "project_id", "judge_id", "status", "score", "outcome", "logged",
             "requested_at", "changed_by", "feedback"]
-    return (ups.select(*cols).unionByName(other_ups.select(*cols))
-            .unionByName(subs_out.select(*cols)).unionByName(no_project.select(*cols)))
+    return ups.select(*cols).unionByName(subs.select(*cols)).unionByName(rest.select(*cols))
 
 
 def process_change_requests(spark: SparkSession, source: str, target: str) -> DataFrame:

@@ -48,9 +48,13 @@ from hackledger.sources.tables import read_table
 SEQ_BUCKET = 1 << 14
 
 
-def requests_of(change_request: DataFrame, kind: str) -> DataFrame:
-    """Requests of one kind, one row per ``seq`` (a redelivered request is a copy)."""
-    return change_request.where(F.col("kind") == kind).dropDuplicates(["seq"])
+def requests_of(change_request: DataFrame, kind: str, distinct: bool = False) -> DataFrame:
+    """Requests of one kind, one row per ``seq`` (a redelivered request is a copy).
+
+    ``distinct`` says that the copies are gone already, which saves a shuffle.
+    """
+    rows = change_request.where(F.col("kind") == kind)
+    return rows if distinct else rows.dropDuplicates(["seq"])
 
 
 # ---------------------------------------------------------------------------
@@ -78,6 +82,8 @@ def admit_in_order(requests: DataFrame, group: str, pair: Sequence[str], stored_
          .join(held, group, "left").join(limits, group, "left")
          .withColumn("_stored", F.coalesce("_stored", F.lit(False)))
          .withColumn("_cand", F.col("_ok") & ~F.col("_stored")))
+    # The steps below read these rows several times, so the lookups are done once and kept.
+    r = materialize(r, "quota-requests")
     firsts = (r.where("_cand").groupBy(*pair).agg(F.min("seq").alias("_first_seq")))
     r = (r.join(firsts, pair, "left")
          .withColumn("_first", F.col("_cand") & (F.col("seq") == F.col("_first_seq"))))
@@ -101,9 +107,9 @@ def _exists(df: DataFrame, column: str, ids: DataFrame, flag: str) -> DataFrame:
 
 
 def admit_team_members(change_request: DataFrame, team_participant: DataFrame, team: DataFrame,
-                       hackathon: DataFrame, participant: DataFrame) -> DataFrame:
+                       hackathon: DataFrame, participant: DataFrame, distinct: bool = False) -> DataFrame:
     """Join requests under each event's team-size quota; adds ``outcome`` and ``_limit``."""
-    req = requests_of(change_request, "join_team").select("seq", "team_id", "participant_id", "role")
+    req = requests_of(change_request, "join_team", distinct).select("seq", "team_id", "participant_id", "role")
     req = _exists(_exists(req, "team_id", team, "_t"), "participant_id", participant, "_p")
     limits = (team.select(F.col("id").alias("team_id"), "hackathon_id")
               .join(hackathon.select(F.col("id").alias("hackathon_id"),
@@ -127,9 +133,9 @@ def run_admit_team_members(spark: SparkSession, folder: str, target: str | None
 
 
 def admit_mentor_assignments(change_request: DataFrame, team_mentor: DataFrame, mentor: DataFrame,
-                             team: DataFrame) -> DataFrame:
+                             team: DataFrame, distinct: bool = False) -> DataFrame:
     """Assignment requests under each mentor's team quota; adds ``outcome`` and ``_limit``."""
-    req = requests_of(change_request, "assign_mentor").select("seq", "team_id", "mentor_id")
+    req = requests_of(change_request, "assign_mentor", distinct).select("seq", "team_id", "mentor_id")
     req = _exists(_exists(req, "team_id", team, "_t"), "mentor_id", mentor, "_m")
     limits = mentor.select(F.col("id").alias("mentor_id"), F.col("max_teams").alias("_limit"))
     ok = F.col("_t") & F.col("_m")

@@ -34,7 +34,7 @@ from hackledger.plans.write_path import (
     admit_team_members,
 )
 from hackledger.schema import CHANGE_REQUEST, SPECS
-from hackledger.session import materialize, work_dir
+from hackledger.session import materialize, run_together, work_dir
 from hackledger.sources.store import TableStore
 from hackledger.sources.tables import read_table
 from hackledger.streaming.jobs import run_available, stream_table
@@ -87,22 +87,30 @@ def _outcomes(df: DataFrame, kind: str | None = None, **more) -> DataFrame:
 
 
 def judge(requests: DataFrame, tables: Tables, kinds: Sequence[str] = KINDS) -> DataFrame:
-    """Outcome of every request, given the tables as they are before the first one; other kinds are ``unknown_kind``."""
+    """Outcome of every request, given the tables as they are before the first one; other kinds are ``unknown_kind``.
+
+    No ``seq`` may repeat in ``requests``.
+    """
     no = F.lit(False)
-    rows = [_outcomes(requests.where(~F.col("kind").isin(*KINDS)), outcome=F.lit("unknown_kind"), logged=no)]
-    if "join_team" in kinds:
-        members = admit_team_members(requests, *[tables[n] for n in ("team_participant", "team", "hackathon", "participant")])
-        rows.append(_outcomes(members, "join_team", member_id=F.col("participant_id"), logged=no))
-    if "assign_mentor" in kinds:
-        mentors = admit_mentor_assignments(requests, *[tables[n] for n in ("team_mentor", "mentor", "team")])
-        rows.append(_outcomes(mentors, "assign_mentor", member_id=F.col("mentor_id"), logged=no))
-    if {"set_status", "submit_evaluation"} & set(kinds):
+
+    def members() -> DataFrame:
+        out = admit_team_members(requests, *[tables[n] for n in ("team_participant", "team", "hackathon", "participant")], distinct=True)
+        return _outcomes(out, "join_team", member_id=F.col("participant_id"), logged=no)
+
+    def mentors() -> DataFrame:
+        out = admit_mentor_assignments(requests, *[tables[n] for n in ("team_mentor", "mentor", "team")], distinct=True)
+        return _outcomes(out, "assign_mentor", member_id=F.col("mentor_id"), logged=no)
+
+    def stages() -> DataFrame:
         some = requests.where(F.col("kind").isin(*kinds))
         empty = {n: requests.sparkSession.createDataFrame([], SPECS[n].schema) for n in ("judge", "evaluation")}
-        rows.append(_outcomes(stage_and_score_outcomes(some, tables["project"], *[tables.get(n, empty[n]) for n in empty])
-                              .where(F.col("kind").isin(*kinds))))
-    out = rows[0]
-    for more in rows[1:]:
+        return _outcomes(stage_and_score_outcomes(some, tables["project"], *[tables.get(n, empty[n]) for n in empty], distinct=True)
+                         .where(F.col("kind").isin(*kinds)))
+
+    # The rules don't touch each other's tables, so they are worked out at the same time.
+    rules = {members: KINDS[:1], mentors: KINDS[1:2], stages: KINDS[2:]}
+    out = _outcomes(requests.where(~F.col("kind").isin(*KINDS)), outcome=F.lit("unknown_kind"), logged=no)
+    for more in run_together(rule for rule, of in rules.items() if set(of) & set(kinds)):
         out = out.unionByName(more)
     return out
 

@@ -93,3 +93,21 @@ def test_late_requests_stops_and_lost_progress(spark, odd, scratch, monkeypatch)
     live.apply_requests(again, tables, requests)
     assert {r["seq"]: (r["outcome"], r["logged"]) for r in live.outcomes(again).collect()} == want
     check_tables(spark, odd, target, want)
+
+
+def test_stored_tables_are_looked_up_once(spark, scratch):
+    """Outcomes read kept rows, so that no step goes back to the stored tables."""
+    # Made-up requests and records.
+    rows = {"hackathon": [{"id": 1, "max_team_size": 2}], "team": [{"id": 1, "hackathon_id": 1}], "participant": [{"id": 1}],
+            "mentor": [{"id": 1, "max_teams": 1}], "judge": [{"id": 1}], "project": [{"id": 1, "team_id": 1, "current_status": "Delivered"}],
+            "team_participant": [{"team_id": 1, "participant_id": 5}], "team_mentor": [{"team_id": 5, "mentor_id": 5}],
+            "evaluation": [{"id": 1, "project_id": 5, "judge_id": 1}],
+            "change_request": [{"seq": 1, "kind": "join_team", "team_id": 1, "participant_id": 1},
+                               {"seq": 2, "kind": "assign_mentor", "team_id": 1, "mentor_id": 1},
+                               {"seq": 3, "kind": "submit_evaluation", "team_id": 1, "judge_id": 1, "score": "90"}]}
+    for name, records in rows.items():
+        spark.createDataFrame(records, SPECS[name].schema if name in SPECS else live.CHANGE_REQUEST.schema).write.parquet(f"{scratch}/{name}.parquet")
+    tables = {n: read_table(spark, scratch, n) for n in rows}
+    got = live.judge(tables.pop("change_request"), tables)
+    assert {r["seq"]: r["outcome"] for r in got.collect()} == {1: "admitted", 2: "admitted", 3: "accepted"}
+    assert {f.split(scratch)[1].split("/")[1] for f in got.inputFiles() if scratch in f} == {"change_request.parquet"}
